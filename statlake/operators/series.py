@@ -49,10 +49,10 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 def best_year_of_exact(lines: DataFrame) -> DataFrame:
     """Best year per series over :func:`clean_lines` output."""
     sums = sum_years(lines.select("series_id", "year", F.col("value_exact").alias("value")))
-    return _best_of(sums.select("series_id", "year", "value"))
+    return best_of_sums(sums.select("series_id", "year", "value"))
 
 
-def _best_of(sums: DataFrame) -> DataFrame:
+def best_of_sums(sums: DataFrame) -> DataFrame:
     """Rows whose value equals their series' largest value; null years dropped after."""
     top = F.max("value").over(Window.partitionBy("series_id"))
     return (sums.filter(nonblank("series_id"))
@@ -68,7 +68,7 @@ def best_year(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     ids give no rows.  One scan, the aggregate's shuffle and a small shuffle of
     the yearly sums for the per-series maximum; no self-join.
     """
-    return _best_of(yearly_sums(raw, periods).select("series_id", "year", "value"))
+    return best_of_sums(yearly_sums(raw, periods).select("series_id", "year", "value"))
 
 
 def best_year_quarters(raw: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def best_year_double_sum(raw: DataFrame) -> DataFrame:
     lines = clean_series(raw).select("series_id", "year", "value")
     sums = (lines.groupBy("series_id", "year")
             .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")))
-    return _best_of(sums)
+    return best_of_sums(sums)
 
 
 def partition_max(raw: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def latest_by_key(lines: DataFrame) -> DataFrame:
 def best_year_of_current(curated: DataFrame) -> DataFrame:
     """Best year per series over curated current lines (one per key)."""
     lines = curated.select("series_id", "year", F.col("value").cast(DECIMAL_TYPE).alias("value"))
-    return _best_of(sum_years(lines).select("series_id", "year", "value"))
+    return best_of_sums(sum_years(lines).select("series_id", "year", "value"))
 
 
 def approx_distinct_series_per_year(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

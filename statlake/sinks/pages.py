@@ -29,12 +29,12 @@ def html_lines(report: DataFrame, order: list[str]) -> DataFrame:
         for name in columns) + "</tr></thead>\n<tbody>"
     cells = [F.concat(F.lit("<td>"), html_escape(F.col(c)), F.lit("</td>")) for c in columns]
     rows = report.select(F.lit(1).alias("_part"), *order,
-                         F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("value"))
+                         F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("_html"))
     key_types = {f.name: f.dataType for f in report.schema.fields}
     nulls = [F.lit(None).cast(key_types[c]).alias(c) for c in order]
-    edges = spark.range(1).select(F.lit(0).alias("_part"), *nulls, F.lit(header).alias("value"))
+    edges = spark.range(1).select(F.lit(0).alias("_part"), *nulls, F.lit(header).alias("_html"))
     footer = spark.range(1).select(F.lit(2).alias("_part"), *nulls,
-                                   F.lit("</tbody>\n</table>").alias("value"))
+                                   F.lit("</tbody>\n</table>").alias("_html"))
     return edges.unionByName(rows).unionByName(footer)
 
 
@@ -42,7 +42,7 @@ def stage_html_page(report: DataFrame, order: list[str], staging_dir: str) -> st
     """Write ``report`` as one HTML page file below ``staging_dir``; return the file path."""
     lines = html_lines(report, order)
     folder = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    (lines.orderBy("_part", *order).select("value")
+    (lines.orderBy("_part", *order).select("_html")
      .coalesce(1).write.mode("errorifexists").text(folder))
     filesystem, base = filesystem_of(folder)
     parts = [info.path for info in filesystem.get_file_info(pafs.FileSelector(base))
