@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (Java's White_Space class
-# under the UNICODE_CHARACTER_CLASS flag: space, tab, CR, LF, no-break space,
-# the U+2000 block, ideographic space and the rest).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, LF, VT, FF, CR, space, next line,
+# no-break space, ogham space mark, U+2000 to U+200A, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE_CHARS = "".join(chr(code) for code in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
 
 # A decimal number as the series files write it: optional sign, digits with an
 # optional decimal point, optional exponent.
@@ -25,7 +30,7 @@ DECIMAL_TYPE = f"decimal(28,{DECIMAL_SCALE})"
 
 def strip_ws(col: Column | str) -> Column:
     """Trim all Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WHITESPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE_CHARS))
 
 
 def _checked(text: Column, parsed: Column, what: str) -> Column:
@@ -36,15 +41,19 @@ def _checked(text: Column, parsed: Column, what: str) -> Column:
             .otherwise(F.raise_error(message)))
 
 
-def strict_double(col: Column | str, what: str = "value") -> Column:
-    """Parse trimmed text as a double; any non-number fails the job."""
-    text = strip_ws(col)
+def strict_double(col: Column | str, what: str = "value", trimmed: bool = False) -> Column:
+    """Parse text as a double after trimming; any non-number fails the job.
+
+    With ``trimmed``, the column is already trimmed (trim it once in an
+    earlier projection when several expressions read it).
+    """
+    text = (F.col(col) if isinstance(col, str) else col) if trimmed else strip_ws(col)
     return _checked(text, text.cast("double"), what)
 
 
-def strict_decimal(col: Column | str, what: str = "value") -> Column:
-    """Parse trimmed text as an exact decimal rounded to six places; fail on junk."""
-    text = strip_ws(col)
+def strict_decimal(col: Column | str, what: str = "value", trimmed: bool = False) -> Column:
+    """Parse text as an exact decimal rounded to six places after trimming; fail on junk."""
+    text = (F.col(col) if isinstance(col, str) else col) if trimmed else strip_ws(col)
     return _checked(text, text.cast(DECIMAL_TYPE), what)
 
 

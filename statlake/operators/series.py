@@ -41,9 +41,11 @@ def sum_years(lines: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Lines with trimmed keys, ``value`` as a double and ``value_exact`` as a decimal."""
-    return raw.select("line_no", strip_ws("series_id").alias("series_id"), "year",
-                      strip_ws("period").alias("period"), strict_double("value").alias("value"),
-                      strict_decimal("value").alias("value_exact"))
+    trimmed = raw.select("line_no", strip_ws("series_id").alias("series_id"), "year",
+                         strip_ws("period").alias("period"), strip_ws("value").alias("_text"))
+    return trimmed.select("line_no", "series_id", "year", "period",
+                          strict_double("_text", trimmed=True).alias("value"),
+                          strict_decimal("_text", trimmed=True).alias("value_exact"))
 
 
 def best_year_of_exact(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.links import extract_links, listing_entries
+from statlake.sources.tables import spread
 
 LINK_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -74,15 +75,21 @@ def _entries_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every ``a`` element of every page: page_id, link_pos, href, url, name, info."""
-    return (pages.select("page_id", "base_url", "html")
+    return (spread(pages.select("page_id", "base_url", "html"))
             .mapInArrow(_links_of_batches, LINK_SCHEMA))
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
+def page_entries(pages: DataFrame, spread_scan: bool = True) -> DataFrame:
     """File entries of every page: first link and links without href dropped,
-    the later link kept for a repeated name."""
-    return (pages.select("page_id", "base_url", "html")
-            .mapInArrow(_entries_of_batches, ENTRY_SCHEMA))
+    the later link kept for a repeated name.
+
+    ``spread_scan`` spreads a scan of few splits over all cores before the
+    parse; pass False when ``pages`` is the output of a shuffle.
+    """
+    selected = pages.select("page_id", "base_url", "html")
+    if spread_scan:
+        selected = spread(selected)
+    return selected.mapInArrow(_entries_of_batches, ENTRY_SCHEMA)
 
 
 def parse_listing(pages: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def latest_listing(pages: DataFrame) -> DataFrame:
     """Current listing of every directory: dir_url, page_id, name, url, info."""
     newest = latest_pages(pages)
-    entries = page_entries(newest)
+    entries = page_entries(newest, spread_scan=False)
     return (entries.join(newest.select("page_id", F.col("base_url").alias("dir_url")), "page_id")
             .select("dir_url", "page_id", "name", "url", "info"))
 

@@ -17,11 +17,12 @@ def clean_series(raw: DataFrame) -> DataFrame:
     number fails the job when the value column is evaluated.  Columns other than
     the known ones pass through unchanged.
     """
-    return raw.withColumns({
+    trimmed = raw.withColumns({
         "series_id": strip_ws("series_id"),
         "period": strip_ws("period"),
-        "value": strict_double("value"),
+        "value": strip_ws("value"),
     })
+    return trimmed.withColumn("value", strict_double("value", trimmed=True))
 
 
 def keyed_lines(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -31,12 +32,10 @@ def keyed_lines(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     of addition, which in Spark depends on the partitioning.  With ``periods``,
     only lines whose trimmed period is one of them are kept.
     """
-    lines = raw.select(
-        strip_ws("series_id").alias("series_id"),
-        F.col("year"),
-        strip_ws("period").alias("period"),
-        strict_decimal("value").alias("value"),
-    )
+    trimmed = raw.select(strip_ws("series_id").alias("series_id"), F.col("year"),
+                         strip_ws("period").alias("period"), strip_ws("value").alias("_text"))
+    lines = trimmed.select("series_id", "year", "period",
+                           strict_decimal("_text", trimmed=True).alias("value"))
     if periods is not None:
         lines = lines.filter(F.col("period").isin(periods))
     return lines

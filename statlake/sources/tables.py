@@ -14,3 +14,18 @@ REMOTE_FILES = "remote_files"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A large table arrives in many files and row groups and is already read by
+    many tasks; this only changes small inputs held in one or two row groups.
+    It is worth a shuffle only before heavy per-row work such as parsing
+    pages in Python.  The check is made when the plan is built and reads no
+    data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
