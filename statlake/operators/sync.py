@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.text import is_storable_name, object_key, url_folder
-from statlake.sources.listing import latest_pages, newest_manifest, page_entries
+from statlake.sources.listing import newest_manifest, page_entries
 
 ADDED, CHANGED, DELETED, UNCHANGED = "added", "changed", "deleted", "unchanged"
 APPLIED, FAILED, REFUSED = "applied", "failed", "refused"
 
 
 def current_directories(pages: DataFrame) -> DataFrame:
-    """Directories with a fetched page, with the id of their newest page."""
-    return latest_pages(pages).select(F.col("base_url").alias("dir_url"), "page_id", "html")
+    """Directories with a fetched page (each has a newest page): dir_url.
+
+    Read from the narrow base_url column alone, without touching page bodies.
+    """
+    return pages.select(F.col("base_url").alias("dir_url")).distinct()
 
 
 def plan(listing: DataFrame, manifest: DataFrame, directories: DataFrame) -> DataFrame:

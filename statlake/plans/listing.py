@@ -21,7 +21,7 @@ class SyncInputs:
 
     def __init__(self, pages: DataFrame, manifests: DataFrame):
         self.pages = pages
-        self.directories = ops.current_directories(pages).select("dir_url", "page_id")
+        self.directories = ops.current_directories(pages)
         self.listing = src.latest_listing(pages)
         self.manifest = src.newest_manifest(manifests)
         self.plan = ops.plan(self.listing, self.manifest, self.directories)

@@ -146,14 +146,14 @@ def latest_listing(pages: DataFrame) -> DataFrame:
 def newest_manifest(manifests: DataFrame) -> DataFrame:
     """Rows of each directory's newest manifest version, one per name.
 
-    Copies of a row (same dir_url, saved_at, name) collapse to one.  The window
-    and the dedupe share one shuffle: both are keyed by dir_url first.
+    The newest version per directory comes from a partial aggregate (one row
+    per directory and map task), and rows are kept with a semi-join on
+    (dir_url, saved_at), which AQE can split when one directory is very large.
+    Copies of a row (same dir_url, saved_at, name) collapse to one.
     """
-    newest = F.max("saved_at").over(Window.partitionBy("dir_url"))
-    return (manifests.select("dir_url", "saved_at", "name", "url", "info")
-            .withColumn("_newest", newest)
-            .filter(F.col("saved_at") == F.col("_newest"))
-            .drop("_newest")
+    rows = manifests.select("dir_url", "saved_at", "name", "url", "info")
+    newest = rows.groupBy("dir_url").agg(F.max("saved_at").alias("saved_at"))
+    return (rows.join(newest, ["dir_url", "saved_at"], "left_semi")
             .dropDuplicates(["dir_url", "name"]))
 
 

@@ -64,7 +64,7 @@ def manifest_of(spark, rows, saved=T0):
 
 
 def plan_of(spark, pages, manifests):
-    dirs = ops.current_directories(pages).select("dir_url", "page_id")
+    dirs = ops.current_directories(pages)
     return ops.plan(src.latest_listing(pages), src.newest_manifest(manifests), dirs), dirs
 
 
