@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.links import extract_links, listing_entries
+from statlake.operators.joins import join_checked
 from statlake.sources.tables import spread
 
 LINK_SCHEMA = T.StructType([
@@ -30,6 +31,7 @@ LINK_SCHEMA = T.StructType([
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("base_url", T.StringType()),
     T.StructField("link_pos", T.IntegerType()),
     T.StructField("name", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -39,7 +41,8 @@ ENTRY_SCHEMA = T.StructType([
 _LINK_ARROW = pa.schema([("page_id", pa.int64()), ("link_pos", pa.int32()),
                          ("href", pa.string()), ("url", pa.string()),
                          ("name", pa.string()), ("info", pa.string())])
-_ENTRY_ARROW = pa.schema([("page_id", pa.int64()), ("link_pos", pa.int32()),
+_ENTRY_ARROW = pa.schema([("page_id", pa.int64()), ("base_url", pa.string()),
+                          ("link_pos", pa.int32()),
                           ("name", pa.string()), ("url", pa.string()), ("info", pa.string())])
 
 MANIFEST_SCHEMA = T.StructType([
@@ -68,7 +71,7 @@ def _entries_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         rows = []
         for page_id, base_url, html in zip(cols["page_id"], cols["base_url"], cols["html"]):
             for entry in listing_entries(html, base_url):
-                rows.append((page_id, *entry))
+                rows.append((page_id, base_url, *entry))
         yield pa.RecordBatch.from_pylist(
             [dict(zip(_ENTRY_ARROW.names, row)) for row in rows], schema=_ENTRY_ARROW)
 
@@ -84,7 +87,7 @@ def page_entries(pages: DataFrame, spread_scan: bool = True) -> DataFrame:
     the later link kept for a repeated name.
 
     ``spread_scan`` spreads a scan of few splits over all cores before the
-    parse; pass False when ``pages`` is the output of a shuffle.
+    parse; pass False when ``pages`` is not a plain scan.
     """
     selected = pages.select("page_id", "base_url", "html")
     if spread_scan:
@@ -125,22 +128,23 @@ def listing_anomalies(pages: DataFrame, skip: int = 1) -> DataFrame:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per directory (base_url), its newest page by (fetched_at, page_id).
 
-    Chosen with ``max_by`` in one aggregation: map tasks keep one page per
-    directory before the shuffle, so late-landing older pages never win and
-    superseded pages never cross the network whole.
+    The winners are chosen on the narrow columns alone (one row per directory
+    and map task before the shuffle), then the pages are kept with a
+    size-checked semi-join on page_id, so page bodies are neither sorted nor
+    shuffled to choose them.  Late-landing older pages never win.
     """
-    pick = F.max_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id"))
-    return (pages.select("base_url", "fetched_at", "page_id", "html")
-            .groupBy("base_url").agg(pick.alias("_w"))
-            .select("base_url", "_w.page_id", "_w.html"))
+    newest = F.max(F.struct("fetched_at", "page_id"))
+    winners = (pages.select("base_url", "fetched_at", "page_id")
+               .groupBy("base_url").agg(newest.alias("_w"))
+               .select(F.col("_w.page_id").alias("page_id")))
+    return join_checked(pages.select("base_url", "page_id", "html"), winners,
+                        ["page_id"], "left_semi")
 
 
 def latest_listing(pages: DataFrame) -> DataFrame:
     """Current listing of every directory: dir_url, page_id, name, url, info."""
-    newest = latest_pages(pages)
-    entries = page_entries(newest, spread_scan=False)
-    return (entries.join(newest.select("page_id", F.col("base_url").alias("dir_url")), "page_id")
-            .select("dir_url", "page_id", "name", "url", "info"))
+    entries = page_entries(latest_pages(pages), spread_scan=False)
+    return entries.select(F.col("base_url").alias("dir_url"), "page_id", "name", "url", "info")
 
 
 def newest_manifest(manifests: DataFrame) -> DataFrame:
