@@ -95,13 +95,16 @@ def population_revisions(docs: DataFrame) -> DataFrame:
 
     The snapshot order is a window over one narrow row per document; the
     comparison is a full outer join of each snapshot's year values with its
-    predecessor's, keyed by (later doc_id, year).
+    predecessor's, keyed by (later doc_id, year).  Bodies are parsed once: the
+    year values and the snapshot pairs are kept in reliable checkpoints and
+    reused by both sides of the comparison.
     """
     parsed = with_data(docs.select("endpoint", "doc_id", "fetched_at", "body")).filter("has_data")
+    values = _year_values(parsed.select("doc_id", "data")).checkpoint(eager=True)
     order = Window.partitionBy("endpoint").orderBy("fetched_at", "doc_id")
     pairs = (parsed.select("endpoint", "doc_id", F.lag("doc_id").over(order).alias("prev_doc_id"))
-             .filter(F.col("prev_doc_id").isNotNull()))
-    values = _year_values(parsed.select("doc_id", "data"))
+             .filter(F.col("prev_doc_id").isNotNull())
+             .checkpoint(eager=True))
     new = (values.join(pairs.select("doc_id"), "doc_id")
            .select("doc_id", "year", F.col("population").alias("new_population"),
                    F.lit(True).alias("in_new")))

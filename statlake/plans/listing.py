@@ -143,3 +143,9 @@ def replay_sync_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetch_ok = responses.select("url", (F.col("status") == 200).alias("ok"))
     return ops.replay_sync_history(entries, pages, read_table(spark, tables_dir, MANIFESTS),
                                    fetch_ok)
+
+
+READ_MANIFEST_SQL = """
+SELECT DISTINCT dir_url, timezone('UTC', saved_at) AS saved_at, name, url, info FROM manifests m
+WHERE saved_at = (SELECT max(saved_at) FROM manifests x WHERE x.dir_url = m.dir_url)
+"""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statlake.operators import population as ops
 from statlake.session import fresh_dir
-from statlake.sinks.objects import write_objects
 from statlake.sources.population import NATION_ENDPOINT
 from statlake.sources.tables import POPULATION_DOCS, SERIES_ROWS, read_table
 
@@ -194,7 +193,8 @@ RANGE_STATS_HISTORY_SQL = f"""
 WITH {_PARSED_SQL},
 usable AS (SELECT * FROM parsed WHERE data IS NOT NULL),
 {_RECORDS_SQL}
-SELECT u.doc_id, u.endpoint, u.fetched_at, {_RANGE_AGGS.replace('"ID_Year"', 'r."ID_Year"')}
+SELECT u.doc_id, u.endpoint, timezone('UTC', u.fetched_at) AS fetched_at,
+       {_RANGE_AGGS.replace('"ID_Year"', 'r."ID_Year"')}
 FROM usable u LEFT JOIN (SELECT doc_id, pos, "Nation", "ID_Year", "Population" FROM recs) r
   ON r.doc_id = u.doc_id
 GROUP BY u.doc_id, u.endpoint, u.fetched_at
@@ -256,3 +256,54 @@ GROUP BY year
 QUERY_STRING_SQL = """
 SELECT DISTINCT endpoint, endpoint AS url FROM population_docs
 """
+
+LOAD_POPULATION_HISTORY_SQL = f"""
+WITH {_PARSED_SQL},
+usable AS (SELECT * FROM parsed WHERE data IS NOT NULL),
+{_RECORDS_SQL}
+SELECT doc_id, endpoint, timezone('UTC', fetched_at) AS fetched_at, pos, "ID_Nation", "Nation",
+       "ID_Year", "Year", "Population", "Slug_Nation"
+FROM recs
+"""
+
+_YEAR_VALUES_SQL = """
+vals AS (
+  SELECT doc_id, "ID_Year" AS year, "Population" AS pop FROM recs
+  WHERE "ID_Year" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY doc_id, "ID_Year" ORDER BY pos DESC) = 1)"""
+
+POPULATION_REVISIONS_SQL = f"""
+WITH {_PARSED_SQL},
+usable AS (SELECT * FROM parsed WHERE data IS NOT NULL),
+{_RECORDS_SQL},
+{_YEAR_VALUES_SQL},
+seq AS (SELECT endpoint, doc_id,
+               lag(doc_id) OVER (PARTITION BY endpoint ORDER BY fetched_at, doc_id) AS prev_doc_id
+        FROM usable),
+pairs AS (SELECT * FROM seq WHERE prev_doc_id IS NOT NULL),
+new AS (SELECT p.endpoint, p.doc_id, p.prev_doc_id, v.year, v.pop
+        FROM pairs p JOIN vals v ON v.doc_id = p.doc_id),
+old AS (SELECT p.endpoint, p.doc_id, p.prev_doc_id, v.year, v.pop
+        FROM pairs p JOIN vals v ON v.doc_id = p.prev_doc_id)
+SELECT coalesce(n.endpoint, o.endpoint) AS endpoint, coalesce(n.doc_id, o.doc_id) AS doc_id,
+       coalesce(n.prev_doc_id, o.prev_doc_id) AS prev_doc_id, coalesce(n.year, o.year) AS year,
+       CASE WHEN o.year IS NULL THEN 'added' WHEN n.year IS NULL THEN 'removed'
+            ELSE 'revised' END AS change,
+       o.pop AS old_population, n.pop AS new_population
+FROM new n FULL OUTER JOIN old o ON n.doc_id = o.doc_id AND n.year = o.year
+WHERE o.year IS NULL OR n.year IS NULL OR o.pop IS DISTINCT FROM n.pop
+"""
+
+POPULATION_TREND_FORECAST_SQL = f"""
+WITH {_LATEST_USABLE_SQL},
+pts AS (SELECT endpoint, "ID_Year" AS year, "Population" AS pop FROM recs
+        WHERE "ID_Year" IS NOT NULL AND "Population" IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY endpoint, "ID_Year" ORDER BY pos DESC) = 1),
+fit AS (SELECT endpoint, regr_slope(pop, CAST(year AS DOUBLE)) AS slope,
+               regr_intercept(pop, CAST(year AS DOUBLE)) AS intercept
+        FROM pts GROUP BY endpoint HAVING count(*) >= 3),
+years AS (SELECT CAST(range AS BIGINT) AS year FROM range(1990, 2025))
+SELECT f.endpoint, y.year, f.intercept + f.slope * y.year AS estimate
+FROM fit f, years y
+WHERE NOT EXISTS (SELECT 1 FROM pts p WHERE p.endpoint = f.endpoint AND p.year = y.year)
+"""

@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from statlake.plans import listing as listing_plans
 from statlake.plans import population as population_plans
 from statlake.plans import series as series_plans
 
@@ -42,6 +43,10 @@ CASES = [
     (population_plans.series_population_join, population_plans.SERIES_POPULATION_JOIN_SQL),
     (population_plans.lookup_miss_years, population_plans.LOOKUP_MISS_YEARS_SQL),
     (population_plans.query_string, population_plans.QUERY_STRING_SQL),
+    (population_plans.load_population_history, population_plans.LOAD_POPULATION_HISTORY_SQL),
+    (population_plans.population_revisions, population_plans.POPULATION_REVISIONS_SQL),
+    (population_plans.population_trend_forecast, population_plans.POPULATION_TREND_FORECAST_SQL),
+    (listing_plans.read_manifest, listing_plans.READ_MANIFEST_SQL),
 ]
 
 
