@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.functions.text import is_storable_name, object_key, url_folder
+from statlake.functions.text import is_storable_name, object_key, query_string_url, url_folder
 from statlake.operators import population as population_ops
 from statlake.operators import sync as ops
 from statlake.plans.listing import SyncInputs
@@ -91,6 +91,32 @@ def store_snapshots(docs: DataFrame, store_root: str) -> DataFrame:
     return latest
 
 
+def snapshot_endpoints(requests: DataFrame, web, store_root: str) -> DataFrame:
+    """Fetch API snapshots and store them: one request per row of ``requests``.
+
+    ``requests`` has ``base`` (URL without query) and ``params`` (a map of query
+    parameters).  Each request URL is built with percent-encoded parameters,
+    fetched once through ``web``, and its body stored like a landed snapshot
+    (fixed key per endpoint, plus a unique key per fetch).  A response other
+    than 200 fails the job before anything is stored.  Returns endpoint,
+    doc_id (a fetch id), fetched_at and body of the stored snapshots.
+    """
+    url = query_string_url(F.col("base"), F.coalesce(F.map_entries("params"), F.array()))
+    wanted = requests.select(url.alias("url")).distinct()
+    fetched = web.fetch(wanted)
+    ok = F.col("status") == 200
+    checked = fetched.select(
+        F.col("url").alias("endpoint"),
+        F.when(ok, F.col("content")).otherwise(F.raise_error(
+            F.concat(F.lit("snapshot fetch failed: "), F.col("url")))).alias("content"))
+    bodies = (checked.select("endpoint", F.decode("content", "UTF-8").alias("body"),
+                             F.current_timestamp().alias("fetched_at"))
+              .withColumn("doc_id", F.xxhash64("endpoint", "fetched_at", "body"))
+              .checkpoint(eager=True))
+    store_snapshots(bodies, store_root)
+    return bodies.select("endpoint", "doc_id", "fetched_at", "body")
+
+
 def _endpoint_folder(endpoint):
     """A single, readable path segment naming an endpoint.
 

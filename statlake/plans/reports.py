@@ -19,7 +19,7 @@ from statlake.sinks.pages import publish, read_csv, read_html_rows, stage_html_p
 from statlake.sources.population import (
     NATION_ENDPOINT, nation_snapshot, range_summary, records,
 )
-from statlake.sources.tables import POPULATION_DOCS, SERIES_ROWS, read_table
+from statlake.sources.tables import POPULATION_DOCS, SERIES_ROWS, read_table, spread
 
 REPORT_1, REPORT_2, REPORT_3 = "report_1.html", "report_2.html", "report_3.html"
 
@@ -28,9 +28,10 @@ def stage_series(raw: DataFrame, staging_dir: str) -> DataFrame:
     """Validate and write the cleaned lines (double and exact values); return the written table.
 
     The write evaluates every value, so an unreadable one fails here, before
-    any report is computed.
+    any report is computed.  Parsing and encoding are spread over all cores
+    when the input scan has few splits.
     """
-    series_ops.clean_lines(raw).write.mode("errorifexists").parquet(staging_dir)
+    series_ops.clean_lines(spread(raw)).write.mode("errorifexists").parquet(staging_dir)
     return raw.sparkSession.read.parquet(staging_dir)
 
 

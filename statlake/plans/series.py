@@ -8,15 +8,14 @@ tables (registered as views under their table names); the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from statlake.functions.text import strip_ws
 from statlake.operators import series as ops
 from statlake.operators.sequence import number_rows
 from statlake.session import fresh_dir
-from statlake.sinks.tables import merge_latest, read_newest_version, write_version
+from statlake.sinks.tables import merge_latest, read_newest_version
 from statlake.sources.series import clean_series
-from statlake.sources.tables import SERIES_ROWS, read_table
-from statlake.functions.text import strip_ws
+from statlake.sources.tables import SERIES_ROWS, read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def load_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     The write is one job: an unreadable value fails it and nothing is committed.
     """
     target = out_dir or fresh_dir(spark, "series-clean")
-    (clean_series(_lines(spark, tables_dir))
+    (clean_series(spread(_lines(spark, tables_dir)))
      .select("series_id", "year", "period", "value", "footnote_codes", "line_no")
      .write.mode("errorifexists").parquet(target))
     return spark.read.parquet(target)

@@ -122,3 +122,26 @@ def test_http_source_reads_local_files_when_allowed(spark, scratch):
     assert got[f"file://{path}.missing"][0] is None
     refused = HttpWeb(timeout=5).fetch(urls).collect()
     assert {r.status for r in refused} == {None}
+
+
+def test_snapshot_endpoints_store_fixed_and_unique_keys(spark, scratch):
+    from statlake.plans.mirror import snapshot_endpoints
+
+    api = "https://api.example/data"
+    url = api + "?drilldowns=Nation&measures=Population"
+    body = b'{"data": [{"Nation": "N", "ID Year": 2020, "Population": 3}]}'
+    web = TableWeb(spark.createDataFrame([(url, 200, body)], "url string, status int, content binary"))
+    requests = spark.createDataFrame(
+        [(api, {"drilldowns": "Nation", "measures": "Population"})],
+        "base string, params map<string,string>")
+    store = os.path.join(scratch, "store")
+    got = snapshot_endpoints(requests, web, store).collect()
+    assert [(r.endpoint, r.body.encode()) for r in got] == [(url, body)]
+    files = [os.path.join(root, name) for root, _, names in os.walk(store) for name in names]
+    assert sum(name.endswith("/data.json") for name in files) == 1
+    assert sum("/history/" in name for name in files) == 1
+    failing = TableWeb(spark.createDataFrame([(url, 500, b"")], "url string, status int, content binary"))
+    import pytest
+    from pyspark.errors import PySparkException
+    with pytest.raises(PySparkException):
+        snapshot_endpoints(requests, failing, os.path.join(scratch, "other"))
