@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlake.sources.population import NATION_ENDPOINT, range_summary, records, with_data
-from statlake.streaming.tables import append_batch, latest_per_key, read_batches
+from statlake.streaming.tables import append_batch, maybe_compact, read_batches, read_current
 
 DATA_TYPE = ("array<struct<`ID Nation`: string, Nation: string, `ID Year`: bigint, "
              "Year: string, Population: bigint, `Slug Nation`: string>>")
@@ -36,6 +36,7 @@ def start_latest_population(docs: DataFrame, table_dir: str, checkpoint_dir: str
     """Keep each endpoint's current snapshot in ``table_dir`` as snapshots land."""
     def publish(updates: DataFrame, batch_id: int) -> None:
         append_batch(updates, table_dir, batch_id)
+        maybe_compact(updates.sparkSession, table_dir, ["endpoint"], SNAPSHOT_SCHEMA, batch_id)
 
     writer = (newest_usable(docs).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(publish))
@@ -46,12 +47,11 @@ def start_latest_population(docs: DataFrame, table_dir: str, checkpoint_dir: str
 
 def current_population(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current lookup per endpoint: endpoint, doc_id, pos, Nation, ID_Year, Population."""
-    rows = read_batches(spark, table_dir, SNAPSHOT_SCHEMA)
-    if rows is None:
+    current = read_current(spark, table_dir, ["endpoint"], SNAPSHOT_SCHEMA)
+    if current is None:
         return spark.createDataFrame(
             [], "endpoint string, doc_id bigint, pos int, Nation string, ID_Year bigint, "
                 "Population bigint")
-    current = latest_per_key(rows, ["endpoint"])
     return records(current, ["endpoint", "doc_id"]).select(
         "endpoint", "doc_id", "pos", "Nation", "ID_Year", "Population")
 

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statlake.operators import series as series_ops
 from statlake.sources.series import keyed_lines
-from statlake.streaming.tables import append_batch, latest_per_key, read_batches
+from statlake.streaming.tables import append_batch, maybe_compact, read_current
 
 SUM_SCHEMA = "series_id string, year bigint, value double, n_lines bigint"
+KEYS = ["series_id", "year"]
 
 
 def running_yearly_sums(lines: DataFrame) -> DataFrame:
@@ -25,11 +26,10 @@ def running_yearly_sums(lines: DataFrame) -> DataFrame:
 
 def current_yearly_sums(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published yearly sums: the latest total of every (series_id, year)."""
-    rows = read_batches(spark, table_dir, SUM_SCHEMA)
-    if rows is None:
+    current = read_current(spark, table_dir, KEYS, SUM_SCHEMA)
+    if current is None:
         return spark.createDataFrame([], SUM_SCHEMA)
-    return latest_per_key(rows, ["series_id", "year"]).select(
-        "series_id", "year", "value", "n_lines")
+    return current.select("series_id", "year", "value", "n_lines")
 
 
 def best_year_of_sums(sums: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def start_yearly_sums(lines: DataFrame, table_dir: str, checkpoint_dir: str,
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         append_batch(updates, table_dir, batch_id)
+        maybe_compact(spark, table_dir, KEYS, SUM_SCHEMA, batch_id)
         if pages_dir is not None:
             from statlake.session import fresh_dir
             from statlake.sinks.pages import publish as publish_page

@@ -117,3 +117,18 @@ def test_listing_plans_mark_stale_pages(spark, scratch):
     again = listing_stream.stream_listing_plans(spark, pages, manifests, out, checkpoint)
     assert again.count() == 3
     assert read_batches(spark, os.path.join(scratch, "missing")) is None
+
+
+def test_compacted_table_reads_like_the_full_history(spark, scratch):
+    from statlake.streaming.tables import append_batch, maybe_compact, read_current
+
+    table = os.path.join(scratch, "keyed")
+    schema = "k string, v bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 5)], [("b", 3)], [("c", 1), (None, 6)]]
+    for batch_id, rows in enumerate(batches):
+        append_batch(spark.createDataFrame(rows, schema), table, batch_id)
+        maybe_compact(spark, table, ["k"], schema, batch_id, every=2)
+        append_batch(spark.createDataFrame(rows, schema), table, batch_id)
+    assert os.path.exists(os.path.join(table, f"compact={2:012d}", "_SUCCESS"))
+    got = sorted(map(tuple, read_current(spark, table, ["k"], schema).collect()), key=repr)
+    assert got == sorted([("a", 2), ("b", 3), ("c", 1), (None, 6)], key=repr)
