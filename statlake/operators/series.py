@@ -278,3 +278,26 @@ def series_profiles(raw: DataFrame, first_year: int = 1990, last_year: int = 202
     return wide.select("series_id", "n_years",
                        F.array(*[F.coalesce(F.col(str(y)), F.lit(0.0)) for y in years])
                        .alias("profile"))
+
+
+def year_over_year(raw: DataFrame) -> DataFrame:
+    """Per series and year, the change of the yearly sum from the series' previous year.
+
+    ``prev_year`` is the series' previous year with lines (a gap shows as a
+    difference of more than one); ``change`` is exact (decimal sums);
+    ``pct_change`` is the change relative to the absolute previous sum, null
+    when that is 0 or missing.  The window holds one series' years only.
+    """
+    lines = keyed_lines(raw).filter(nonblank("series_id") & F.col("year").isNotNull())
+    sums = (lines.groupBy("series_id", "year")
+            .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("exact")))
+    order = Window.partitionBy("series_id").orderBy("year")
+    prev = F.lag("exact").over(order)
+    with_prev = sums.select("series_id", "year", "exact", prev.alias("prev_exact"),
+                            F.lag("year").over(order).alias("prev_year"))
+    change = F.col("exact") - F.col("prev_exact")
+    pct = F.when(F.col("prev_exact") != 0,
+                 change.cast("double") / F.abs(F.col("prev_exact")).cast("double"))
+    return with_prev.select("series_id", "year", F.col("exact").cast("double").alias("value"),
+                            "prev_year", F.col("prev_exact").cast("double").alias("prev_value"),
+                            change.cast("double").alias("change"), pct.alias("pct_change"))

@@ -112,6 +112,24 @@ def listing_keys(listing: DataFrame) -> DataFrame:
                           object_key(url_folder(F.col("dir_url")), F.col("name")).alias("key"))
 
 
+def directory_sizes(listing: DataFrame, directories: DataFrame) -> DataFrame:
+    """Per directory: listed files, files whose info ends in a size, and their bytes.
+
+    The size is the last run of digits of the info text (" 11/3/2024  9:05 PM
+    1234567 " gives 1234567); infos without one count as files of unknown size.
+    """
+    size = F.regexp_extract(F.coalesce(F.col("info"), F.lit("")), r"([0-9]+)\s*$", 1)
+    sized = listing.select("dir_url", F.when(size != "", size.cast("bigint")).alias("n_bytes"))
+    per_dir = sized.groupBy("dir_url").agg(
+        F.count(F.lit(1)).alias("n_files"), F.count("n_bytes").alias("n_sized"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("total_bytes"),
+        F.max("n_bytes").alias("max_bytes"))
+    return (directories.select("dir_url").join(per_dir, "dir_url", "left")
+            .select("dir_url", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                 for c in ["n_files", "n_sized", "total_bytes"]],
+                    "max_bytes"))
+
+
 def storable(rows: DataFrame) -> DataFrame:
     """Rows whose name can be stored below its directory's folder."""
     return rows.filter(is_storable_name("name"))

@@ -106,6 +106,12 @@ def empty_listing_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.empty_listing_guard(inputs.plan, inputs.directories)
 
 
+def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes listed per directory, from the newest page's info texts."""
+    inputs = SyncInputs.from_tables(spark, tables_dir)
+    return ops.directory_sizes(inputs.listing, inputs.directories)
+
+
 def _web(spark: SparkSession, tables_dir: str) -> TableWeb:
     return TableWeb(read_table(spark, tables_dir, REMOTE_FILES))
 

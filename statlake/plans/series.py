@@ -141,6 +141,11 @@ def series_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8,
     return cluster_profiles(ops.series_profiles(_lines(spark, tables_dir)), k=k, seed=seed)
 
 
+def series_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of every series' yearly sum."""
+    return ops.year_over_year(_lines(spark, tables_dir))
+
+
 # Leading or trailing Unicode white space, in DuckDB's RE2 syntax.
 _TRIM = r"'^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$'"
 
@@ -285,3 +290,19 @@ counts AS (SELECT series_id, count(*) AS c FROM lines WHERE series_id <> '' GROU
 SELECT series_id, CAST(c AS DOUBLE) AS approx_lines FROM counts
 WHERE c >= 0.01 * (SELECT count(*) FROM series_rows)
 """
+
+SERIES_YOY_CHANGE_SQL = f"""
+WITH {_CLEAN_LINES_SQL},
+sums AS (SELECT series_id, year, coalesce(sum(value), 0) AS exact FROM lines
+         WHERE series_id <> '' AND year IS NOT NULL GROUP BY ALL),
+prev AS (SELECT series_id, year, exact,
+                lag(exact) OVER (PARTITION BY series_id ORDER BY year) AS prev_exact,
+                lag(year) OVER (PARTITION BY series_id ORDER BY year) AS prev_year
+         FROM sums)
+SELECT series_id, year, CAST(exact AS DOUBLE) AS value, prev_year,
+       CAST(prev_exact AS DOUBLE) AS prev_value, CAST(exact - prev_exact AS DOUBLE) AS change,
+       CASE WHEN prev_exact <> 0
+            THEN CAST(exact - prev_exact AS DOUBLE) / CAST(abs(prev_exact) AS DOUBLE) END
+         AS pct_change
+FROM prev
+"""

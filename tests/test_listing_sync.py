@@ -143,3 +143,11 @@ def test_replay_carries_manifest_over_failures(spark):
 @pytest.mark.parametrize("html", ["", "<p>no links</p>", "<a>", None])
 def test_parser_tolerates_odd_pages(html):
     assert listing_entries(html, BASE) == []
+
+
+def test_directory_sizes_from_info(spark):
+    page = ('<pre><a href="/">up</a> 1/2/2024  9:05 PM      1200 <a href="a">a</a>'
+            ' 1/2/2024 300 <a href="b">b</a><span><a href="c">c</a></span></pre>')
+    pages = pages_of(spark, [page])
+    got = ops.directory_sizes(src.latest_listing(pages), ops.current_directories(pages)).first()
+    assert (got.n_files, got.n_sized, got.total_bytes, got.max_bytes) == (3, 2, 1500, 1200)

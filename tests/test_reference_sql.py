@@ -30,6 +30,7 @@ CASES = [
     (series_plans.best_year_latest_values, series_plans.BEST_YEAR_LATEST_VALUES_SQL),
     (series_plans.series_trend_forecast, series_plans.SERIES_TREND_FORECAST_SQL),
     (series_plans.approx_heavy_series, series_plans.APPROX_HEAVY_SERIES_SQL),
+    (series_plans.series_yoy_change, series_plans.SERIES_YOY_CHANGE_SQL),
     (population_plans.range_stats, population_plans.RANGE_STATS_SQL),
     (population_plans.read_json_records, population_plans.READ_JSON_RECORDS_SQL),
     (population_plans.json_field, population_plans.JSON_FIELD_SQL),
