@@ -216,7 +216,7 @@ def approx_yearly_sum_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFr
     ``percentile_approx`` keeps a bounded quantile sketch per year and map task,
     so a year with millions of series needs no sort of its values.
     """
-    sums = yearly_sums(raw).filter(nonblank("series_id") & F.col("year").isNotNull())
+    sums = yearly_sums(raw).filter(F.col("series_id").isNotNull() & F.col("year").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.9], accuracy)
     return (sums.groupBy("year")
             .agg(F.count(F.lit(1)).alias("n_series"), q.alias("q"))
