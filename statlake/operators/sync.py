@@ -220,12 +220,14 @@ def run_outcome(page: dict, stored: dict, allow_empty: bool = False) -> tuple:
 
 
 def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk rows sorted by (dir_url, kind of row, fetched_at, page_id) and replay each run.
+    """Walk rows sorted by (dir_url, seg, kind of row, fetched_at, page_id) and replay runs.
 
+    Each (dir_url, seg) group starts with its state rows (the manifest carried
+    into the segment), then page headers each followed by the page's entries.
     Only the carried manifest and the page being read are held in memory.
     """
     out: list[dict] = []
-    current_dir = None
+    group = None
     stored: dict = {}
     page_id = None
     page: dict = {}
@@ -235,7 +237,7 @@ def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if page_id is None:
             return
         outcome, added, changed, deleted, rewritten = run_outcome(page, stored)
-        out.append({"dir_url": current_dir, "page_id": page_id, "outcome": outcome,
+        out.append({"dir_url": group[0], "page_id": page_id, "outcome": outcome,
                     "n_added": added, "n_changed": changed, "n_deleted": deleted,
                     "rewritten": rewritten})
         if rewritten:
@@ -243,12 +245,12 @@ def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         cols = batch.to_pydict()
-        for dir_url, kind, pid, name, info, ok in zip(cols["dir_url"], cols["kind"],
-                                                      cols["page_id"], cols["name"],
-                                                      cols["info"], cols["fetch_ok"]):
-            if dir_url != current_dir:
+        for dir_url, seg, kind, pid, name, info, ok in zip(
+                cols["dir_url"], cols["seg"], cols["kind"], cols["page_id"], cols["name"],
+                cols["info"], cols["fetch_ok"]):
+            if (dir_url, seg) != group:
                 finish_page()
-                current_dir, stored, page_id, page = dir_url, {}, None, {}
+                group, stored, page_id, page = (dir_url, seg), {}, None, {}
             if kind == _MANIFEST_ROW:
                 stored[name] = info
             elif kind == _PAGE_ROW:
@@ -268,32 +270,62 @@ def replay_sync_history(entries: DataFrame, pages: DataFrame, manifests: DataFra
                         fetch_ok: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Replay every directory's daily syncs over its pages, carrying the manifest.
 
-    Each run depends on the manifest left by the runs before it, so the pages
-    of one directory are replayed in order.  Rows are hash-partitioned by
-    directory and sorted within partitions; the replay then streams through
-    them holding one page and one manifest at a time, never a directory's whole
-    history.  ``fetch_ok`` has (url, ok) for every listed URL.
+    A run depends on the manifest left by the runs before it, but not beyond
+    the last *clean* page: a page with entries whose fetches all succeed is
+    always applied, and afterwards the carried manifest equals its listing.
+    Clean pages therefore cut each directory's history into segments that
+    are replayed independently: segment k starts from the listing of its
+    clean page (segment 0 from the stored manifest) and ends with the next
+    clean page, whose row it emits.  Rows are partitioned by (directory,
+    segment), so a directory with a long history spreads over many tasks;
+    within a segment the replay streams through sorted rows holding one page
+    and one manifest at a time.  ``fetch_ok`` has (url, ok) for listed URLs.
     """
     spark = pages.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     page_rows = pages.select(F.col("base_url").alias("dir_url"), "page_id", "fetched_at")
-    entry_rows = (entries.join(page_rows, "page_id")
-                  .join(fetch_ok, "url", "left")
-                  .select("dir_url", F.lit(_ENTRY_ROW).alias("kind"), "fetched_at", "page_id",
-                          "name", "info", F.coalesce("ok", F.lit(False)).alias("fetch_ok")))
-    header_rows = page_rows.select("dir_url", F.lit(_PAGE_ROW).alias("kind"), "fetched_at",
-                                   "page_id", F.lit(None).cast("string").alias("name"),
-                                   F.lit(None).cast("string").alias("info"),
-                                   F.lit(None).cast("boolean").alias("fetch_ok"))
+    listed = (entries.join(page_rows, "page_id")
+              .join(fetch_ok, "url", "left")
+              .select("dir_url", "page_id", "fetched_at", "name", "info",
+                      F.coalesce("ok", F.lit(False)).alias("fetch_ok"))
+              .checkpoint(eager=True))
+    stats = listed.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.col("fetch_ok").cast("int")).alias("_all_ok"))
+    order = (Window.partitionBy("dir_url").orderBy("fetched_at", "page_id")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    clean = (F.coalesce("_n", F.lit(0)) > 0) & (F.coalesce("_all_ok", F.lit(0)) == 1)
+    sequence = (page_rows.join(stats, "page_id", "left")
+                .withColumn("clean", clean)
+                .withColumn("seg", F.sum(F.col("clean").cast("int")).over(order))
+                .withColumn("out_seg", F.when(F.col("clean"), F.col("seg") - 1)
+                            .otherwise(F.col("seg")))
+                .select("dir_url", "page_id", "fetched_at", "clean", "seg", "out_seg")
+                .checkpoint(eager=True))
+    columns = ["dir_url", "seg", "kind", "fetched_at", "page_id", "name", "info", "fetch_ok"]
+    placed = listed.join(sequence.select("page_id", "clean", "seg", "out_seg"), "page_id")
+    entry_rows = placed.select("dir_url", F.col("out_seg").alias("seg"),
+                               F.lit(_ENTRY_ROW).alias("kind"), "fetched_at", "page_id",
+                               "name", "info", "fetch_ok")
+    start_rows = placed.filter("clean").select(
+        "dir_url", "seg", F.lit(_MANIFEST_ROW).alias("kind"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(None).cast("bigint").alias("page_id"), "name", "info",
+        F.lit(None).cast("boolean").alias("fetch_ok"))
+    header_rows = sequence.select(
+        "dir_url", F.col("out_seg").alias("seg"), F.lit(_PAGE_ROW).alias("kind"),
+        "fetched_at", "page_id", F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("info"), F.lit(None).cast("boolean").alias("fetch_ok"))
     stored_rows = (newest_manifest(manifests)
                    .join(page_rows.select("dir_url").distinct(), "dir_url", "left_semi")
-                   .select("dir_url", F.lit(_MANIFEST_ROW).alias("kind"),
+                   .select("dir_url", F.lit(0).cast("bigint").alias("seg"),
+                           F.lit(_MANIFEST_ROW).alias("kind"),
                            F.lit(None).cast("timestamp").alias("fetched_at"),
                            F.lit(None).cast("bigint").alias("page_id"), "name", "info",
                            F.lit(None).cast("boolean").alias("fetch_ok")))
-    rows = stored_rows.unionByName(header_rows).unionByName(entry_rows)
-    ordered = (rows.repartition(n, "dir_url")
-               .sortWithinPartitions("dir_url", F.col("kind") != _MANIFEST_ROW,
+    rows = (stored_rows.select(*columns).unionByName(start_rows.select(*columns))
+            .unionByName(header_rows.select(*columns)).unionByName(entry_rows.select(*columns)))
+    ordered = (rows.repartition(n, "dir_url", "seg")
+               .sortWithinPartitions("dir_url", "seg", F.col("kind") != _MANIFEST_ROW,
                                      "fetched_at", "page_id", "kind"))
     return ordered.mapInArrow(_replay_batches, REPLAY_SCHEMA)
 

@@ -151,3 +151,39 @@ def test_directory_sizes_from_info(spark):
     pages = pages_of(spark, [page])
     got = ops.directory_sizes(src.latest_listing(pages), ops.current_directories(pages)).first()
     assert (got.n_files, got.n_sized, got.total_bytes, got.max_bytes) == (3, 2, 1500, 1200)
+
+
+def test_segmented_replay_equals_sequential_replay(spark, data_root):
+    """The parallel replay against a plain page-by-page replay on landed pages."""
+    import collections
+    import os
+
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "sf0.1")
+    pages = spark.read.parquet(f"{folder}/listing_pages.parquet")
+    manifests = spark.read.parquet(f"{folder}/manifests.parquet")
+    responses = spark.read.parquet(f"{folder}/remote_files.parquet")
+    fetch_ok = responses.select("url", (F.col("status") == 200).alias("ok"))
+    got = {r.page_id: tuple(r)[2:] for r in
+           ops.replay_sync_history(ops.parsed_entries(pages), pages, manifests, fetch_ok).collect()}
+    ok = {r.url: r.ok for r in fetch_ok.collect()}
+    versions = collections.defaultdict(list)
+    for r in manifests.collect():
+        versions[r.dir_url].append(r)
+    stored_of = {d: {r.name: r.info for r in rows if r.saved_at == max(x.saved_at for x in rows)}
+                 for d, rows in versions.items()}
+    by_dir = collections.defaultdict(list)
+    for r in pages.collect():
+        by_dir[r.base_url].append(r)
+    want = {}
+    for d, rows in by_dir.items():
+        stored = dict(stored_of.get(d, {}))
+        for r in sorted(rows, key=lambda r: (r.fetched_at, r.page_id)):
+            page = {name: (info, ok.get(url, False))
+                    for _, name, url, info in listing_entries(r.html, r.base_url)}
+            want[r.page_id] = ops.run_outcome(page, stored)
+            if want[r.page_id][4]:
+                stored = {name: info for name, (info, _) in page.items()}
+    assert got == want
+    assert any(v[0] == "failed" for v in want.values())
