@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from statlake.operators import series as series_ops
 from statlake.operators.sequence import number_rows
 from statlake.session import fresh_dir
-from statlake.sinks.pages import publish, read_csv, read_html_rows, stage_html_page, write_csv
+from statlake.sinks.pages import (
+    publish, read_csv, read_html_rows, republish, stage_html_page, write_csv,
+)
 from statlake.sources.population import (
     NATION_ENDPOINT, nation_snapshot, range_summary, records,
 )
@@ -35,35 +37,56 @@ def stage_series(raw: DataFrame, staging_dir: str) -> DataFrame:
     return raw.sparkSession.read.parquet(staging_dir)
 
 
-def reports(series: DataFrame, snapshot: DataFrame, series_id: str = "PRS30006032",
-            period: str = "Q01", start: int = 2013, end: int = 2018) -> dict[str, tuple]:
-    """The three reports on a staged series table and a one-row snapshot (doc_id, data).
+def snapshot_reports(series: DataFrame, snapshot: DataFrame, series_id: str = "PRS30006032",
+                     period: str = "Q01", start: int = 2013,
+                     end: int = 2018) -> dict[str, tuple]:
+    """The reports that depend on the snapshot: range statistics and the lookup report.
 
-    Returns ``{page name: (report DataFrame, sort columns)}``.
+    ``snapshot`` is a one-row DataFrame (doc_id, data).  Returns
+    ``{page name: (report DataFrame, sort columns)}``.
     """
     report_1 = snapshot.select(range_summary(F.col("data"), start, end).alias("s")).select("s.*")
-    report_2 = series_ops.best_year_of_exact(series)
     lookup = F.broadcast(records(snapshot, ["doc_id"])
                          .select(F.col("ID_Year").alias("year"), "Population"))
     report_3 = (series.filter((F.col("series_id") == series_id) & (F.col("period") == period))
                 .join(lookup, "year", "left")
                 .select("series_id", "year", "period", "value", "Population"))
-    return {
-        REPORT_1: (report_1, ["Nation"]),
-        REPORT_2: (report_2, ["series_id", "year"]),
-        REPORT_3: (report_3, ["year", "value"]),
-    }
+    return {REPORT_1: (report_1, ["Nation"]), REPORT_3: (report_3, ["year", "value"])}
+
+
+def reports(series: DataFrame, snapshot: DataFrame, **options) -> dict[str, tuple]:
+    """All three reports on a staged series table and a one-row snapshot (doc_id, data)."""
+    pages = snapshot_reports(series, snapshot, **options)
+    pages[REPORT_2] = (series_ops.best_year_of_exact(series), ["series_id", "year"])
+    return dict(sorted(pages.items()))
+
+
+def stage_series_pages(spark: SparkSession, series: DataFrame) -> dict[str, str]:
+    """Stage the pages that depend on the series alone (the best-year report)."""
+    staging = fresh_dir(spark, "report-staging")
+    return {REPORT_2: stage_html_page(series_ops.best_year_of_exact(series),
+                                      ["series_id", "year"], staging)}
 
 
 def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
-                    target_dir: str) -> DataFrame:
-    """Stage all three pages, then publish them; one row per page with its data rows."""
+                    target_dir: str, staged_series_pages: dict[str, str] | None = None
+                    ) -> DataFrame:
+    """Stage all three pages, then publish them; one row per page with its data rows.
+
+    ``staged_series_pages`` holds pages already staged from the same series
+    table (see :func:`stage_series_pages`); they are copied instead of being
+    computed again, which a stream refreshing on every snapshot relies on.
+    """
     staging = fresh_dir(spark, "report-staging")
-    staged = {name: stage_html_page(df, order, staging)
-              for name, (df, order) in reports(series, snapshot).items()}
+    pages = snapshot_reports(series, snapshot) if staged_series_pages else reports(series, snapshot)
+    staged = {name: stage_html_page(df, order, staging) for name, (df, order) in pages.items()}
     counts = {name: read_html_rows(spark, path).count() for name, path in staged.items()}
+    for name, path in (staged_series_pages or {}).items():
+        counts[name] = read_html_rows(spark, path).count()
     for name, path in staged.items():
         publish(path, target_dir, name)
+    for name, path in (staged_series_pages or {}).items():
+        republish(path, target_dir, name)
     return spark.createDataFrame([(name, counts[name]) for name in sorted(counts)],
                                  "report string, n_rows bigint")
 

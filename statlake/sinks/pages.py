@@ -61,6 +61,21 @@ def publish(staged_file: str, target_dir: str, name: str) -> str:
     return target
 
 
+def republish(staged_file: str, target_dir: str, name: str) -> str:
+    """Copy a staged page over ``target_dir/name``, keeping the staged file for reuse.
+
+    The copy goes to a hidden temporary name first and is then renamed, so a
+    reader never sees a partial page.
+    """
+    filesystem, base = filesystem_of(target_dir)
+    filesystem.create_dir(base, recursive=True)
+    temporary = f"{base.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
+    filesystem.copy_file(staged_file, temporary)
+    target = f"{base.rstrip('/')}/{name}"
+    filesystem.move(temporary, target)
+    return target
+
+
 def read_html_rows(spark: SparkSession, page: str) -> DataFrame:
     """The data rows of a published page: ``_line`` (page order) and ``cells`` (unescaped)."""
     lines = spark.read.text(page).withColumn("_line", F.monotonically_increasing_id())

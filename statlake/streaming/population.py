@@ -101,16 +101,18 @@ def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir:
                   end: int = 2018, available_now: bool = True) -> StreamingQuery:
     """Republish the reports whenever a usable snapshot of ``endpoint`` lands.
 
-    ``series`` is the staged series table (see :func:`statlake.plans.reports.stage_series`).
-    A batch without a triggering row publishes nothing.  ``table_dir`` keeps,
+    ``series`` is the staged series table (see :func:`statlake.plans.reports.stage_series`);
+    its best-year page is staged once when the stream starts and republished
+    on every refresh.  A batch without a triggering row publishes nothing.  ``table_dir`` keeps,
     per batch, the refresh rows and the newest snapshot seen so far.
     """
+    from statlake.plans.reports import publish_reports, stage_series_pages
+
     refresh_dir = f"{table_dir.rstrip('/')}/refreshes"
     state_dir = f"{table_dir.rstrip('/')}/newest"
+    series_pages = stage_series_pages(docs.sparkSession, series)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        from statlake.plans.reports import publish_reports
-
         spark = batch.sparkSession
         prior_rows = read_batches(spark, state_dir, STATE_SCHEMA, before=batch_id)
         previous = None
@@ -123,7 +125,7 @@ def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir:
             return
         newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
                   .limit(1).select("doc_id", "fetched_at", "data").checkpoint(eager=True))
-        publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir)
+        publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir, series_pages)
         append_batch(rows, refresh_dir, batch_id)
         append_batch(newest, state_dir, batch_id)
 
