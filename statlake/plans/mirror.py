@@ -37,7 +37,9 @@ from statlake.sinks.objects import (
     delete_objects, move_objects, read_objects, stage_fetched, write_objects,
 )
 from statlake.sinks.tables import filesystem_of, write_version
-from statlake.sources.tables import POPULATION_DOCS, REMOTE_FILES, read_table
+from statlake.sources.tables import (
+    LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, read_table,
+)
 from statlake.sources.web import TableWeb
 
 SNAPSHOT_FOLDER = "snapshots"
@@ -186,12 +188,12 @@ def _remove_own_folder(store_root: str, relative: str) -> None:
 
 
 def _run(spark: SparkSession, tables_dir: str) -> SyncResult:
-    inputs_pages = read_table(spark, tables_dir, "listing_pages")
-    manifests = read_table(spark, tables_dir, "manifests")
+    pages = read_table(spark, tables_dir, LISTING_PAGES)
+    manifests = read_table(spark, tables_dir, MANIFESTS)
     web = TableWeb(read_table(spark, tables_dir, REMOTE_FILES))
     store = fresh_dir(spark, "mirror")
     manifest_root = fresh_dir(spark, "manifests")
-    return sync_mirror(spark, inputs_pages, manifests, web, store, manifest_root,
+    return sync_mirror(spark, pages, manifests, web, store, manifest_root,
                        snapshots=read_table(spark, tables_dir, POPULATION_DOCS))
 
 
