@@ -94,9 +94,22 @@ def lookup_records(docs: DataFrame, endpoint: str = NATION_ENDPOINT) -> DataFram
 
 
 def latest_usable(docs: DataFrame) -> DataFrame:
-    """Per endpoint, the newest row whose body has a data array: endpoint, doc_id, data."""
-    usable = with_data(docs.select("endpoint", "doc_id", "fetched_at", "body")).filter("has_data")
-    return newest(usable, ["endpoint"], ["doc_id", "data"])
+    """Per endpoint, the newest row whose body has a data array: endpoint, doc_id, data.
+
+    The winners are chosen on narrow columns (endpoint, fetched_at, doc_id) of
+    the usable rows, the winning bodies kept with a size-checked semi-join and
+    only they are parsed into records; no record array is sorted or shuffled.
+    """
+    from statlake.operators.joins import join_checked
+
+    usable = (docs.select("endpoint", "doc_id", "fetched_at", data_array("body").alias("data"))
+              .filter(F.col("data").isNotNull()))
+    winners = (usable.groupBy("endpoint")
+               .agg(F.max(F.struct("fetched_at", "doc_id")).alias("_w"))
+               .select(F.col("_w.doc_id").alias("doc_id")))
+    chosen = join_checked(docs.select("endpoint", "doc_id", "body"), winners, ["doc_id"],
+                          "left_semi")
+    return chosen.select("endpoint", "doc_id", data_array("body").alias("data"))
 
 
 def range_summary(data: Column, start: int, end: int) -> Column:
