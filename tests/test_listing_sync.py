@@ -187,3 +187,33 @@ def test_segmented_replay_equals_sequential_replay(spark, data_root):
                 stored = {name: info for name, (info, _) in page.items()}
     assert got == want
     assert any(v[0] == "failed" for v in want.values())
+
+
+def test_change_history_equals_page_by_page_comparison(spark, data_root):
+    """Each page against the previous page of its directory, in plain Python."""
+    import collections
+    import os
+
+    folder = os.path.join(data_root, "sf0.01")
+    pages = spark.read.parquet(f"{folder}/listing_pages.parquet")
+    manifests = spark.read.parquet(f"{folder}/manifests.parquet")
+    got = {r.page_id: (r.n_added, r.n_changed, r.n_deleted, r.n_entries) for r in
+           ops.listing_change_history(ops.parsed_entries(pages), pages, manifests).collect()}
+    versions = collections.defaultdict(list)
+    for r in manifests.collect():
+        versions[r.dir_url].append(r)
+    stored = {d: {r.name: r.info for r in rows if r.saved_at == max(x.saved_at for x in rows)}
+              for d, rows in versions.items()}
+    by_dir = collections.defaultdict(list)
+    for r in pages.collect():
+        by_dir[r.base_url].append(r)
+    want = {}
+    for d, rows in by_dir.items():
+        prev = stored.get(d, {})
+        for r in sorted(rows, key=lambda r: (r.fetched_at, r.page_id)):
+            cur = {name: info for _, name, _, info in listing_entries(r.html, r.base_url)}
+            want[r.page_id] = (sum(n not in prev for n in cur),
+                               sum(n in prev and prev[n] != i for n, i in cur.items()),
+                               sum(n not in cur for n in prev), len(cur))
+            prev = cur
+    assert got == want
