@@ -230,11 +230,19 @@ def series_line_counts(raw: DataFrame) -> DataFrame:
             .groupBy("series_id").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def heavy_series(raw: DataFrame, total_lines: int, share: float = 0.01) -> DataFrame:
-    """Series holding at least ``share`` of all ``total_lines`` lines."""
-    threshold = share * total_lines
-    return (series_line_counts(raw)
-            .filter(F.col("n_lines") >= F.lit(threshold))
+def heavy_series(raw: DataFrame, share: float = 0.01) -> DataFrame:
+    """Series holding at least ``share`` of all lines, with their line counts.
+
+    One scan: lines are counted per trimmed id (null and empty ids in groups of
+    their own, partial counts before the shuffle); the counts, one row per
+    series, are kept in a reliable checkpoint, and the total of all lines is
+    their sum.
+    """
+    counts = (raw.select(strip_ws("series_id").alias("series_id"))
+              .groupBy("series_id").agg(F.count(F.lit(1)).alias("n_lines"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("n_lines")).first()[0] or 0
+    return (counts.filter(nonblank("series_id") & (F.col("n_lines") >= F.lit(share * total)))
             .select("series_id", F.col("n_lines").cast("double").alias("approx_lines")))
 
 

@@ -123,9 +123,7 @@ def approx_yearly_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_heavy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series holding at least 1% of all lines."""
-    lines = _lines(spark, tables_dir)
-    total = lines.count()
-    return ops.heavy_series(lines, total)
+    return ops.heavy_series(_lines(spark, tables_dir))
 
 
 def series_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

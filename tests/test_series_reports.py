@@ -126,5 +126,5 @@ def test_heavy_series_threshold(spark):
     rows = [("HOT", 2000, "Q01", "1", None, i) for i in range(50)]
     rows += [(f"S{i}", 2000, "Q01", "1", None, 100 + i) for i in range(150)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.series_id: r.approx_lines for r in ops.heavy_series(df, df.count(), 0.01).collect()}
+    got = {r.series_id: r.approx_lines for r in ops.heavy_series(df, 0.01).collect()}
     assert got == {"HOT": 50.0}
