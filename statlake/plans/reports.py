@@ -69,24 +69,28 @@ def stage_series_pages(spark: SparkSession, series: DataFrame) -> dict[str, str]
 
 
 def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
-                    target_dir: str, staged_series_pages: dict[str, str] | None = None
-                    ) -> DataFrame:
+                    target_dir: str, staged_series_pages: dict[str, str] | None = None,
+                    count_rows: bool = True) -> DataFrame | None:
     """Stage all three pages, then publish them; one row per page with its data rows.
 
     ``staged_series_pages`` holds pages already staged from the same series
     table (see :func:`stage_series_pages`); they are copied instead of being
     computed again, which a stream refreshing on every snapshot relies on.
+    Without ``count_rows`` nothing is read back and None is returned.
     """
     staging = fresh_dir(spark, "report-staging")
     pages = snapshot_reports(series, snapshot) if staged_series_pages else reports(series, snapshot)
     staged = {name: stage_html_page(df, order, staging) for name, (df, order) in pages.items()}
-    counts = {name: read_html_rows(spark, path).count() for name, path in staged.items()}
-    for name, path in (staged_series_pages or {}).items():
-        counts[name] = read_html_rows(spark, path).count()
+    counts = {}
+    if count_rows:
+        every_page = {**staged, **(staged_series_pages or {})}
+        counts = {name: read_html_rows(spark, path).count() for name, path in every_page.items()}
     for name, path in staged.items():
         publish(path, target_dir, name)
     for name, path in (staged_series_pages or {}).items():
         republish(path, target_dir, name)
+    if not count_rows:
+        return None
     return spark.createDataFrame([(name, counts[name]) for name in sorted(counts)],
                                  "report string, n_rows bigint")
 

@@ -125,7 +125,8 @@ def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir:
             return
         newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
                   .limit(1).select("doc_id", "fetched_at", "data").checkpoint(eager=True))
-        publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir, series_pages)
+        publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir, series_pages,
+                        count_rows=False)
         append_batch(rows, refresh_dir, batch_id)
         append_batch(newest, state_dir, batch_id)
 
