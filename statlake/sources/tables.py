@@ -23,9 +23,11 @@ def spread(df: DataFrame) -> DataFrame:
     many tasks; this only changes small inputs held in one or two row groups.
     It is worth a shuffle only before heavy per-row work such as parsing
     pages in Python.  The check is made when the plan is built and reads no
-    data.
+    data; sessions without partition information leave the scan as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
