@@ -9,6 +9,8 @@ pages are staged before any is published: bad input publishes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +78,21 @@ def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
     ``staged_series_pages`` holds pages already staged from the same series
     table (see :func:`stage_series_pages`); they are copied instead of being
     computed again, which a stream refreshing on every snapshot relies on.
-    Without ``count_rows`` nothing is read back and None is returned.
+    Without ``count_rows`` nothing is read back and None is returned.  The
+    independent pages are computed as concurrent Spark jobs.
     """
     staging = fresh_dir(spark, "report-staging")
     pages = snapshot_reports(series, snapshot) if staged_series_pages else reports(series, snapshot)
-    staged = {name: stage_html_page(df, order, staging) for name, (df, order) in pages.items()}
-    counts = {}
-    if count_rows:
-        every_page = {**staged, **(staged_series_pages or {})}
-        counts = {name: read_html_rows(spark, path).count() for name, path in every_page.items()}
+    with ThreadPoolExecutor(max_workers=len(pages) + 1) as pool:
+        jobs = {name: pool.submit(stage_html_page, df, order, staging)
+                for name, (df, order) in pages.items()}
+        staged = {name: job.result() for name, job in jobs.items()}
+        counts = {}
+        if count_rows:
+            every_page = {**staged, **(staged_series_pages or {})}
+            jobs = {name: pool.submit(lambda p: read_html_rows(spark, p).count(), path)
+                    for name, path in every_page.items()}
+            counts = {name: job.result() for name, job in jobs.items()}
     for name, path in staged.items():
         publish(path, target_dir, name)
     for name, path in (staged_series_pages or {}).items():
