@@ -14,14 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RESPONSE_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("content", T.BinaryType()),
-])
-_RESPONSE_ARROW = pa.schema([("url", pa.string()), ("status", pa.int32()),
-                             ("content", pa.binary())])
-
 
 class TableWeb:
     """Responses looked up in a table ``(url, status, content)``, one row per URL."""
@@ -60,38 +52,50 @@ class HttpWeb:
     def _fetcher(self):
         timeout, headers, allow_file = self.timeout, self.headers, self.allow_file_scheme
 
-        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch_one(url):
             import urllib.error
             import urllib.request
 
+            scheme = (url or "").split(":", 1)[0].lower()
+            if not (scheme in ("http", "https") or (scheme == "file" and allow_file)):
+                return None, None
+            try:
+                request = urllib.request.Request(url, headers=headers)
+                with urllib.request.urlopen(request, timeout=timeout) as response:
+                    content = response.read()
+                    return getattr(response, "status", None) or 200, content
+            except urllib.error.HTTPError as error:
+                return error.code, b""
+            except (urllib.error.URLError, OSError, ValueError):
+                return None, None
+
+        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                urls, statuses, contents = [], [], []
+                statuses, contents = [], []
                 for url in batch.column("url").to_pylist():
-                    status, content = None, None
-                    scheme = (url or "").split(":", 1)[0].lower()
-                    if scheme in ("http", "https") or (scheme == "file" and allow_file):
-                        try:
-                            request = urllib.request.Request(url, headers=headers)
-                            with urllib.request.urlopen(request, timeout=timeout) as response:
-                                content = response.read()
-                                status = getattr(response, "status", None) or 200
-                        except urllib.error.HTTPError as error:
-                            status, content = error.code, b""
-                        except (urllib.error.URLError, OSError, ValueError):
-                            status, content = None, None
-                    urls.append(url)
+                    status, content = fetch_one(url)
                     statuses.append(status)
                     contents.append(content)
+                schema = (batch.schema.append(pa.field("status", pa.int32()))
+                          .append(pa.field("content", pa.binary())))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(urls, pa.string()), pa.array(statuses, pa.int32()),
-                     pa.array(contents, pa.binary())], schema=_RESPONSE_ARROW)
+                    list(batch.columns) + [pa.array(statuses, pa.int32()),
+                                           pa.array(contents, pa.binary())],
+                    schema=schema)
         return fetch_batches
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """``urls`` with status and content, fetched at most ``max_concurrency`` at a time."""
-        distinct = urls.select("url").distinct().repartition(self.max_concurrency)
-        responses = distinct.mapInArrow(self._fetcher(), RESPONSE_SCHEMA)
-        return urls.join(responses, "url", "left")
+        """``urls`` with status and content, fetched at most ``max_concurrency`` at a time.
+
+        The request rows are spread over ``max_concurrency`` partitions and
+        every task fetches its rows one by one, keeping the row's other
+        columns; downloaded bytes stay in the task that fetched them.
+        """
+        requests = urls.repartition(self.max_concurrency)
+        schema = T.StructType(list(requests.schema.fields)
+                              + [T.StructField("status", T.IntegerType()),
+                                 T.StructField("content", T.BinaryType())])
+        return requests.mapInArrow(self._fetcher(), schema)
 
     def statuses(self, urls: DataFrame) -> DataFrame:
         """``urls`` with the status each URL returns (fetches them)."""
