@@ -145,3 +145,24 @@ def test_snapshot_endpoints_store_fixed_and_unique_keys(spark, scratch):
     from pyspark.errors import PySparkException
     with pytest.raises(PySparkException):
         snapshot_endpoints(requests, failing, os.path.join(scratch, "other"))
+
+
+def test_live_sync_over_file_urls(spark, scratch):
+    """A sync that fetches with the HTTP source, on a listing served from local files."""
+    served = os.path.join(scratch, "served", "d1")
+    os.makedirs(served)
+    for name, content in PAYLOADS.items():
+        with open(os.path.join(served, name), "wb") as out:
+            out.write(content)
+    base = f"file://{served}/"
+    html = page([(name, f"1/1/2024 {len(c)}") for name, c in PAYLOADS.items()])
+    html = html.replace('<a href="../x">../x</a>', "")
+    pages = spark.createDataFrame([(1, base, T0, html)], PAGE_SCHEMA)
+    store, manifests = os.path.join(scratch, "store"), os.path.join(scratch, "manifests")
+    web = HttpWeb(timeout=5, max_concurrency=2, allow_file_scheme=True)
+    result = sync_mirror(spark, pages, read_manifest_store(spark, manifests), web, store,
+                         manifests)
+    assert {r.outcome for r in result.file_outcomes().collect()} == {"applied"}
+    folder = os.path.join(store, served.lstrip("/"))
+    for name, content in PAYLOADS.items():
+        assert open(os.path.join(folder, name), "rb").read() == content
