@@ -43,6 +43,7 @@ from statlake.sources.tables import (
 from statlake.sources.web import TableWeb
 
 SNAPSHOT_FOLDER = "snapshots"
+HISTORY_FOLDER = "history"
 
 
 @dataclass
@@ -78,14 +79,18 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def store_snapshots(docs: DataFrame, store_root: str) -> DataFrame:
     """Overwrite each endpoint's fixed snapshot object with its latest body.
 
-    Every body is also kept under a unique name (its doc_id) so that a stream
-    watching the snapshot folder sees each new snapshot as a new file.
-    Returns endpoint, doc_id, body of the fixed snapshots.
+    Every fetch is also kept under a unique name in ``snapshots/history/`` as
+    a one-line JSON record (endpoint, doc_id, fetched_at, body), so a stream
+    watching that folder (see :func:`statlake.streaming.population.snapshot_history_stream`)
+    sees each new snapshot as a new file.  Returns endpoint, doc_id, body of the
+    fixed snapshots.
     """
     folder = F.concat(F.lit(f"{SNAPSHOT_FOLDER}/"), _endpoint_folder(F.col("endpoint")))
-    history = docs.select(F.concat(folder, F.lit("/history/"), F.col("doc_id").cast("string"),
-                                   F.lit(".json")).alias("key"),
-                          F.encode("body", "UTF-8").alias("content"))
+    record = F.to_json(F.struct("endpoint", "doc_id", "fetched_at", "body"))
+    history = docs.select(
+        F.concat(F.lit(f"{SNAPSHOT_FOLDER}/{HISTORY_FOLDER}/"), _endpoint_folder(F.col("endpoint")),
+                 F.lit("-"), F.col("doc_id").cast("string"), F.lit(".json")).alias("key"),
+        F.encode(record, "UTF-8").alias("content"))
     write_objects(history, store_root)
     latest = population_ops.stored_snapshots(docs)
     write_objects(latest.select(F.concat(folder, F.lit("/data.json")).alias("key"),

@@ -63,6 +63,22 @@ def stream_latest_population(spark: SparkSession, docs: DataFrame, table_dir: st
     return current_population(spark, table_dir)
 
 
+DOC_SCHEMA = "endpoint string, doc_id bigint, fetched_at timestamp, body string"
+
+
+def snapshot_history_stream(spark: SparkSession, store_root: str,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Landed snapshots as a stream, read from the history folder the sync writes.
+
+    Each history file is one JSON record (endpoint, doc_id, fetched_at, body);
+    a file stream source with a checkpoint picks up each new file once.
+    """
+    reader = spark.readStream.schema(DOC_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(f"{store_root.rstrip('/')}/snapshots/history")
+
+
 REFRESH_SCHEMA = ("doc_id bigint, snapshot_doc_id bigint, Nation string, "
                   "Average_Population double, Standard_Deviation double")
 

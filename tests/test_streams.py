@@ -132,3 +132,30 @@ def test_compacted_table_reads_like_the_full_history(spark, scratch):
     assert os.path.exists(os.path.join(table, f"compact={2:012d}", "_SUCCESS"))
     got = sorted(map(tuple, read_current(spark, table, ["k"], schema).collect()), key=repr)
     assert got == sorted([("a", 2), ("b", 3), ("c", 1), (None, 6)], key=repr)
+
+
+def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
+    from statlake.plans.mirror import store_snapshots
+
+    store = os.path.join(scratch, "store")
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    body = lambda pop: json.dumps({"data": [{"Nation": "N", "ID Year": 2015, "Population": pop},
+                                            {"Nation": "N", "ID Year": 2016, "Population": pop}]})
+    landed = "endpoint string, doc_id bigint, fetched_at timestamp, body string"
+    first = spark.createDataFrame([(ENDPOINT, 1, day, body(10))], landed)
+    store_snapshots(first, store)
+    lines = spark.createDataFrame([("PRS30006032", 2015, "Q01", "2", None, 1)], SERIES_SCHEMA)
+    series = stage_series(lines, os.path.join(scratch, "series"))
+    pages, table, checkpoint = (os.path.join(scratch, p) for p in ("pages", "table", "ckpt"))
+
+    def run():
+        docs = population_stream.snapshot_history_stream(spark, store)
+        population_stream.start_refresh(docs, series, pages, table, checkpoint).awaitTermination()
+        return {r.doc_id: r.Average_Population for r in
+                population_stream.refresh_results(spark, table).collect()}
+
+    assert run() == {1: 10.0}
+    second = spark.createDataFrame([(ENDPOINT, 2, day + dt.timedelta(days=7), body(20))], landed)
+    store_snapshots(second, store)
+    assert run() == {1: 10.0, 2: 20.0}
+    assert os.path.exists(os.path.join(pages, "report_1.html"))
