@@ -33,9 +33,13 @@ def stage_series(raw: DataFrame, staging_dir: str) -> DataFrame:
 
     The write evaluates every value, so an unreadable one fails here, before
     any report is computed.  Parsing and encoding are spread over all cores
-    when the input scan has few splits.
+    when the input scan has few splits.  Rows are sorted by series within each
+    task (no shuffle), so Parquet row-group statistics let the one-series
+    report skip most of the table.
     """
-    series_ops.clean_lines(spread(raw)).write.mode("errorifexists").parquet(staging_dir)
+    (series_ops.clean_lines(spread(raw))
+     .sortWithinPartitions("series_id", "year")
+     .write.mode("errorifexists").parquet(staging_dir))
     return raw.sparkSession.read.parquet(staging_dir)
 
 

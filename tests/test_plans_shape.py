@@ -41,3 +41,19 @@ def test_reports_stay_in_the_jvm(spark, small):
                 population_plans.range_stats, population_plans.range_stats_history):
         text = plan_text(job(spark, small))
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
+
+
+def test_one_series_report_filters_at_the_staged_scan(spark, small, scratch):
+    import os
+
+    from statlake.plans import reports
+    from statlake.sources.population import nation_snapshot
+    from statlake.sources.tables import read_table
+
+    series = reports.stage_series(read_table(spark, small, "series_rows"),
+                                  os.path.join(scratch, "staged"))
+    snapshot = nation_snapshot(read_table(spark, small, "population_docs"))
+    report = reports.snapshot_reports(series, snapshot)[reports.REPORT_3][0]
+    text = plan_text(report)
+    assert "EqualTo(series_id,PRS30006032)" in text and "EqualTo(period,Q01)" in text
+    assert "BroadcastExchange" in text

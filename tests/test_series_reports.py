@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from statlake.operators import series as ops
@@ -128,3 +130,44 @@ def test_heavy_series_threshold(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.series_id: r.approx_lines for r in ops.heavy_series(df, 0.01).collect()}
     assert got == {"HOT": 50.0}
+
+
+def _best_year_by_hand(rows):
+    """The best-year rule in plain Python with exact decimals."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    sums = {}
+    for sid, year, _, value, _, _ in rows:
+        key = (sid.strip(" \t ") if sid is not None else None, year)
+        amount = Decimal(0)
+        if value is not None:
+            amount = Decimal(value.strip()).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        sums[key] = sums.get(key, Decimal(0)) + amount
+    best = {}
+    for (sid, year), total in sums.items():
+        if sid:
+            best[sid] = max(best.get(sid, total), total)
+    return sorted((sid, year, float(total)) for (sid, year), total in sums.items()
+                  if sid and year is not None and total == best[sid])
+
+
+VALUE_TEXT = st.one_of(
+    st.none(),
+    st.decimals(min_value=-1000, max_value=1000, places=3, allow_nan=False,
+                allow_infinity=False).map(lambda d: f"  {d}"),
+    st.integers(min_value=-5, max_value=5).map(lambda i: f"{i}e+02"),
+)
+LINE = st.tuples(
+    st.one_of(st.none(), st.sampled_from(["A", "A ", " A\t", "B", "b", "B "])),
+    st.one_of(st.none(), st.integers(min_value=2010, max_value=2013)),
+    st.sampled_from(["Q01", "Q05 "]),
+    VALUE_TEXT,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=25))
+def test_best_year_matches_exact_rule(spark, lines):
+    rows = [(*line, None, i) for i, line in enumerate(lines)]
+    got = sorted(tuple(r) for r in ops.best_year(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == _best_year_by_hand(rows)
