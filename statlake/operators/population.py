@@ -200,8 +200,15 @@ def _lookup(docs: DataFrame, endpoint: str) -> DataFrame:
 
 def series_with_lookup(raw: DataFrame, docs: DataFrame, series_id: str = "PRS30006032",
                        period: str = "Q01", endpoint: str = NATION_ENDPOINT) -> DataFrame:
-    """Every line of one series and period with the population of its year."""
-    lines = (clean_series(raw)
+    """Every line of one series and period with the population of its year.
+
+    A trimmed id equal to ``series_id`` contains it, so the raw columns are
+    first filtered with ``contains``, a predicate the Parquet scan accepts;
+    the exact comparison on trimmed text follows.
+    """
+    candidates = raw.filter(F.col("series_id").contains(series_id)
+                            & F.col("period").contains(period))
+    lines = (clean_series(candidates)
              .filter((F.col("series_id") == series_id) & (F.col("period") == period))
              .select("series_id", "year", "period", "value"))
     return (lines.join(_lookup(docs, endpoint), "year", "left")
