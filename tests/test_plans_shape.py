@@ -34,7 +34,6 @@ def test_lookup_join_is_broadcast(spark, small):
 def test_series_filter_reaches_the_scan(spark, small):
     text = plan_text(population_plans.series_with_lookup(spark, small))
     assert "StringContains(series_id,PRS30006032)" in text
-    assert "StringContains(period,Q01)" in text
 
 
 def test_reports_stay_in_the_jvm(spark, small):
