@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.text import is_storable_name, object_key, url_folder
+from statlake.session import ensure_python_tasks
 from statlake.sources.listing import newest_manifest, page_entries
 
 ADDED, CHANGED, DELETED, UNCHANGED = "added", "changed", "deleted", "unchanged"
@@ -327,6 +328,7 @@ def replay_sync_history(entries: DataFrame, pages: DataFrame, manifests: DataFra
     ordered = (rows.repartition(n, "dir_url", "seg")
                .sortWithinPartitions("dir_url", "seg", F.col("kind") != _MANIFEST_ROW,
                                      "fetched_at", "page_id", "kind"))
+    ensure_python_tasks(spark)
     return ordered.mapInArrow(_replay_batches, REPLAY_SCHEMA)
 
 

@@ -61,3 +61,56 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def _workers_import_package(spark: SparkSession) -> bool:
+    probe = spark.sparkContext.parallelize([0], 1).map(
+        lambda _: __import__("importlib.util").util.find_spec("statlake") is not None)
+    try:
+        return all(probe.collect())
+    except Exception:
+        return False
+
+
+def ensure_python_tasks(spark: SparkSession) -> None:
+    """Make sure Python tasks on the executors can import this package.
+
+    Executor-side functions (page parsing, object writes, replays) are sent by
+    reference to their module.  Once per application, a one-task job checks
+    whether the workers can import ``statlake``; if not, the package's source
+    is zipped into a fresh folder below ``spark.checkpoint.dir`` and shipped
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    try:
+        context = spark.sparkContext
+        application = context.applicationId
+    except Exception:
+        return
+    if application in _SHIPPED:
+        return
+    if not _workers_import_package(spark):
+        import io
+        import os
+        import zipfile
+
+        import statlake
+        from statlake.sinks.tables import filesystem_of
+
+        package_dir = os.path.dirname(os.path.abspath(statlake.__file__))
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+        target = f"{fresh_dir(spark, 'python-package')}/statlake.zip"
+        filesystem, path = filesystem_of(target)
+        filesystem.create_dir(path.rpartition("/")[0], recursive=True)
+        with filesystem.open_output_stream(path) as out:
+            out.write(buffer.getvalue())
+        context.addPyFile(target)
+    _SHIPPED.add(application)

@@ -17,6 +17,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from statlake.session import ensure_python_tasks
+
 WRITTEN_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
@@ -72,6 +74,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     in a reliable checkpoint so that the writes are not repeated by later
     actions.
     """
+    ensure_python_tasks(objects.sparkSession)
     written = objects.select("key", "content").mapInArrow(_writer(root), WRITTEN_SCHEMA)
     return written.checkpoint(eager=True)
 
@@ -98,6 +101,7 @@ def _reader(root: str):
 
 def read_objects(keys: DataFrame, root: str) -> DataFrame:
     """Length and MD5 of the objects stored at the given keys (absent keys give no row)."""
+    ensure_python_tasks(keys.sparkSession)
     return keys.select("key").mapInArrow(_reader(root), WRITTEN_SCHEMA)
 
 
@@ -123,6 +127,7 @@ def delete_objects(keys: DataFrame, root: str, key_column: str = "key") -> DataF
     Runs at once; any refused delete fails the job.  Returns the input rows
     (each key is now absent), kept in a reliable checkpoint.
     """
+    ensure_python_tasks(keys.sparkSession)
     deleted = keys.mapInArrow(_deleter(root, key_column), keys.schema)
     return deleted.checkpoint(eager=True)
 
@@ -142,6 +147,7 @@ def _mover(root: str):
 
 def move_objects(moves: DataFrame, root: str) -> DataFrame:
     """Rename every ``source_key`` object over ``key`` (replacing it); runs at once."""
+    ensure_python_tasks(moves.sparkSession)
     moved = moves.mapInArrow(_mover(root), moves.schema)
     return moved.checkpoint(eager=True)
 
@@ -179,4 +185,5 @@ def stage_fetched(fetched: DataFrame, root: str) -> DataFrame:
     fields = [f for f in fetched.schema.fields if f.name != "content"]
     schema = T.StructType(fields + [T.StructField("n_bytes", T.LongType()),
                                     T.StructField("md5", T.StringType())])
+    ensure_python_tasks(fetched.sparkSession)
     return fetched.mapInArrow(_stager(root), schema).checkpoint(eager=True)

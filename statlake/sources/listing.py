@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from statlake.functions.links import extract_links, listing_entries
 from statlake.operators.joins import join_checked
+from statlake.session import ensure_python_tasks
 from statlake.sources.tables import spread
 
 LINK_SCHEMA = T.StructType([
@@ -78,6 +79,7 @@ def _entries_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every ``a`` element of every page: page_id, link_pos, href, url, name, info."""
+    ensure_python_tasks(pages.sparkSession)
     return (spread(pages.select("page_id", "base_url", "html"))
             .mapInArrow(_links_of_batches, LINK_SCHEMA))
 
@@ -92,6 +94,7 @@ def page_entries(pages: DataFrame, spread_scan: bool = True) -> DataFrame:
     selected = pages.select("page_id", "base_url", "html")
     if spread_scan:
         selected = spread(selected)
+    ensure_python_tasks(pages.sparkSession)
     return selected.mapInArrow(_entries_of_batches, ENTRY_SCHEMA)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statlake.session import ensure_python_tasks
+
 
 class TableWeb:
     """Responses looked up in a table ``(url, status, content)``, one row per URL."""
@@ -95,6 +97,7 @@ class HttpWeb:
         schema = T.StructType(list(requests.schema.fields)
                               + [T.StructField("status", T.IntegerType()),
                                  T.StructField("content", T.BinaryType())])
+        ensure_python_tasks(urls.sparkSession)
         return requests.mapInArrow(self._fetcher(), schema)
 
     def statuses(self, urls: DataFrame) -> DataFrame:

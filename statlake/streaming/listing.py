@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from statlake.functions.links import listing_entries
+from statlake.session import ensure_python_tasks
 from statlake.sources.listing import newest_manifest
 
 ENTRY_LIST = T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
@@ -55,6 +56,7 @@ def _pages_to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """One row per page: dir_url, page_id, fetched_at and its entries (name, info)."""
+    ensure_python_tasks(pages.sparkSession)
     return (pages.select("base_url", "page_id", "fetched_at", "html")
             .mapInArrow(_pages_to_rows, PAGE_SCHEMA))
 
