@@ -196,6 +196,19 @@ def latest_by_key(lines: DataFrame) -> DataFrame:
             .select(*keys, "w.value", "w.footnote_codes", "w.line_no"))
 
 
+def current_values(raw: DataFrame) -> DataFrame:
+    """The current value per (series_id, year, period): that of the greatest line_no.
+
+    Only the value is kept, so the aggregation buffer is fixed-width (a double
+    and a long) and Spark uses a hash aggregate; ``current_lines`` keeps the
+    whole winning line.
+    """
+    lines = (clean_series(raw)
+             .filter(nonblank("series_id") & F.col("year").isNotNull() & nonblank("period")))
+    return (lines.groupBy("series_id", "year", "period")
+            .agg(F.max_by("value", "line_no").alias("value")))
+
+
 def best_year_of_current(curated: DataFrame) -> DataFrame:
     """Best year per series over curated current lines (one per key)."""
     lines = curated.select("series_id", "year", F.col("value").cast(DECIMAL_TYPE).alias("value"))

@@ -108,7 +108,7 @@ def merge_series_revisions(spark: SparkSession, tables_dir: str,
 
 def best_year_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best year per series over current (revised) values only."""
-    return ops.best_year_of_current(ops.current_lines(_lines(spark, tables_dir)))
+    return ops.best_year_of_current(ops.current_values(_lines(spark, tables_dir)))
 
 
 def approx_distinct_series_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
