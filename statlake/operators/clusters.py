@@ -18,8 +18,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 8, seed: int = 7,
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     n = vectors.count()
     if n == 0:
-        return profiles.select("series_id", F.lit(0).alias("cluster"), "n_years",
-                               F.lit(0.0).alias("distance")).limit(0)
+        return profiles.sparkSession.createDataFrame(
+            [], "series_id string, cluster int, n_years bigint, distance double")
     model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
     centres = model.clusterCenters()

@@ -122,7 +122,8 @@ def duplicate_series_keys(raw: DataFrame) -> DataFrame:
     """
     lines = (_trimmed_keys(raw)
              .filter(nonblank("series_id") & F.col("year").isNotNull() & nonblank("period"))
-             .withColumn("value", strict_double(F.col("value"))))
+             .withColumn("value", strip_ws("value"))
+             .withColumn("value", strict_double("value", trimmed=True)))
     keys = ["series_id", "year", "period"]
     per_value = (lines.groupBy(*keys, "value")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"),

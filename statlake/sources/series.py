@@ -69,7 +69,3 @@ def trim_headers(df: DataFrame) -> DataFrame:
     """Rename every column to its name without surrounding white space."""
     return df.toDF(*[name.strip() for name in df.columns])
 
-
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The raw (padded) column names in the header line of a series file."""
-    return spark.read.text(path).limit(1).collect()[0]["value"].split("\t")
