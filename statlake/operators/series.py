@@ -237,13 +237,6 @@ def approx_yearly_sum_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFr
             .select("year", "n_series", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def series_line_counts(raw: DataFrame) -> DataFrame:
-    """Lines per non-empty trimmed series id (partial counts before the shuffle)."""
-    return (raw.select(strip_ws("series_id").alias("series_id"))
-            .filter(nonblank("series_id"))
-            .groupBy("series_id").agg(F.count(F.lit(1)).alias("n_lines")))
-
-
 def heavy_series(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Series holding at least ``share`` of all lines, with their line counts.
 

@@ -131,11 +131,6 @@ def directory_sizes(listing: DataFrame, directories: DataFrame) -> DataFrame:
                     "max_bytes"))
 
 
-def storable(rows: DataFrame) -> DataFrame:
-    """Rows whose name can be stored below its directory's folder."""
-    return rows.filter(is_storable_name("name"))
-
-
 def listing_change_history(entries: DataFrame, pages: DataFrame,
                            manifests: DataFrame) -> DataFrame:
     """Per page, what changed against the directory's previous page.
