@@ -166,3 +166,12 @@ def test_live_sync_over_file_urls(spark, scratch):
     folder = os.path.join(store, served.lstrip("/"))
     for name, content in PAYLOADS.items():
         assert open(os.path.join(folder, name), "rb").read() == content
+
+
+def test_http_fetches_run_in_at_most_max_concurrency_tasks(spark):
+    urls = spark.createDataFrame([(f"ftp://files.example.test/{i}",) for i in range(20)],
+                                 "url string")
+    fetched = HttpWeb(timeout=1, max_concurrency=3).fetch(urls)
+    assert fetched.rdd.getNumPartitions() == 3
+    # Schemes other than http(s) are refused without a connection: a null status.
+    assert {r.status for r in fetched.collect()} == {None}
