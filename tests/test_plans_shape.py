@@ -57,3 +57,20 @@ def test_one_series_report_filters_at_the_staged_scan(spark, small, scratch):
     text = plan_text(report)
     assert "EqualTo(series_id,PRS30006032)" in text and "EqualTo(period,Q01)" in text
     assert "BroadcastExchange" in text
+
+
+def test_checked_join_broadcasts_only_under_its_bound(spark):
+    from statlake.operators.joins import join_checked
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 7).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = join_checked(big, small, ["k"], "left_semi", max_rows=1000)
+        over = join_checked(big, small, ["k"], "left_semi", max_rows=10)
+        assert "BroadcastHashJoin" in plan_text(under)
+        assert "BroadcastHashJoin" not in plan_text(over)
+        assert sorted(r.k for r in under.collect()) == sorted(r.k for r in over.collect())
+        assert under.count() == len(range(0, 1000, 7))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
