@@ -307,3 +307,20 @@ SELECT f.endpoint, y.year, f.intercept + f.slope * y.year AS estimate
 FROM fit f, years y
 WHERE NOT EXISTS (SELECT 1 FROM pts p WHERE p.endpoint = f.endpoint AND p.year = y.year)
 """
+
+# Leading or trailing Unicode white space, in DuckDB's RE2 syntax.
+_TRIM = r"'^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$'"
+
+BEST_YEAR_WITH_POPULATION_SQL = f"""
+WITH {_NEWEST_NATION_SQL},
+lines AS (
+  SELECT regexp_replace(series_id, {_TRIM}, '', 'g') AS series_id, year,
+         CAST(regexp_replace(value, {_TRIM}, '', 'g') AS DECIMAL(28,6)) AS value
+  FROM series_rows),
+sums AS (SELECT series_id, year, coalesce(sum(value), 0) AS value FROM lines GROUP BY ALL),
+best AS (SELECT series_id, year, value, max(value) OVER (PARTITION BY series_id) AS top
+         FROM sums WHERE series_id IS NOT NULL AND series_id <> '')
+SELECT b.series_id, b.year, CAST(b.value AS DOUBLE) AS value, r."Population"
+FROM best b LEFT JOIN recs r ON b.year = r."ID_Year"
+WHERE b.value = b.top AND b.year IS NOT NULL
+"""

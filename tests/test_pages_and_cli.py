@@ -39,3 +39,13 @@ def test_command_line_lists_and_runs_jobs(spark, small, scratch, capsys):
     out = os.path.join(scratch, "best")
     assert main(["range_stats", small, out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_best_year_page_reads_back_in_key_order(spark, small, scratch):
+    from statlake.plans import reports, series
+
+    got = [tuple(r) for r in reports.write_report_html(spark, small, os.path.join(scratch, "p"))
+           .orderBy("row_no").collect()]
+    want = sorted(tuple(r) for r in series.best_year(spark, small).collect())
+    assert [row[0] for row in got] == list(range(1, len(want) + 1))
+    assert [row[1:] for row in got] == want

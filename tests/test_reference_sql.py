@@ -43,6 +43,7 @@ CASES = [
     (population_plans.series_with_lookup, population_plans.SERIES_WITH_LOOKUP_SQL),
     (population_plans.series_population_join, population_plans.SERIES_POPULATION_JOIN_SQL),
     (population_plans.lookup_miss_years, population_plans.LOOKUP_MISS_YEARS_SQL),
+    (population_plans.best_year_with_population, population_plans.BEST_YEAR_WITH_POPULATION_SQL),
     (population_plans.query_string, population_plans.QUERY_STRING_SQL),
     (population_plans.load_population_history, population_plans.LOAD_POPULATION_HISTORY_SQL),
     (population_plans.population_revisions, population_plans.POPULATION_REVISIONS_SQL),
