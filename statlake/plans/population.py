@@ -115,6 +115,9 @@ def lookup_miss_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lookup_miss_years(_lines(spark, tables_dir), _docs(spark, tables_dir))
 
 
+# Leading or trailing Unicode white space, in DuckDB's RE2 syntax.
+_TRIM = r"'^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$'"
+
 _RECORD_TYPE = ('\'[{"ID Nation": "VARCHAR", "Nation": "VARCHAR", "ID Year": "BIGINT", '
                 '"Year": "VARCHAR", "Population": "BIGINT", "Slug Nation": "VARCHAR"}]\'')
 
@@ -223,14 +226,11 @@ SELECT endpoint, doc_id, prev_doc_id,
 FROM ordered WHERE body = prev_body
 """
 
-_CLEAN_SERIES = r"""
+_CLEAN_SERIES = f"""
 series AS (
-  SELECT line_no,
-         regexp_replace(series_id, '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g')
-           AS series_id, year,
-         regexp_replace(period, '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g') AS period,
-         CAST(regexp_replace(value, '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g')
-              AS DOUBLE) AS value
+  SELECT line_no, regexp_replace(series_id, {_TRIM}, '', 'g') AS series_id, year,
+         regexp_replace(period, {_TRIM}, '', 'g') AS period,
+         CAST(regexp_replace(value, {_TRIM}, '', 'g') AS DOUBLE) AS value
   FROM series_rows)"""
 
 SERIES_WITH_LOOKUP_SQL = f"""
@@ -308,8 +308,6 @@ FROM fit f, years y
 WHERE NOT EXISTS (SELECT 1 FROM pts p WHERE p.endpoint = f.endpoint AND p.year = y.year)
 """
 
-# Leading or trailing Unicode white space, in DuckDB's RE2 syntax.
-_TRIM = r"'^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$'"
 
 BEST_YEAR_WITH_POPULATION_SQL = f"""
 WITH {_NEWEST_NATION_SQL},
