@@ -32,13 +32,18 @@ def yearly_sums(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     return sum_years(keyed_lines(raw, periods))
 
 
-def sum_years(lines: DataFrame) -> DataFrame:
-    """Group exact-decimal lines by (series_id, year): value sum (0 when all null), n_lines."""
+def exact_sums(lines: DataFrame) -> DataFrame:
+    """Group exact-decimal lines by (series_id, year): decimal value sum (0 when all null), n_lines."""
     return (lines.groupBy("series_id", "year")
-            .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("value"),
+            .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"),
                  F.count(F.lit(1)).alias("n_lines")))
 
 
+def sum_years(lines: DataFrame) -> DataFrame:
+    """:func:`exact_sums` with the sum returned as a double."""
+    return exact_sums(lines).withColumn("value", F.col("value").cast("double"))
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Lines with trimmed keys, ``value`` as a double and ``value_exact`` as a decimal."""
     trimmed = raw.select("line_no", strip_ws("series_id").alias("series_id"), "year",
@@ -50,17 +55,21 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 def best_year_of_exact(lines: DataFrame) -> DataFrame:
     """Best year per series over :func:`clean_lines` output."""
-    sums = sum_years(lines.select("series_id", "year", F.col("value_exact").alias("value")))
+    sums = exact_sums(lines.select("series_id", "year", F.col("value_exact").alias("value")))
     return best_of_sums(sums.select("series_id", "year", "value"))
 
 
 def best_of_sums(sums: DataFrame) -> DataFrame:
-    """Rows whose value equals their series' largest value; null years dropped after."""
+    """Rows whose value equals their series' largest value; null years dropped after.
+
+    The comparison runs on the sums as given (exact decimals for the exact
+    reports), and the value is returned as a double.
+    """
     top = F.max("value").over(Window.partitionBy("series_id"))
     return (sums.filter(nonblank("series_id"))
             .withColumn("_top", top)
             .filter((F.col("value") == F.col("_top")) & F.col("year").isNotNull())
-            .select("series_id", "year", "value"))
+            .select("series_id", "year", F.col("value").cast("double").alias("value")))
 
 
 def best_year(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -70,7 +79,7 @@ def best_year(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     ids give no rows.  One scan, the aggregate's shuffle and a small shuffle of
     the yearly sums for the per-series maximum; no self-join.
     """
-    return best_of_sums(yearly_sums(raw, periods).select("series_id", "year", "value"))
+    return best_of_sums(exact_sums(keyed_lines(raw, periods)).select("series_id", "year", "value"))
 
 
 def best_year_quarters(raw: DataFrame) -> DataFrame:
@@ -213,7 +222,7 @@ def current_values(raw: DataFrame) -> DataFrame:
 def best_year_of_current(curated: DataFrame) -> DataFrame:
     """Best year per series over curated current lines (one per key)."""
     lines = curated.select("series_id", "year", F.col("value").cast(DECIMAL_TYPE).alias("value"))
-    return best_of_sums(sum_years(lines).select("series_id", "year", "value"))
+    return best_of_sums(exact_sums(lines).select("series_id", "year", "value"))
 
 
 def approx_distinct_series_per_year(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

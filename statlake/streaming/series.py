@@ -9,19 +9,27 @@ same values and nothing is counted twice after a restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlake.operators import series as series_ops
 from statlake.sources.series import keyed_lines
 from statlake.streaming.tables import append_batch, maybe_compact, read_current
 
-SUM_SCHEMA = "series_id string, year bigint, value double, n_lines bigint"
+SUM_SCHEMA = ("series_id string, year bigint, value double, n_lines bigint, "
+              "exact decimal(38,6)")
 KEYS = ["series_id", "year"]
 
 
 def running_yearly_sums(lines: DataFrame) -> DataFrame:
-    """Streaming yearly sums of raw series lines (exact decimals, all-null groups 0)."""
-    return series_ops.sum_years(keyed_lines(lines))
+    """Streaming yearly sums of raw series lines (exact decimals, all-null groups 0).
+
+    Each row carries the sum as a double (``value``) and as the exact decimal
+    (``exact``) that the best-year comparison uses.
+    """
+    sums = series_ops.exact_sums(keyed_lines(lines))
+    return sums.select("series_id", "year", F.col("value").cast("double").alias("value"),
+                       "n_lines", F.col("value").cast("decimal(38,6)").alias("exact"))
 
 
 def current_yearly_sums(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -29,12 +37,12 @@ def current_yearly_sums(spark: SparkSession, table_dir: str) -> DataFrame:
     current = read_current(spark, table_dir, KEYS, SUM_SCHEMA)
     if current is None:
         return spark.createDataFrame([], SUM_SCHEMA)
-    return current.select("series_id", "year", "value", "n_lines")
+    return current.select("series_id", "year", "value", "n_lines", "exact")
 
 
 def best_year_of_sums(sums: DataFrame) -> DataFrame:
-    """The best-year report over published yearly sums."""
-    return series_ops.best_of_sums(sums.select("series_id", "year", "value"))
+    """The best-year report over published yearly sums (compared exactly)."""
+    return series_ops.best_of_sums(sums.select("series_id", "year", F.col("exact").alias("value")))
 
 
 def start_yearly_sums(lines: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -70,7 +78,7 @@ def stream_yearly_sum(spark: SparkSession, lines: DataFrame, table_dir: str,
                       checkpoint_dir: str) -> DataFrame:
     """Run the stream over everything available, then return the published sums."""
     start_yearly_sums(lines, table_dir, checkpoint_dir).awaitTermination()
-    return current_yearly_sums(spark, table_dir)
+    return current_yearly_sums(spark, table_dir).drop("exact")
 
 
 def stream_best_year(spark: SparkSession, lines: DataFrame, table_dir: str,
