@@ -171,3 +171,11 @@ def test_best_year_matches_exact_rule(spark, lines):
     rows = [(*line, None, i) for i, line in enumerate(lines)]
     got = sorted(tuple(r) for r in ops.best_year(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == _best_year_by_hand(rows)
+
+
+def test_best_year_compares_sums_exactly(spark):
+    # Two yearly sums that differ in the sixth decimal but round to the same double.
+    rows = [("BIG", 2013, "Q01", "123456789012.123456", None, 1),
+            ("BIG", 2014, "Q01", "123456789012.123457", None, 2)]
+    got = [(r.series_id, r.year) for r in ops.best_year(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [("BIG", 2014)]
