@@ -83,13 +83,10 @@ REFRESH_SCHEMA = ("doc_id bigint, snapshot_doc_id bigint, Nation string, "
                   "Average_Population double, Standard_Deviation double")
 
 
-def _refreshes(batch: DataFrame, previous: DataFrame | None, endpoint: str,
-               start: int, end: int) -> tuple[DataFrame, DataFrame]:
-    """Per triggering row of a batch, the snapshot in force and its report_1 values.
+def _candidates(batch: DataFrame, previous: DataFrame | None, endpoint: str) -> DataFrame:
+    """The batch's usable snapshots of ``endpoint`` plus the one carried from before.
 
-    Within the batch, rows are taken in doc_id order; the snapshot for a row is
-    the newest (fetched_at, doc_id) among the previous state and the batch's
-    usable rows up to it.  Returns (refresh rows, usable snapshots of the batch).
+    Columns: doc_id, fetched_at, data and ``_prior`` (true for the carried one).
     """
     usable = (with_data(batch.filter(F.col("endpoint") == endpoint)
                         .select("endpoint", "doc_id", "fetched_at", "body"))
@@ -98,6 +95,16 @@ def _refreshes(batch: DataFrame, previous: DataFrame | None, endpoint: str,
     if previous is not None:
         candidates = candidates.unionByName(
             previous.select("doc_id", "fetched_at", "data").withColumn("_prior", F.lit(True)))
+    return candidates
+
+
+def _refresh_rows(candidates: DataFrame, endpoint: str, start: int, end: int) -> DataFrame:
+    """Per triggering row, the snapshot in force and its report_1 values.
+
+    Rows are taken in doc_id order; the snapshot for a row is the newest
+    (fetched_at, doc_id) among the carried snapshot and the batch's usable rows
+    up to it.  The window holds one batch of one endpoint.
+    """
     upto = Window.partitionBy(F.lit(endpoint)).orderBy(
         F.col("_prior").desc(), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn(
@@ -107,9 +114,8 @@ def _refreshes(batch: DataFrame, previous: DataFrame | None, endpoint: str,
     summaries = candidates.select(
         F.col("doc_id").alias("snapshot_doc_id"),
         range_summary(F.col("data"), start, end).alias("s"))
-    rows = triggers.join(summaries, "snapshot_doc_id").select(
+    return triggers.join(summaries, "snapshot_doc_id").select(
         "doc_id", "snapshot_doc_id", "s.Nation", "s.Average_Population", "s.Standard_Deviation")
-    return rows, candidates
 
 
 def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir: str,
@@ -135,10 +141,10 @@ def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir:
         if prior_rows is not None:
             previous = (prior_rows.orderBy(F.col("batch").desc()).limit(1)
                         .select("doc_id", "fetched_at", "data"))
-        rows, candidates = _refreshes(batch, previous, endpoint, start, end)
-        rows = rows.checkpoint(eager=True)
-        if rows.limit(1).count() == 0:
+        candidates = _candidates(batch, previous, endpoint).checkpoint(eager=True)
+        if candidates.filter(~F.col("_prior")).isEmpty():
             return
+        rows = _refresh_rows(candidates, endpoint, start, end)
         newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
                   .limit(1).select("doc_id", "fetched_at", "data").checkpoint(eager=True))
         publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir, series_pages,
