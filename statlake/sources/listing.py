@@ -110,22 +110,24 @@ def resolve_urls(pages: DataFrame) -> DataFrame:
 
 
 def listing_anomalies(pages: DataFrame, skip: int = 1) -> DataFrame:
-    """Per page: links after the first, links without href, null infos, replaced names."""
-    links = page_links(pages).filter(F.col("link_pos") >= skip)
-    later = Window.partitionBy("page_id", "name").orderBy(F.col("link_pos").desc())
-    with_href = links.filter(F.col("href").isNotNull())
-    repeated = (with_href.withColumn("_rank", F.row_number().over(later))
-                .groupBy("page_id")
-                .agg(F.count(F.when(F.col("_rank") > 1, True)).alias("n_repeated"),
-                     F.count(F.when(F.col("info").isNull(), True)).alias("n_null_info")))
-    totals = (links.groupBy("page_id")
-              .agg(F.count(F.lit(1)).alias("n_links"),
-                   F.count(F.when(F.col("href").isNull(), True)).alias("n_no_href")))
-    counts = (pages.select("page_id")
-              .join(totals, "page_id", "left").join(repeated, "page_id", "left"))
-    return counts.select("page_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                      for c in ["n_links", "n_no_href", "n_null_info",
-                                                "n_repeated"]])
+    """Per page: links after the first, links without href, null infos, replaced names.
+
+    One parse, one window (the later link per page and name, among links with
+    an href) and one aggregation per page.
+    """
+    links = (page_links(pages).filter(F.col("link_pos") >= skip)
+             .withColumn("_href", F.col("href").isNotNull()))
+    later = Window.partitionBy("page_id", "name", "_href").orderBy(F.col("link_pos").desc())
+    ranked = links.withColumn("_rank", F.row_number().over(later))
+    counts = ranked.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.count(F.when(~F.col("_href"), True)).alias("n_no_href"),
+        F.count(F.when(F.col("_href") & F.col("info").isNull(), True)).alias("n_null_info"),
+        F.count(F.when(F.col("_href") & (F.col("_rank") > 1), True)).alias("n_repeated"))
+    return (pages.select("page_id").join(counts, "page_id", "left")
+            .select("page_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                 for c in ["n_links", "n_no_href", "n_null_info",
+                                           "n_repeated"]]))
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
