@@ -242,7 +242,8 @@ def delete_objects_job(spark: SparkSession, tables_dir: str,
     absent without touching the store.
     """
     inputs = SyncInputs.from_tables(spark, tables_dir)
-    keys = _keyed(ops.files_to_delete(inputs.plan)).select("dir_url", "name", "key")
+    keys = (_keyed(ops.files_to_delete(inputs.plan)).select("dir_url", "name", "key")
+            .checkpoint(eager=True))
     store = store_root or fresh_dir(spark, "mirror")
     removed = delete_objects(keys.filter(is_storable_name("name")), store)
     return removed.unionByName(keys.filter(~is_storable_name("name")))
