@@ -49,3 +49,42 @@ def test_best_year_page_reads_back_in_key_order(spark, small, scratch):
     want = sorted(tuple(r) for r in series.best_year(spark, small).collect())
     assert [row[0] for row in got] == list(range(1, len(want) + 1))
     assert [row[1:] for row in got] == want
+
+
+def test_load_series_fails_whole_and_writes_nothing(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from statlake.plans import series
+
+    tables = os.path.join(scratch, "tables")
+    rows = [("A", 2013, "Q01", "1.5", None, 1), ("B", 2013, "Q01", "-", None, 2)]
+    spark.createDataFrame(rows, "series_id string, year bigint, period string, value string, "
+                                "footnote_codes string, line_no bigint") \
+        .write.parquet(os.path.join(tables, "series_rows.parquet"))
+    target = os.path.join(scratch, "clean")
+    with pytest.raises(PySparkException):
+        series.load_series(spark, tables, target)
+    written = [name for _, _, names in os.walk(target) for name in names
+               if name.endswith(".parquet") or name == "_SUCCESS"] if os.path.exists(target) else []
+    assert written == []
+
+
+def test_population_history_quarantines_bodies_without_data(spark, scratch):
+    import datetime as dt
+    import json
+
+    from statlake.plans import population
+
+    tables = os.path.join(scratch, "tables")
+    day = dt.datetime(2024, 1, 1)
+    docs = [(1, "https://api.example/x", day, json.dumps({"data": [{"ID Year": 2020}]})),
+            (2, "https://api.example/x", day, '{"error": "upstream timeout"}'),
+            (3, "https://api.example/y", day, "not json")]
+    spark.createDataFrame(docs, "doc_id bigint, endpoint string, fetched_at timestamp, body string") \
+        .write.parquet(os.path.join(tables, "population_docs.parquet"))
+    out = os.path.join(scratch, "history")
+    records = population.load_population_history(spark, tables, out)
+    assert [(r.doc_id, r.pos, r.ID_Year) for r in records.collect()] == [(1, 0, 2020)]
+    quarantine = sorted(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert quarantine == [(2, "https://api.example/x"), (3, "https://api.example/y")]
