@@ -88,3 +88,48 @@ def test_population_history_quarantines_bodies_without_data(spark, scratch):
     assert [(r.doc_id, r.pos, r.ID_Year) for r in records.collect()] == [(1, 0, 2020)]
     quarantine = sorted(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert quarantine == [(2, "https://api.example/x"), (3, "https://api.example/y")]
+
+
+def test_refused_delete_fails_the_job(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from statlake.sinks.objects import delete_objects
+
+    store = os.path.join(scratch, "store")
+    os.makedirs(os.path.join(store, "d", "not-a-file", "inner"))
+    keys = spark.createDataFrame([("d/not-a-file",)], "key string")
+    with pytest.raises(PySparkException):
+        delete_objects(keys, store)
+
+
+def test_reports_publish_nothing_on_bad_input(spark, scratch):
+    import datetime as dt
+    import json
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from statlake.plans.reports import run_reports
+    from statlake.sources.population import NATION_ENDPOINT
+
+    lines = spark.createDataFrame(
+        [("PRS30006032", 2015, "Q01", "1.5", None, 1), ("X", 2015, "Q01", "n/a", None, 2)],
+        "series_id string, year bigint, period string, value string, footnote_codes string, "
+        "line_no bigint")
+    good = json.dumps({"data": [{"Nation": "N", "ID Year": 2015, "Population": 5}]})
+    docs = spark.createDataFrame([(1, NATION_ENDPOINT, dt.datetime(2024, 1, 1), good)],
+                                 "doc_id bigint, endpoint string, fetched_at timestamp, body string")
+    pages = os.path.join(scratch, "pages")
+    with pytest.raises(PySparkException):
+        run_reports(spark, lines, docs, pages)
+    assert not os.path.exists(pages) or os.listdir(pages) == []
+    no_data = spark.createDataFrame([(2, NATION_ENDPOINT, dt.datetime(2024, 2, 1), '{"error": 1}')],
+                                    "doc_id bigint, endpoint string, fetched_at timestamp, body string")
+    with pytest.raises(PySparkException):
+        run_reports(spark, lines.filter("line_no = 1"), docs.unionByName(no_data), pages)
+    assert not os.path.exists(pages) or os.listdir(pages) == []
+    published = run_reports(spark, lines.filter("line_no = 1"), docs, pages)
+    assert sorted(os.listdir(pages)) == ["report_1.html", "report_2.html", "report_3.html"]
+    assert {r.report: r.n_rows for r in published.collect()} == {
+        "report_1.html": 1, "report_2.html": 1, "report_3.html": 1}
