@@ -159,3 +159,22 @@ def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
     store_snapshots(second, store)
     assert run() == {1: 10.0, 2: 20.0}
     assert os.path.exists(os.path.join(pages, "report_1.html"))
+
+
+def test_stream_best_year_republishes_its_page(spark, scratch):
+    from statlake.sinks.pages import read_html_rows
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    first = [("A", 2013, "Q01", "1", None, 1), ("A", 2014, "Q01", "2", None, 2)]
+    second = [("A", 2013, "Q02", "5", None, 3), ("B", 2013, "Q01", "-1", None, 4)]
+    add_file(spark, first, SERIES_SCHEMA, folder, 0)
+    add_file(spark, second, SERIES_SCHEMA, folder, 1)
+    pages = os.path.join(scratch, "pages")
+    got = series_stream.stream_best_year(spark, line_stream(spark, folder),
+                                         os.path.join(scratch, "sums"),
+                                         os.path.join(scratch, "ckpt"), pages)
+    assert sorted(map(tuple, got.collect())) == [("A", 2013, 6.0), ("B", 2013, -1.0)]
+    cells = [r.cells for r in read_html_rows(spark, os.path.join(pages, "report_2.html"))
+             .orderBy("_line").collect()]
+    assert cells == [["A", "2013", "6.0"], ["B", "2013", "-1.0"]]
