@@ -177,13 +177,19 @@ def repeated_fetches(docs: DataFrame) -> DataFrame:
 
 
 def query_string(docs: DataFrame) -> DataFrame:
-    """Rebuild each distinct endpoint URL from its base and decoded parameters."""
+    """Rebuild each distinct endpoint URL from its base and decoded parameters.
+
+    A parameter that is not valid percent-encoding is kept as written.
+    """
     endpoints = docs.select("endpoint").distinct()
     query = F.when(F.col("endpoint").contains("?"), F.substring_index("endpoint", "?", -1))
     pairs = F.filter(F.split(query, "&"), lambda p: p != "")
+    def decoded(text):
+        return F.coalesce(F.try_url_decode(text), text)
+
     params = F.transform(pairs, lambda p: F.struct(
-        F.url_decode(F.substring_index(p, "=", 1)).alias("key"),
-        F.url_decode(F.regexp_extract(p, r"^[^=]*=(.*)$", 1)).alias("value")))
+        decoded(F.substring_index(p, "=", 1)).alias("key"),
+        decoded(F.regexp_extract(p, r"^[^=]*=(.*)$", 1)).alias("value")))
     base = F.substring_index("endpoint", "?", 1)
     return endpoints.select("endpoint", query_string_url(base, F.coalesce(params, F.array()))
                             .alias("url"))
