@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statlake.operators.joins import join_checked
+
 # Rows taken from an Arrow batch at once, so few Python copies of long texts exist together.
 SLICE_ROWS = 256
 
@@ -27,3 +29,8 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ensure_python_tasks(docs.sparkSession)
     return spread(docs.select(F.col(id_col).alias("doc_id"),
                               F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among the dropped ones, all columns kept."""
+    return join_checked(docs, dropped.select("doc_id").distinct(), ["doc_id"], "left_anti")

@@ -152,8 +152,8 @@ def load(path: str) -> PackedWords:
 def encode(docs: DataFrame, path: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Encode every text and decode the ids again: one row per document.
 
-    Columns: doc_id, n_tokens, ids_sha256 (of the packed ids), decoded_sha256 (of
-    the decoded text), and with ``keep_ids`` the ids and the decoded text as well.
+    Columns: doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit integers),
+    decoded_sha256 (of the decoded text) and, with ``keep_ids``, the ids themselves.
     A null or empty text has no tokens and decodes to an empty text.  Rows with
     equal doc_id are encoded each on its own; other columns are ignored.
     """
@@ -166,17 +166,28 @@ def encode(docs: DataFrame, path: str | None = None, keep_ids: bool = False) ->
             for text in batch["text"].to_pylist():
                 packed = words.encode(text)
                 ids = np.frombuffer(packed, "<u4")
-                decoded = words.bpe.decode(ids.tolist())
                 row = [len(ids), hashlib.sha256(packed).hexdigest(),
-                       hashlib.sha256(decoded.encode()).hexdigest()]
-                rows.append(row + [ids.astype("i4"), decoded] if keep_ids else row)
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
+                       hashlib.sha256(words.bpe.decode(ids.tolist()).encode()).hexdigest()]
+                rows.append(row + [ids.astype("i4")] if keep_ids else row)
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
+            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names[:len(columns) + 1])
 
-    schema = ENCODED + (", ids array<int>, decoded string" if keep_ids else "")
-    return texts_of(docs).mapInArrow(run, schema)
+    return texts_of(docs).mapInArrow(run, ENCODED + (", ids array<int>" if keep_ids else ""))
+
+
+def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
+    """doc_id and text of encoded documents (doc_id, ids); null ids decode to an empty text."""
+    path = vocabulary_path(path)
+
+    def run(batches):
+        bpe = load(path).bpe
+        for batch in slices(batches):
+            texts = [bpe.decode(ids or []) for ids in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

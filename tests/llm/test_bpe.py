@@ -63,7 +63,8 @@ def test_any_text_matches_the_library(text):
 def test_empty_table_repeats_and_other_columns(spark):
     rows = spark.createDataFrame([(1, "a b", 5, "x"), (1, "a b", 6, None)],
                                  "doc_id long, text string, n_tokens int, ids string")
-    out = bpe.encode(rows, keep_ids=True).collect()
-    assert [(r.n_tokens, r.decoded, len(r.ids)) for r in out] == [(2, "a</w> b</w>", 2)] * 2
+    encoded = bpe.encode(rows, keep_ids=True)
+    assert [(r.n_tokens, len(r.ids)) for r in encoded.collect()] == [(2, 2)] * 2
+    assert [r.text for r in bpe.decode(encoded).collect()] == ["a</w> b</w>"] * 2
     assert bpe.encode(rows.limit(0)).count() == 0
     assert token_counts.count_tokens(rows.limit(0)).count() == 0
