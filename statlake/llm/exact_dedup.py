@@ -56,7 +56,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("texts")))
     one_text = F.when(F.col("texts") > 1, F.raise_error(F.lit("two texts share a SHA-256 digest"))
                       .cast("long")).otherwise(F.col("group_size"))
-    groups = groups.select("text_sha256", "keep_id", one_text.alias("group_size"))
+    # Dealt anew, so that both sides of the join are plain shuffles, which Spark splits at a frequent text.
+    groups = groups.select("text_sha256", "keep_id", one_text.alias("group_size")).repartition("keep_id")
     return (texts.select("doc_id", "text_sha256").join(groups, "text_sha256")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
