@@ -2,22 +2,22 @@
 
 The sketch of a document is the ``SKETCH`` smallest hashes of its word shingles.
 For two sets of similarity 0.8, at least ``SHARED`` of the smallest values of
-their union lie in both sketches, but for a chance of about 2 in 100 million.
+their union lie in both sketches, but for a chance of about 1 in 10 million.
 
 1. Documents with equal shingle sets become one class, represented by the
    smallest doc_id, so copies cost no comparison.
 2. Inverted lists gather the classes that retain a value.  A class enters only
    the lists of its rarest values: as many as must hold one common value if
    ``SHARED`` values are common (prefix filtering).
-3. In each list the first class is compared with all others; the sketch of the
-   union estimates the similarity, and the full shingle sets confirm a link.
-4. Linked classes are merged.  Where a list still holds classes of different
-   components, the next of its classes are compared with the rest, 16 times as
-   many in each round, until no list has an uncompared pair of two components.
-
-A large group of near copies is thus joined through few of its members, in a
-number of comparisons proportional to its size, and no link between two
-components is left out.
+3. In each list the first class, its leader, is compared with all others: the sketch
+   of the union estimates the similarity, and the full shingle sets confirm a link.
+   Linked classes are merged, so most of a large group of near copies is joined in a
+   number of comparisons proportional to its size.
+4. Lists that still hold classes of several components are put together by leader.
+   Their classes outside the largest component are compared with all their others on the
+   full sets, in blocks of at most about ``BLOCK`` by ``BLOCK``, of which only links leave the task.
+
+No link between two components is left out.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ from statlake.operators.joins import join_checked
 from statlake.session import checkpoint_root
 from statlake.sources.tables import read_table
 
-SKETCH = 32
-SHARED = 12
+SKETCH = 64
+SHARED = 32
 SIMILAR_PERCENT = 80
+BLOCK = 512
 # Sets up to this size and all sets similar to them fit into a sketch as a whole.
 WHOLE = SKETCH * SIMILAR_PERCENT // 100
 
@@ -127,39 +128,66 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
+def _open_groups(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """(leader, id, component) of the lists with uncompared classes of several components."""
+    rows = lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = (rows.groupBy("value").agg(F.min("id").alias("leader"), F.min("component").alias("c1"),
+                                         F.max("component").alias("c2"), F.count(F.lit(1)).alias("n"))
+               .filter("c1 != c2 AND n > 2").select("value", "leader"))
+    return rows.join(several, "value").select("leader", "id", "component").distinct()
+
+
+def _compare_in_blocks(groups: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Links between components within each group: all classes outside its largest component against all."""
+    parts = groups.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = parts.groupBy("leader").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                        F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("asked"))
+    rows = (groups.join(sizes, "leader")
+            .withColumn("columns", F.ceil(F.col("all") / BLOCK)).withColumn("lines", F.ceil(F.col("asked") / BLOCK)))
+    # Every class goes to one column of blocks, and those outside the main component to one line as well.
+    seen = rows.select("leader", "id", "component", F.lit(False).alias("asks"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"),
+                       F.pmod(F.xxhash64("id"), "columns").alias("column"))
+    asking = rows.filter("component != main").select(
+        "leader", "id", "component", F.lit(True).alias("asks"), F.pmod(F.xxhash64("id"), "lines").alias("line"),
+        F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
+    used = groups.select(F.col("id").alias("doc_id")).distinct()
+    texts = join_checked(texts, used, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+        sets = [shingle_set(t, words) for t in table["text"].to_pylist()]
+        asks = table["asks"].to_numpy(zero_copy_only=False)
+        seen = np.flatnonzero(~asks)
+        links = []
+        if len(seen):
+            sizes = np.array([len(sets[k]) for k in seen])
+            shingles, place = np.unique(np.concatenate([sets[k] for k in seen]), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            for k in np.flatnonzero(asks):
+                at = np.searchsorted(shingles, sets[k])
+                at = at[(at < len(shingles))]
+                held = np.zeros(len(shingles), np.int64)
+                held[at[np.isin(shingles[at], sets[k])]] = 1
+                common = np.add.reduceat(held[place], starts)
+                similar = 100 * common >= SIMILAR_PERCENT * (sizes + len(sets[k]) - common)
+                links += [(ids[k], ids[j]) for j in seen[similar] if component[j] != component[k]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (asking.unionByName(seen).join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("leader", "line", "column").applyInArrow(compare, "a long, b long"))
+
+
 def linked_classes(classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """(id, component) of the classes that are linked with another one."""
     lists = inverted_lists(classes).checkpoint()
-    links = found = None
-    done, first = 0, 1
-    while True:
-        rows = lists
-        if found is not None:
-            rows = (lists.join(found, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
-            open_lists = (rows.groupBy("value").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
-                                                    F.count(F.lit(1)).alias("len"))
-                          .filter((F.col("c1") != F.col("c2")) & (F.col("len") > done + 1)).select("value"))
-            rows = rows.join(open_lists, "value", "left_semi").checkpoint()
-            if rows.isEmpty():
-                break
-        else:
-            rows = rows.withColumn("component", F.col("id"))
-        order = F.row_number().over(Window.partitionBy("value").orderBy("id"))
-        leaders = (rows.withColumn("place", order).filter(F.col("place") <= first)
-                   .filter(F.col("place") > done)
-                   .select("value", F.col("id").alias("a"), F.col("n").alias("na"),
-                           F.col("component").alias("ca")))
-        pairs = (rows.join(leaders, "value")
-                 .filter((F.col("id") > F.col("a")) & (F.col("component") != F.col("ca"))
-                         & (100 * F.least("n", "na") >= SIMILAR_PERCENT * F.greatest("n", "na")))
-                 .select("a", F.col("id").alias("b")).distinct())
-        confirmed = _confirmed(_may_be_similar(pairs, classes).checkpoint(), texts, words).checkpoint()
-        if not confirmed.isEmpty() or found is None:
-            links = confirmed if links is None else links.unionByName(confirmed)
-            found = components(links)
-        done, first = first, first * 16
-    return found
+    leaders = lists.groupBy("value").agg(F.min_by(F.struct(F.col("id").alias("a"), F.col("n").alias("na")), "id").alias("l"))
+    pairs = (lists.join(leaders, "value").select("l.*", F.col("id").alias("b"), "n").filter("a != b")
+             .filter(100 * F.least("n", "na") >= SIMILAR_PERCENT * F.greatest("n", "na"))
+             .select("a", "b").distinct())
+    links = _confirmed(_may_be_similar(pairs, classes).checkpoint(), texts, words).checkpoint()
+    groups = _open_groups(lists, components(links)).checkpoint()
+    return components(links.unionByName(_compare_in_blocks(groups, texts, words)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
