@@ -66,14 +66,15 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
 
     Values that only one class retains join nothing, but take their places in the order.
     """
-    values = classes.select("id", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
+    values = classes.select("id", "n", F.explode("sketch").alias("value"))
+    k = F.least("n", F.lit(SKETCH))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     common = F.when(F.col("n") <= WHOLE, F.ceil(F.col("n") * SIMILAR_PERCENT / 100)).otherwise(SHARED)
     by_class = Window.partitionBy("id")
     return (values.join(shared, "value")
             .withColumn("place", F.row_number().over(by_class.orderBy("df", "value")))
-            .withColumn("alone", F.col("k") - F.count(F.lit(1)).over(by_class))
-            .filter(F.col("place") + F.col("alone") <= F.col("k") - common + 1)
+            .withColumn("alone", k - F.count(F.lit(1)).over(by_class))
+            .filter(F.col("place") + F.col("alone") <= k - common + 1)
             .select("value", "id", "n"))
 
 
@@ -187,7 +188,7 @@ def linked_classes(classes: DataFrame, texts: DataFrame, words: int) -> DataFram
              .select("a", "b").distinct())
     links = _confirmed(_may_be_similar(pairs, classes).checkpoint(), texts, words).checkpoint()
     groups = _open_groups(lists, components(links)).checkpoint()
-    return components(links.unionByName(_compare_in_blocks(groups, texts, words)))
+    return components(links.unionByName(_compare_in_blocks(groups, texts, words).checkpoint()))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
