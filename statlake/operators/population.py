@@ -182,7 +182,7 @@ def query_string(docs: DataFrame) -> DataFrame:
     A parameter that is not valid percent-encoding is kept as written.
     """
     endpoints = docs.select("endpoint").distinct()
-    query = F.when(F.col("endpoint").contains("?"), F.substring_index("endpoint", "?", -1))
+    query = F.when(F.col("endpoint").contains("?"), F.regexp_extract("endpoint", r"(?s)\?(.*)$", 1))
     pairs = F.filter(F.split(query, "&"), lambda p: p != "")
     def decoded(text):
         return F.coalesce(F.try_url_decode(text), text)

@@ -33,10 +33,19 @@ def yearly_sums(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
 
 
 def exact_sums(lines: DataFrame) -> DataFrame:
-    """Group exact-decimal lines by (series_id, year): decimal value sum (0 when all null), n_lines."""
-    return (lines.groupBy("series_id", "year")
+    """Group exact-decimal lines by (series_id, year): decimal value sum (0 when all null), n_lines.
+
+    With a column ``used``, only lines where it is true count.  The keys returned
+    depend on the line count, so Spark cannot move a later filter on them below
+    the strict reading of values: an unreadable value fails the job on any line.
+    """
+    used = F.col("used") if "used" in lines.columns else F.lit(True)
+    sums = (lines.groupBy("series_id", "year")
             .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"),
-                 F.count(F.lit(1)).alias("n_lines")))
+                 F.count_if(used).alias("n_lines")))
+    counted = F.col("n_lines") > 0
+    return sums.filter(counted).select(
+        *(F.when(counted, F.col(key)).alias(key) for key in ("series_id", "year")), "value", "n_lines")
 
 
 def sum_years(lines: DataFrame) -> DataFrame:

@@ -30,14 +30,17 @@ def keyed_lines(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
 
     ``value`` is a ``DECIMAL(28, 6)`` so that sums do not depend on the order
     of addition, which in Spark depends on the partitioning.  With ``periods``,
-    only lines whose trimmed period is one of them are kept.
+    ``used`` tells whether the line's trimmed period is one of them, and other lines
+    lose their value, but only after it was read.
     """
     trimmed = raw.select(strip_ws("series_id").alias("series_id"), F.col("year"),
                          strip_ws("period").alias("period"), strip_ws("value").alias("_text"))
     lines = trimmed.select("series_id", "year", "period",
                            strict_decimal("_text", trimmed=True).alias("value"))
     if periods is not None:
-        lines = lines.filter(F.col("period").isin(periods))
+        used = F.coalesce(F.col("period").isin(periods), F.lit(False))
+        lines = lines.withColumn("used", used).withColumn(
+            "value", F.when(F.col("value").isNotNull() & F.col("used"), F.col("value")))
     return lines
 
 
