@@ -21,14 +21,14 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and text columns alone, null texts as empty, spread over the cluster's cores."""
+def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", even: bool = True) -> DataFrame:
+    """The id and text columns alone, null texts as empty, spread over the cluster's cores if ``even``."""
     from statlake.session import ensure_python_tasks
     from statlake.sources.tables import spread
 
     ensure_python_tasks(docs.sparkSession)
-    return spread(docs.select(F.col(id_col).alias("doc_id"),
-                              F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return spread(texts) if even else texts
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ their union lie in both sketches, but for a chance of about 1 in 10 million.
    Linked classes are merged, so most of a large group of near copies is joined in a
    number of comparisons proportional to its size.
 4. Lists that still hold classes of several components are put together by leader.
-   Their classes outside the largest component are compared with all their others on the
-   full sets, in blocks of at most about ``BLOCK`` by ``BLOCK``, of which only links leave the task.
+   Their classes outside the largest component are compared with all their others in blocks
+   of at most about ``BLOCK`` by ``BLOCK``: first by their sketches, which rule out most classes,
+   and then, for the classes left, on the full sets.  Only links leave a block.
 
 No link between two components is left out.
 """
@@ -25,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.batches import slices, texts_of
@@ -78,10 +79,15 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
             .select("value", "id", "n"))
 
 
+def _brief(sketch: str) -> Column:
+    """The upper halves of the retained values, in the same order: enough to compare two sketches."""
+    return F.transform(sketch, lambda v: F.shiftright(v, 32).cast("int")).alias(sketch)
+
+
 def _may_be_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs whose union sketch has enough values of both sketches."""
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("sketch").alias(f"s{side}")), side)
+        pairs = pairs.join(classes.select(F.col("id").alias(side), _brief("sketch").alias(f"s{side}")), side)
     union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
     both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
     return pairs.filter(both >= F.least(F.lit(SHARED), F.ceil(F.size(union) * SIMILAR_PERCENT / 100))) \
@@ -138,45 +144,92 @@ def _open_groups(lists: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(several, "value").select("leader", "id", "component").distinct()
 
 
-def _compare_in_blocks(groups: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Links between components within each group: all classes outside its largest component against all."""
+def _blocks(groups: DataFrame) -> DataFrame:
+    """The groups cut into blocks that bring every class outside the largest component before all others.
+
+    ``asks`` and ``seen`` tell on which side of its block (leader, line, column) a class stands.
+    Groups of one block share a ``bundle``, so that a task is not called for a few classes.
+    """
+    bundles = groups.count() // (4 * BLOCK) + 1
     parts = groups.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n"))
     sizes = parts.groupBy("leader").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                         F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("asked"))
-    rows = (groups.join(sizes, "leader")
+    rows = (groups.join(sizes, "leader").filter("asked > 0")
             .withColumn("columns", F.ceil(F.col("all") / BLOCK)).withColumn("lines", F.ceil(F.col("asked") / BLOCK)))
-    # Every class goes to one column of blocks, and those outside the main component to one line as well.
-    seen = rows.select("leader", "id", "component", F.lit(False).alias("asks"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"),
+    # A group that fits one block needs each class once, on both sides.
+    seen = rows.select("leader", "id", "component", F.expr("columns = 1 AND component != main").alias("asks"),
+                       F.lit(True).alias("seen"), F.expr("columns > 1").alias("several"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"),
                        F.pmod(F.xxhash64("id"), "columns").alias("column"))
-    asking = rows.filter("component != main").select(
-        "leader", "id", "component", F.lit(True).alias("asks"), F.pmod(F.xxhash64("id"), "lines").alias("line"),
+    asking = rows.filter("columns > 1 AND component != main").select(
+        "leader", "id", "component", F.lit(True).alias("asks"), F.lit(False).alias("seen"),
+        F.pmod(F.xxhash64("id"), "lines").alias("line"),
         F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
+    together = F.pmod(F.xxhash64("leader"), F.lit(bundles))
+    return seen.unionByName(asking.withColumn("several", F.lit(True))) \
+        .withColumn("bundle", F.when(F.col("several"), F.col("leader")).otherwise(together)).drop("several")
+
+
+def _shared(blocks: pa.Table, sets: list[np.ndarray]):
+    """For each asking class: its row, the rows it sees in other components, and the common elements."""
+    leader, component = blocks["leader"].to_numpy(), blocks["component"].to_numpy()
+    asks, seen = (blocks[c].to_numpy(zero_copy_only=False) for c in ("asks", "seen"))
+    order = np.argsort(leader, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(leader[order])) + 1):
+        others = rows[seen[rows]]
+        if not len(others):
+            continue
+        rows = np.concatenate([others, rows[~seen[rows]]])
+        sizes = np.array([len(sets[k]) for k in rows])
+        ends = np.cumsum(sizes)
+        elements, places = np.unique(np.concatenate([sets[k] for k in rows]), return_inverse=True)
+        starts = ends[:len(others)] - sizes[:len(others)]
+        of_others = places[:ends[len(others) - 1]]
+        held = np.zeros(len(elements), np.int64)
+        for at in np.flatnonzero(asks[rows]):
+            own = places[ends[at] - sizes[at]:ends[at]]
+            held[own] = 1
+            common = np.add.reduceat(held[of_others], starts)
+            held[own] = 0
+            apart = component[others] != component[rows[at]]
+            yield rows[at], others[apart], common[apart]
+
+
+def _worth_reading(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of the groups whose sketch leaves a link to another component possible."""
+    def compare(block: pa.Table) -> pa.Table:
+        n = np.minimum(block["n"].to_numpy(), SKETCH)
+        sketches = [s.values.to_numpy() for s in block["sketch"]]
+        kept = np.zeros(len(n), bool)
+        for k, others, common in _shared(block, sketches):
+            needed = np.minimum(SHARED, -(-SIMILAR_PERCENT * np.maximum(n[others], n[k]) // 100))
+            similar = others[common >= needed]
+            kept[similar] = True
+            kept[k] |= len(similar) > 0
+        return block.select(["leader", "id", "component"]).filter(pa.array(kept))
+
+    return (_blocks(groups).join(classes.select("id", "n", _brief("sketch")), "id")
+            .groupBy("bundle", "line", "column").applyInArrow(compare, "leader long, id long, component long")
+            .distinct())
+
+
+def _compare_in_blocks(groups: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Links between components within each group, on the full shingle sets."""
     used = groups.select(F.col("id").alias("doc_id")).distinct()
     texts = join_checked(texts, used, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
-        sets = [shingle_set(t, words) for t in table["text"].to_pylist()]
-        asks = table["asks"].to_numpy(zero_copy_only=False)
-        seen = np.flatnonzero(~asks)
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block["id"].to_numpy()
+        sets = [shingle_set(t, words) for t in block["text"].to_pylist()]
+        sizes = np.array(list(map(len, sets)))
         links = []
-        if len(seen):
-            sizes = np.array([len(sets[k]) for k in seen])
-            shingles, place = np.unique(np.concatenate([sets[k] for k in seen]), return_inverse=True)
-            starts = np.cumsum(sizes) - sizes
-            for k in np.flatnonzero(asks):
-                at = np.searchsorted(shingles, sets[k])
-                at = at[(at < len(shingles))]
-                held = np.zeros(len(shingles), np.int64)
-                held[at[np.isin(shingles[at], sets[k])]] = 1
-                common = np.add.reduceat(held[place], starts)
-                similar = 100 * common >= SIMILAR_PERCENT * (sizes + len(sets[k]) - common)
-                links += [(ids[k], ids[j]) for j in seen[similar] if component[j] != component[k]]
+        for k, others, common in _shared(block, sets):
+            similar = 100 * common >= SIMILAR_PERCENT * (sizes[others] + sizes[k] - common)
+            links += [(ids[k], ids[j]) for j in others[similar]]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    return (asking.unionByName(seen).join(texts.withColumnRenamed("doc_id", "id"), "id")
-            .groupBy("leader", "line", "column").applyInArrow(compare, "a long, b long"))
+    return (_blocks(groups).join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("bundle", "line", "column").applyInArrow(compare, "a long, b long"))
 
 
 def linked_classes(classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -187,7 +240,7 @@ def linked_classes(classes: DataFrame, texts: DataFrame, words: int) -> DataFram
              .filter(100 * F.least("n", "na") >= SIMILAR_PERCENT * F.greatest("n", "na"))
              .select("a", "b").distinct())
     links = _confirmed(_may_be_similar(pairs, classes).checkpoint(), texts, words).checkpoint()
-    groups = _open_groups(lists, components(links)).checkpoint()
+    groups = _worth_reading(_open_groups(lists, components(links)).checkpoint(), classes).checkpoint()
     return components(links.unionByName(_compare_in_blocks(groups, texts, words).checkpoint()))
 
 
@@ -207,7 +260,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
             .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")))
     classes = (rows.join(sets, "set_key").filter("doc_id = id").dropDuplicates(["id"])
                .select("id", F.col("n_shingles").alias("n"), "sketch"))
-    found = linked_classes(classes.checkpoint(), texts_of(docs), words)
+    found = linked_classes(classes.checkpoint(), texts_of(docs, even=False), words)
     groups = (sets.join(found, "id", "left").filter("size > 1 OR component IS NOT NULL")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (rows.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
