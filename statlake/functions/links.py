@@ -107,7 +107,10 @@ def extract_links(html: str | None, base_url: str | None) -> list[tuple]:
         href = node.attrs.get("href")
         url = None
         if href is not None and base_url is not None:
-            url = urljoin(base_url, href)
+            try:
+                url = urljoin(base_url, href)
+            except ValueError:  # such as an unclosed bracket in the host: this link leads nowhere
+                url = None
         elif href is not None:
             url = href
         info = parent.children[index - 1].all_text() if index > 0 else None

@@ -92,17 +92,23 @@ def is_storable_name(name: Column | str) -> Column:
     return ~(n.contains("/") | n.contains("\\") | n.isin("", ".", ".."))
 
 
+# In the order of escaping: the ampersand first, and last when reading back.
+HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
+
+
 def html_escape(col: Column) -> Column:
-    """Escape ``&``, ``<`` and ``>`` for an HTML cell; null becomes ''."""
+    """Escape ``&``, ``<``, ``>`` and line breaks for an HTML cell; null becomes ''."""
     text = F.coalesce(col.cast("string"), F.lit(""))
-    return F.replace(F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")),
-                               F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    for plain, escaped in HTML_ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
 
 
 def html_unescape(col: Column) -> Column:
     """Reverse :func:`html_escape`."""
-    return F.replace(F.replace(F.replace(col, F.lit("&lt;"), F.lit("<")),
-                               F.lit("&gt;"), F.lit(">")), F.lit("&amp;"), F.lit("&"))
+    for plain, escaped in reversed(HTML_ESCAPES.items()):
+        col = F.replace(col, F.lit(escaped), F.lit(plain))
+    return col
 
 
 def percent_encode(col: Column) -> Column:

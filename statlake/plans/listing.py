@@ -106,6 +106,11 @@ def empty_listing_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.empty_listing_guard(inputs.plan, inputs.directories)
 
 
+def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of each file that a directory listed, and from when to when."""
+    return src.file_versions(_pages(spark, tables_dir))
+
+
 def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes listed per directory, from the newest page's info texts."""
     inputs = SyncInputs.from_tables(spark, tables_dir)

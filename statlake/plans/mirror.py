@@ -31,14 +31,16 @@ from pyspark.sql import functions as F
 from statlake.functions.text import is_storable_name, object_key, query_string_url, url_folder
 from statlake.operators import population as population_ops
 from statlake.operators import sync as ops
+from statlake.operators.series_files import load_series_files
 from statlake.plans.listing import SyncInputs
 from statlake.session import fresh_dir
 from statlake.sinks.objects import (
     delete_objects, move_objects, read_objects, stage_fetched, write_objects,
 )
 from statlake.sinks.tables import filesystem_of, write_version
+from statlake.sources.listing import fetch_pages, latest_listing
 from statlake.sources.tables import (
-    LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, read_table,
+    LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, REMOTE_PAGES, read_table,
 )
 from statlake.sources.web import TableWeb
 
@@ -173,10 +175,15 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
 
     changed = outcomes.filter((F.col("outcome") == ops.APPLIED)
                               & ((F.col("n_added") + F.col("n_changed") + F.col("n_deleted")) > 0))
+    saved_at = dt.datetime.now(dt.timezone.utc)
     listed = plan.filter(F.col("action") != ops.DELETED)
     new_rows = (listed.join(changed.select("dir_url"), "dir_url", "left_semi")
-                .select("dir_url", F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at"),
+                .select("dir_url", F.lit(saved_at).alias("saved_at"),
                         "name", "url", "info"))
+    # A directory that became empty has one row without a name, which makes this its newest version.
+    emptied = changed.join(listed, "dir_url", "left_anti").select("dir_url")
+    new_rows = new_rows.unionByName(emptied.withColumn(
+        "saved_at", F.lit(saved_at)), allowMissingColumns=True)
     version = None
     if changed.limit(1).count() > 0:
         version = write_version(new_rows, manifest_root)
@@ -212,13 +219,48 @@ def sync_summary_by_directory(spark: SparkSession, tables_dir: str) -> DataFrame
     return _run(spark, tables_dir).summary()
 
 
+def sync_directories(spark: SparkSession, directories: DataFrame, manifests: DataFrame, page_web, file_web,
+                     store_root: str, manifest_root: str) -> DataFrame:
+    """Sync from directory URLs (column ``url``) alone: fetch their pages, then what changed.
+
+    One row per directory, as in :meth:`SyncResult.summary`.  A directory without a page is
+    ``unreachable``, keeps its objects and manifest, and holds up no other one.
+    """
+    pages = fetch_pages(directories, page_web)
+    done = sync_mirror(spark, pages, manifests, file_web, store_root, manifest_root).summary()
+    counts = [c for c in done.columns if c not in ("dir_url", "outcome")]
+    return (directories.select(F.col("url").alias("dir_url")).join(done, "dir_url", "left")
+            .select("dir_url", F.coalesce("outcome", F.lit("unreachable")).alias("outcome"),
+                    *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts)))
+
+
+def sync_from_web(spark: SparkSession, tables_dir: str, time_limit_ms: int = 20_000) -> DataFrame:
+    """Sync every directory whose page answers within the time limit into a fresh store."""
+    responses = read_table(spark, tables_dir, REMOTE_PAGES)
+    in_time = F.when(F.col("delay_ms") <= time_limit_ms, F.col("status"))
+    pages = responses.select("url", in_time.alias("status"), F.encode("html", "UTF-8").alias("content"))
+    return sync_directories(spark, responses, read_table(spark, tables_dir, MANIFESTS), TableWeb(pages),
+                            TableWeb(read_table(spark, tables_dir, REMOTE_FILES)),
+                            fresh_dir(spark, "mirror"), fresh_dir(spark, "manifests"))
+
+
+def load_mirrored_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lines of every series file that a first sync mirrors; unreadable files are listed apart."""
+    listed = latest_listing(read_table(spark, tables_dir, LISTING_PAGES))
+    wanted = listed.filter(F.col("name").contains(".values.") & is_storable_name("name"))
+    web = TableWeb(read_table(spark, tables_dir, REMOTE_FILES))
+    files = web.fetch(wanted.select("dir_url", "name", "url")).filter("status = 200")
+    return load_series_files(files, out_dir or fresh_dir(spark, "mirrored-series"))[0]
+
+
 def write_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the manifest versions one sync writes (read back from the store)."""
     result = _run(spark, tables_dir)
     if result.manifest_version is None:
         return result.plan.sparkSession.createDataFrame(
             [], "dir_url string, name string, url string, info string")
-    return spark.read.parquet(result.manifest_version).select("dir_url", "name", "url", "info")
+    return (spark.read.parquet(result.manifest_version).filter("name IS NOT NULL")
+            .select("dir_url", "name", "url", "info"))
 
 
 def write_objects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,4 +97,5 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV export back with its header and the given schema."""
     return (spark.read.schema(schema).option("header", True)
             .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            .option("multiLine", True)
             .csv(path))

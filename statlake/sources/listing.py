@@ -152,6 +152,42 @@ def latest_listing(pages: DataFrame) -> DataFrame:
     return entries.select(F.col("base_url").alias("dir_url"), "page_id", "name", "url", "info")
 
 
+def file_versions(pages: DataFrame) -> DataFrame:
+    """Every version of every listed file: runs of successive pages that list it with one info.
+
+    Pages of a directory follow each other by (fetched_at, page_id).  A page without the
+    name, or with another info, ends a version; a changed URL does not.
+    """
+    by_directory = Window.partitionBy("base_url")
+    order = pages.select("page_id", "fetched_at", F.row_number().over(
+        by_directory.orderBy("fetched_at", "page_id")).alias("page_no"),
+        F.count(F.lit(1)).over(by_directory).alias("last_no"))
+    by_name = Window.partitionBy("base_url", "name").orderBy("page_no")
+    goes_on = ((F.lag("page_no").over(by_name) == F.col("page_no") - 1)
+               & F.lag("info").over(by_name).eqNullSafe(F.col("info")))
+    listed = (page_entries(pages).join(order, "page_id")
+              .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+              .withColumn("version_no", F.sum("starts").over(by_name)))
+    newest = F.max_by(F.struct("info", "url"), "page_no").alias("_w")
+    return (listed.groupBy("base_url", "name", "version_no")
+            .agg(newest, F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("n_pages"), F.max(F.col("page_no") == F.col("last_no")).alias("is_current"))
+            .select(F.col("base_url").alias("dir_url"), "name", "version_no", "_w.info", "_w.url",
+                    "first_seen", "last_seen", "n_pages", "is_current"))
+
+
+def fetch_pages(directories: DataFrame, web) -> DataFrame:
+    """The listing page of every directory URL (column ``url``) that answers with status 200.
+
+    Returns page_id, base_url, fetched_at and html, as landed pages have them, in a
+    reliable checkpoint, so that each page is requested once.
+    """
+    fetched = web.fetch(directories.select("url").distinct()).filter("status = 200")
+    return fetched.select(F.xxhash64("url").alias("page_id"), F.col("url").alias("base_url"),
+                          F.current_timestamp().alias("fetched_at"),
+                          F.decode("content", "UTF-8").alias("html")).checkpoint()
+
+
 def newest_manifest(manifests: DataFrame) -> DataFrame:
     """Rows of each directory's newest manifest version, one per name.
 
@@ -163,21 +199,19 @@ def newest_manifest(manifests: DataFrame) -> DataFrame:
     rows = manifests.select("dir_url", "saved_at", "name", "url", "info")
     newest = rows.groupBy("dir_url").agg(F.max("saved_at").alias("saved_at"))
     return (rows.join(newest, ["dir_url", "saved_at"], "left_semi")
-            .dropDuplicates(["dir_url", "name"]))
+            .dropDuplicates(["dir_url", "name"])
+            .filter(F.col("name").isNotNull()))  # a row without a name records an emptied directory
 
 
 def read_manifest_store(spark, path: str) -> DataFrame:
     """The manifest versions saved under ``path``; an empty table when none exist.
 
-    A missing store is the first run and reads as empty.  A store that exists
-    but cannot be read fails the job.
+    A missing store is the first run and reads as empty.  Versions whose write did not
+    finish are left out; a complete one that cannot be read fails the job.
     """
-    from pyarrow import fs as pafs
+    from statlake.sinks.tables import complete_versions
 
-    from statlake.session import local_path
-    filesystem, root = pafs.FileSystem.from_uri(path) if "://" in path else (
-        pafs.LocalFileSystem(), local_path(path))
-    if filesystem.get_file_info(root).type == pafs.FileType.NotFound:
+    versions = [f"{path.rstrip('/')}/{name}" for name in complete_versions(path)]
+    if not versions:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return (spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(path))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(*versions)

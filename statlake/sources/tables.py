@@ -9,6 +9,7 @@ POPULATION_DOCS = "population_docs"
 LISTING_PAGES = "listing_pages"
 MANIFESTS = "manifests"
 REMOTE_FILES = "remote_files"
+REMOTE_PAGES = "remote_pages"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

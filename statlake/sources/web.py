@@ -55,20 +55,24 @@ class HttpWeb:
         timeout, headers, allow_file = self.timeout, self.headers, self.allow_file_scheme
 
         def fetch_one(url):
+            import http.client
             import urllib.error
+            import urllib.parse
             import urllib.request
 
             scheme = (url or "").split(":", 1)[0].lower()
             if not (scheme in ("http", "https") or (scheme == "file" and allow_file)):
                 return None, None
             try:
-                request = urllib.request.Request(url, headers=headers)
+                # Characters that a request line cannot hold; escapes in the URL stay as they are.
+                address = urllib.parse.quote(url, safe="%/:=&?~#+!$,;'@()*[]")
+                request = urllib.request.Request(address, headers=headers)
                 with urllib.request.urlopen(request, timeout=timeout) as response:
                     content = response.read()
                     return getattr(response, "status", None) or 200, content
             except urllib.error.HTTPError as error:
                 return error.code, b""
-            except (urllib.error.URLError, OSError, ValueError):
+            except (OSError, ValueError, http.client.HTTPException):
                 return None, None
 
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

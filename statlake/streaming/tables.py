@@ -31,7 +31,7 @@ def batch_committed(table_dir: str, batch_id: int) -> bool:
 def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one batch's rows once; a replay of a committed batch writes nothing."""
     if not batch_committed(table_dir, batch_id):
-        df.write.mode("append").parquet(batch_folder(table_dir, batch_id))
+        df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
@@ -111,4 +111,4 @@ def maybe_compact(spark: SparkSession, table_dir: str, keys: list[str], schema:
         return
     current = read_current(spark, table_dir, keys, schema, upto=batch_id)
     if current is not None:
-        current.write.mode("append").parquet(compact_folder(table_dir, batch_id))
+        current.write.mode("overwrite").parquet(compact_folder(table_dir, batch_id))
