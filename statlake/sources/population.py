@@ -23,7 +23,7 @@ RECORD_TYPE = T.StructType([
     T.StructField("Population", T.LongType()),
     T.StructField("Slug Nation", T.StringType()),
 ])
-BODY_TYPE = T.StructType([T.StructField("data", T.ArrayType(RECORD_TYPE))])
+TEXT_RECORD = T.StructType([T.StructField(f.name, T.StringType()) for f in RECORD_TYPE])
 
 RECORD_FIELDS = ["ID Nation", "Nation", "ID Year", "Year", "Population", "Slug Nation"]
 
@@ -33,10 +33,22 @@ def column_name(field: str) -> str:
     return field.replace(" ", "_")
 
 
+def _whole(number: Column) -> Column:
+    """JSON text of a number as a whole one: ``5``, ``5.0`` or ``"5"``; others are null."""
+    exact = number.try_cast("decimal(38,6)")
+    return F.when(exact == F.floor(exact), exact.cast("long"))
+
+
 def data_array(body: Column | str) -> Column:
-    """The ``data`` array of a JSON body, or null when there is none."""
+    """The ``data`` array of a JSON body, or null when there is none.
+
+    Elements are read each on its own, so one that is not an object gives a record of
+    nulls and leaves the others as they are.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, BODY_TYPE)["data"]
+    texts = F.transform(F.from_json(c, "data array<string>")["data"], lambda e: F.from_json(e, TEXT_RECORD))
+    return F.transform(texts, lambda r: F.struct(*[
+        (_whole(r[f.name]) if f.dataType == T.LongType() else r[f.name]).alias(f.name) for f in RECORD_TYPE]))
 
 
 def with_data(docs: DataFrame) -> DataFrame:
