@@ -54,10 +54,14 @@ def sum_years(lines: DataFrame) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """Lines with trimmed keys, ``value`` as a double and ``value_exact`` as a decimal."""
-    trimmed = raw.select("line_no", strip_ws("series_id").alias("series_id"), "year",
+    """Lines with trimmed keys, ``value`` as a double and ``value_exact`` as a decimal.
+
+    Years may be text, as in a series file; ``line_no`` is kept where there is one.
+    """
+    number = [c for c in raw.columns if c == "line_no"]
+    trimmed = raw.select(*number, strip_ws("series_id").alias("series_id"), F.col("year").cast("long").alias("year"),
                          strip_ws("period").alias("period"), strip_ws("value").alias("_text"))
-    return trimmed.select("line_no", "series_id", "year", "period",
+    return trimmed.select(*number, "series_id", "year", "period",
                           strict_double("_text", trimmed=True).alias("value"),
                           strict_decimal("_text", trimmed=True).alias("value_exact"))
 

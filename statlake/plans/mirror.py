@@ -84,7 +84,7 @@ def store_snapshots(docs: DataFrame, store_root: str) -> DataFrame:
     Every fetch is also kept under a unique name in ``snapshots/history/`` as
     a one-line JSON record (endpoint, doc_id, fetched_at, body), so a stream
     watching that folder (see :func:`statlake.streaming.population.snapshot_history_stream`)
-    sees each new snapshot as a new file.  Returns endpoint, doc_id, body of the
+    sees each new snapshot as a new file; files of earlier runs are left alone.  Returns endpoint, doc_id, body of the
     fixed snapshots.
     """
     folder = F.concat(F.lit(f"{SNAPSHOT_FOLDER}/"), _endpoint_folder(F.col("endpoint")))
@@ -93,7 +93,7 @@ def store_snapshots(docs: DataFrame, store_root: str) -> DataFrame:
         F.concat(F.lit(f"{SNAPSHOT_FOLDER}/{HISTORY_FOLDER}/"), _endpoint_folder(F.col("endpoint")),
                  F.lit("-"), F.col("doc_id").cast("string"), F.lit(".json")).alias("key"),
         F.encode(record, "UTF-8").alias("content"))
-    write_objects(history, store_root)
+    write_objects(history, store_root, replace=False)
     latest = population_ops.stored_snapshots(docs)
     write_objects(latest.select(F.concat(folder, F.lit("/data.json")).alias("key"),
                                 F.encode("body", "UTF-8").alias("content")), store_root)
@@ -162,7 +162,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
     to_publish = (_keyed(staged.filter(F.col("status") == 200)
                          .join(applied, "dir_url", "left_semi"))
                   .filter(is_storable_name("name")))
-    move_objects(to_publish.select(F.col("staged_key").alias("source_key"), "key"), store_root)
+    move_objects(to_publish.select(F.col("staged_key").alias("source_key"), "key", "md5"), store_root)
     published = to_publish.select("dir_url", "name", "key", "n_bytes", "md5")
 
     leftovers = staged.filter(F.col("status") == 200).join(

@@ -18,7 +18,7 @@ from statlake.operators import series as series_ops
 from statlake.operators.sequence import number_rows
 from statlake.session import fresh_dir
 from statlake.sinks.pages import (
-    publish, read_csv, read_html_rows, republish, stage_html_page, write_csv,
+    publish, read_csv, read_html_rows, stage_html_page, write_csv,
 )
 from statlake.sources.population import (
     NATION_ENDPOINT, nation_snapshot, range_summary, records,
@@ -67,40 +67,26 @@ def reports(series: DataFrame, snapshot: DataFrame, **options) -> dict[str, tupl
     return dict(sorted(pages.items()))
 
 
-def stage_series_pages(spark: SparkSession, series: DataFrame) -> dict[str, str]:
-    """Stage the pages that depend on the series alone (the best-year report)."""
-    staging = fresh_dir(spark, "report-staging")
-    return {REPORT_2: stage_html_page(series_ops.best_year_of_exact(series),
-                                      ["series_id", "year"], staging)}
-
-
 def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
-                    target_dir: str, staged_series_pages: dict[str, str] | None = None,
-                    count_rows: bool = True) -> DataFrame | None:
+                    target_dir: str, count_rows: bool = True) -> DataFrame | None:
     """Stage all three pages, then publish them; one row per page with its data rows.
 
-    ``staged_series_pages`` holds pages already staged from the same series
-    table (see :func:`stage_series_pages`); they are copied instead of being
-    computed again, which a stream refreshing on every snapshot relies on.
     Without ``count_rows`` nothing is read back and None is returned.  The
     independent pages are computed as concurrent Spark jobs.
     """
     staging = fresh_dir(spark, "report-staging")
-    pages = snapshot_reports(series, snapshot) if staged_series_pages else reports(series, snapshot)
-    with ThreadPoolExecutor(max_workers=len(pages) + 1) as pool:
+    pages = reports(series, snapshot)
+    with ThreadPoolExecutor(max_workers=len(pages)) as pool:
         jobs = {name: pool.submit(stage_html_page, df, order, staging)
                 for name, (df, order) in pages.items()}
         staged = {name: job.result() for name, job in jobs.items()}
         counts = {}
         if count_rows:
-            every_page = {**staged, **(staged_series_pages or {})}
             jobs = {name: pool.submit(lambda p: read_html_rows(spark, p).count(), path)
-                    for name, path in every_page.items()}
+                    for name, path in staged.items()}
             counts = {name: job.result() for name, job in jobs.items()}
     for name, path in staged.items():
         publish(path, target_dir, name)
-    for name, path in (staged_series_pages or {}).items():
-        republish(path, target_dir, name)
     if not count_rows:
         return None
     return spark.createDataFrame([(name, counts[name]) for name in sorted(counts)],

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from statlake.session import ensure_python_tasks
+from statlake.sinks.tables import filesystem_of, located
 
 WRITTEN_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -27,11 +28,6 @@ WRITTEN_SCHEMA = T.StructType([
 _WRITTEN_ARROW = pa.schema([("key", pa.string()), ("n_bytes", pa.int64()), ("md5", pa.string())])
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    from statlake.sinks.tables import filesystem_of
-    return filesystem_of(root)
-
-
 def _object_path(base: str, key: str) -> str:
     parts = key.split("/")
     if key.startswith("/") or any(part in ("", ".", "..") for part in parts) or "\\" in key:
@@ -49,15 +45,21 @@ def put_object(filesystem: pafs.FileSystem, path: str, content: bytes) -> None:
     filesystem.move(temporary, path)
 
 
-def _writer(root: str):
+def _is_stored(filesystem: pafs.FileSystem, path: str) -> bool:
+    return filesystem.get_file_info(path).type == pafs.FileType.File
+
+
+def _writer(root: str, replace: bool):
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
             keys, sizes, digests = [], [], []
             for key, content in zip(batch.column("key").to_pylist(),
                                     batch.column("content").to_pylist()):
                 data = content or b""
-                put_object(filesystem, _object_path(base, key), data)
+                path = _object_path(base, key)
+                if replace or not _is_stored(filesystem, path):
+                    put_object(filesystem, path, data)
                 keys.append(key)
                 sizes.append(len(data))
                 digests.append(hashlib.md5(data).hexdigest())
@@ -67,26 +69,27 @@ def _writer(root: str):
     return write_batches
 
 
-def write_objects(objects: DataFrame, root: str) -> DataFrame:
+def write_objects(objects: DataFrame, root: str, replace: bool = True) -> DataFrame:
     """Store every ``(key, content)`` row at ``root/key``, replacing what is there.
 
+    Without ``replace``, keys that hold an object already keep it untouched.
     Runs at once and returns the written keys with their length and MD5, kept
     in a reliable checkpoint so that the writes are not repeated by later
     actions.
     """
     ensure_python_tasks(objects.sparkSession)
-    written = objects.select("key", "content").mapInArrow(_writer(root), WRITTEN_SCHEMA)
+    written = objects.select("key", "content").mapInArrow(_writer(located(root), replace), WRITTEN_SCHEMA)
     return written.checkpoint(eager=True)
 
 
 def _reader(root: str):
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
             keys, sizes, digests = [], [], []
             for key in batch.column("key").to_pylist():
                 path = _object_path(base, key)
-                if filesystem.get_file_info(path).type != pafs.FileType.File:
+                if not _is_stored(filesystem, path):
                     continue
                 with filesystem.open_input_stream(path) as stream:
                     data = stream.read()
@@ -102,12 +105,12 @@ def _reader(root: str):
 def read_objects(keys: DataFrame, root: str) -> DataFrame:
     """Length and MD5 of the objects stored at the given keys (absent keys give no row)."""
     ensure_python_tasks(keys.sparkSession)
-    return keys.select("key").mapInArrow(_reader(root), WRITTEN_SCHEMA)
+    return keys.select("key").mapInArrow(_reader(located(root)), WRITTEN_SCHEMA)
 
 
 def _deleter(root: str, key_column: str):
     def delete_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
             for key in batch.column(key_column).to_pylist():
                 path = _object_path(base, key)
@@ -128,33 +131,46 @@ def delete_objects(keys: DataFrame, root: str, key_column: str = "key") -> DataF
     (each key is now absent), kept in a reliable checkpoint.
     """
     ensure_python_tasks(keys.sparkSession)
-    deleted = keys.mapInArrow(_deleter(root, key_column), keys.schema)
+    deleted = keys.mapInArrow(_deleter(located(root), key_column), keys.schema)
     return deleted.checkpoint(eager=True)
 
 
+def _md5_of(filesystem: pafs.FileSystem, path: str) -> str | None:
+    """The digest of a stored object; None where there is none."""
+    if not _is_stored(filesystem, path):
+        return None
+    with filesystem.open_input_stream(path) as stream:
+        return hashlib.md5(stream.read()).hexdigest()
+
+
 def _mover(root: str):
     def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
-            for source, key in zip(batch.column("source_key").to_pylist(),
-                                   batch.column("key").to_pylist()):
-                target = _object_path(base, key)
+            for row in batch.select(["source_key", "key", "md5"]).to_pylist():
+                source, target = _object_path(base, row["source_key"]), _object_path(base, row["key"])
+                if not _is_stored(filesystem, source) and _md5_of(filesystem, target) == row["md5"]:
+                    continue  # moved by an earlier attempt of this task
                 filesystem.create_dir(target.rpartition("/")[0], recursive=True)
-                filesystem.move(_object_path(base, source), target)
+                filesystem.move(source, target)
             yield batch
     return move_batches
 
 
 def move_objects(moves: DataFrame, root: str) -> DataFrame:
-    """Rename every ``source_key`` object over ``key`` (replacing it); runs at once."""
+    """Rename every ``source_key`` object over ``key`` (replacing it); runs at once.
+
+    ``md5`` is the object's digest: a source that is gone is no error if ``key`` holds
+    that content already, so a repeated task or run ends well.
+    """
     ensure_python_tasks(moves.sparkSession)
-    moved = moves.mapInArrow(_mover(root), moves.schema)
+    moved = moves.mapInArrow(_mover(located(root)), moves.schema)
     return moved.checkpoint(eager=True)
 
 
 def _stager(root: str):
     def stage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
             cols = batch.to_pydict()
             sizes, digests = [], []
@@ -186,4 +202,4 @@ def stage_fetched(fetched: DataFrame, root: str) -> DataFrame:
     schema = T.StructType(fields + [T.StructField("n_bytes", T.LongType()),
                                     T.StructField("md5", T.StringType())])
     ensure_python_tasks(fetched.sparkSession)
-    return fetched.mapInArrow(_stager(root), schema).checkpoint(eager=True)
+    return fetched.mapInArrow(_stager(located(root)), schema).checkpoint(eager=True)

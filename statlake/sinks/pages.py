@@ -1,9 +1,9 @@
 """Publishing reports: HTML table pages and CSV exports.
 
 A page is built on the executors: cells are escaped and rows assembled with
-column expressions, rows are sorted by a range-partitioned global sort, and
-the sorted partitions are concatenated in order into one text file (a single
-task streams them out; no row passes through the driver).  Pages are first
+column expressions, rows are sorted by a range-partitioned global sort and
+written as one file for each partition, and a task then joins these files block
+by block in their order (no row passes through the driver).  Pages are first
 written to a staging folder and then renamed over their published name, so a
 reader never sees a half-written page and a failed job changes nothing.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.text import html_escape, html_unescape
-from statlake.sinks.tables import filesystem_of
+from statlake.session import ensure_python_tasks
+from statlake.sinks.tables import filesystem_of, located
 
 
 def html_lines(report: DataFrame, order: list[str]) -> DataFrame:
@@ -38,42 +39,43 @@ def html_lines(report: DataFrame, order: list[str]) -> DataFrame:
     return edges.unionByName(rows).unionByName(footer)
 
 
+def _part_joiner(folder: str, page: str):
+    def join_parts(batches):
+        filesystem, base = filesystem_of(folder)
+        target = filesystem_of(page)[1]
+        for batch in batches:
+            parts = [info for info in filesystem.get_file_info(pafs.FileSelector(base))
+                     if info.base_name.startswith("part-")]
+            parts.sort(key=lambda info: (int(info.base_name.split("-")[1]), info.base_name))
+            temporary = f"{target}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(temporary, compression=None) as out:
+                for part in parts:
+                    with filesystem.open_input_stream(part.path, compression=None) as lines:
+                        while block := lines.read(1 << 20):
+                            out.write(block)
+            filesystem.move(temporary, target)
+            yield batch
+    return join_parts
+
+
 def stage_html_page(report: DataFrame, order: list[str], staging_dir: str) -> str:
     """Write ``report`` as one HTML page file below ``staging_dir``; return the file path."""
-    lines = html_lines(report, order)
     folder = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    (lines.orderBy("_part", *order).select("_html")
-     .coalesce(1).write.mode("errorifexists").text(folder))
-    filesystem, base = filesystem_of(folder)
-    parts = [info.path for info in filesystem.get_file_info(pafs.FileSelector(base))
-             if info.base_name.startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one page file in {folder}, found {len(parts)}")
-    return parts[0]
+    (html_lines(report, order).orderBy("_part", *order).select("_html")
+     .write.mode("errorifexists").option("compression", "none").text(folder))
+    page = f"{folder}/page.html"
+    spark = report.sparkSession
+    ensure_python_tasks(spark)
+    spark.range(0, 1, 1, 1).mapInArrow(_part_joiner(located(folder), located(page)), "id long").collect()
+    return page
 
 
 def publish(staged_file: str, target_dir: str, name: str) -> str:
     """Rename a staged file over ``target_dir/name`` (replacing the previous page)."""
     filesystem, base = filesystem_of(target_dir)
     filesystem.create_dir(base, recursive=True)
-    target = f"{base.rstrip('/')}/{name}"
-    filesystem.move(staged_file, target)
-    return target
-
-
-def republish(staged_file: str, target_dir: str, name: str) -> str:
-    """Copy a staged page over ``target_dir/name``, keeping the staged file for reuse.
-
-    The copy goes to a hidden temporary name first and is then renamed, so a
-    reader never sees a partial page.
-    """
-    filesystem, base = filesystem_of(target_dir)
-    filesystem.create_dir(base, recursive=True)
-    temporary = f"{base.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
-    filesystem.copy_file(staged_file, temporary)
-    target = f"{base.rstrip('/')}/{name}"
-    filesystem.move(temporary, target)
-    return target
+    filesystem.move(filesystem_of(staged_file)[1], f"{base.rstrip('/')}/{name}")
+    return f"{target_dir.rstrip('/')}/{name}"
 
 
 def read_html_rows(spark: SparkSession, page: str) -> DataFrame:

@@ -9,20 +9,47 @@ versions stay until an operator prunes them.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyarrow import fs as pafs
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def pyarrow_uri(path: str, default_fs: str = "file:///") -> str:
+    """``path`` as pyarrow names the place that Spark means by it.
+
+    A path without a scheme lies on ``default_fs``; Spark's ``s3a`` and ``s3n`` are ``s3`` here.
+    """
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) and not default_fs.startswith("file:"):
+        if not path.startswith("/"):
+            raise ValueError(f"a relative path is unclear on {default_fs}: {path!r}")
+        path = default_fs.rstrip("/") + path
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
+def located(path: str) -> str:
+    """:func:`pyarrow_uri` with the cluster's default file system.
+
+    Tasks cannot ask for that setting, so the driver calls this before it sends them a path.
+    """
+    context = SparkContext._active_spark_context
+    if context is None:
+        return pyarrow_uri(path)
+    return pyarrow_uri(path, context._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///")
+
+
 def filesystem_of(path: str) -> tuple[pafs.FileSystem, str]:
     """A pyarrow file system and the path within it (local paths and URIs)."""
-    if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path)
     from statlake.session import local_path
-    return pafs.LocalFileSystem(), local_path(path)
+
+    uri = located(path)
+    if "://" in uri and not uri.startswith("file:"):
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), local_path(uri)
 
 
 def new_version_name() -> str:

@@ -33,7 +33,7 @@ def keyed_lines(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     ``used`` tells whether the line's trimmed period is one of them, and other lines
     lose their value, but only after it was read.
     """
-    trimmed = raw.select(strip_ws("series_id").alias("series_id"), F.col("year"),
+    trimmed = raw.select(strip_ws("series_id").alias("series_id"), F.col("year").cast("long").alias("year"),
                          strip_ws("period").alias("period"), strip_ws("value").alias("_text"))
     lines = trimmed.select("series_id", "year", "period",
                            strict_decimal("_text", trimmed=True).alias("value"))

@@ -7,6 +7,7 @@ all; ``content`` is only meaningful for status 200.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statlake.operators.joins import join_checked
 from statlake.session import ensure_python_tasks
 
 
@@ -29,8 +31,22 @@ class TableWeb:
         return urls.join(self.responses.select("url", "status"), "url", "left")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """``urls`` with status and content."""
-        return urls.join(self.responses, "url", "left")
+        """``urls`` with status and content; the bytes of other URLs are not moved."""
+        urls = urls.checkpoint()
+        served = join_checked(self.responses, urls.select("url").distinct(), ["url"], "left_semi")
+        return urls.join(served, "url", "left")
+
+
+def _read_body(response, ends: float) -> bytes:
+    """The whole body of a response; fails if it is cut short or still arriving at time ``ends``."""
+    blocks = []
+    while block := response.read1(1 << 16):
+        blocks.append(block)
+        if time.monotonic() > ends:
+            raise TimeoutError("the response takes too long")
+    if getattr(response, "length", None):
+        raise OSError("the response was cut short")
+    return b"".join(blocks)
 
 
 class HttpWeb:
@@ -38,7 +54,7 @@ class HttpWeb:
 
     ``max_concurrency`` bounds the number of requests in flight: the URLs are
     spread over that many partitions and each task fetches one URL at a time.
-    ``timeout`` (seconds) ends a request that hangs; such a URL gets a null
+    ``timeout`` (seconds) ends a request that hangs or drips; such a URL gets a null
     status and fails its directory's sync.  ``file://`` URLs are refused unless
     ``allow_file_scheme`` is set, so a link on a remote page cannot read an
     executor's files.
@@ -63,12 +79,13 @@ class HttpWeb:
             scheme = (url or "").split(":", 1)[0].lower()
             if not (scheme in ("http", "https") or (scheme == "file" and allow_file)):
                 return None, None
+            ends = time.monotonic() + timeout
             try:
                 # Characters that a request line cannot hold; escapes in the URL stay as they are.
                 address = urllib.parse.quote(url, safe="%/:=&?~#+!$,;'@()*[]")
                 request = urllib.request.Request(address, headers=headers)
                 with urllib.request.urlopen(request, timeout=timeout) as response:
-                    content = response.read()
+                    content = _read_body(response, ends)
                     return getattr(response, "status", None) or 200, content
             except urllib.error.HTTPError as error:
                 return error.code, b""

@@ -10,6 +10,8 @@ the nation endpoint lands, always on the newest snapshot seen so far.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -118,21 +120,19 @@ def _refresh_rows(candidates: DataFrame, endpoint: str, start: int, end: int) ->
         "doc_id", "snapshot_doc_id", "s.Nation", "s.Average_Population", "s.Standard_Deviation")
 
 
-def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir: str,
+def start_refresh(docs: DataFrame, series: Callable[[], DataFrame], pages_dir: str, table_dir: str,
                   checkpoint_dir: str, endpoint: str = NATION_ENDPOINT, start: int = 2013,
                   end: int = 2018, available_now: bool = True) -> StreamingQuery:
     """Republish the reports whenever a usable snapshot of ``endpoint`` lands.
 
-    ``series`` is the staged series table (see :func:`statlake.plans.reports.stage_series`);
-    its best-year page is staged once when the stream starts and republished
-    on every refresh.  A batch without a triggering row publishes nothing.  ``table_dir`` keeps,
+    ``series`` returns the staged series table (see :func:`statlake.plans.reports.stage_series`).
+    It is called on every refresh, so all three reports show the series as they are then.  A batch without a triggering row publishes nothing.  ``table_dir`` keeps,
     per batch, the refresh rows and the newest snapshot seen so far.
     """
-    from statlake.plans.reports import publish_reports, stage_series_pages
+    from statlake.plans.reports import publish_reports
 
     refresh_dir = f"{table_dir.rstrip('/')}/refreshes"
     state_dir = f"{table_dir.rstrip('/')}/newest"
-    series_pages = stage_series_pages(docs.sparkSession, series)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -147,8 +147,7 @@ def start_refresh(docs: DataFrame, series: DataFrame, pages_dir: str, table_dir:
         rows = _refresh_rows(candidates, endpoint, start, end)
         newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
                   .limit(1).select("doc_id", "fetched_at", "data").checkpoint(eager=True))
-        publish_reports(spark, series, newest.select("doc_id", "data"), pages_dir, series_pages,
-                        count_rows=False)
+        publish_reports(spark, series(), newest.select("doc_id", "data"), pages_dir, count_rows=False)
         append_batch(rows, refresh_dir, batch_id)
         append_batch(newest, state_dir, batch_id)
 

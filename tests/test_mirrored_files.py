@@ -1,11 +1,23 @@
 """Series files of the mirror, file versions over time, and syncs from directory URLs."""
 
 import datetime as dt
+import hashlib
+import json
+import os
+
+import pytest
 
 from statlake.operators.series_files import load_series_files
+from statlake.plans.mirror import store_snapshots, sync_mirror
+from statlake.plans.reports import run_reports
+from statlake.sinks.objects import move_objects, read_objects, write_objects
 from statlake.sinks.pages import publish, read_csv, read_html_rows, stage_html_page, write_csv
-from statlake.sources.listing import file_versions, page_entries
-from statlake.sources.web import HttpWeb
+from statlake.sinks.tables import pyarrow_uri
+from statlake.sources.listing import file_versions, page_entries, read_manifest_store
+from statlake.sources.population import NATION_ENDPOINT
+from statlake.sources.series import read_tsv
+from statlake.sources.web import HttpWeb, TableWeb
+from statlake.streaming.population import DOC_SCHEMA
 
 HEADER = b"series_id  \tyear\tperiod\t   value\tfootnote_codes\n"
 
@@ -53,3 +65,73 @@ def test_urls_with_spaces_and_accents_are_fetched(spark, tmp_path):
     urls = spark.createDataFrame([(f"file://{tmp_path}/{n}",) for n in ("données.txt", "a b.txt", "none")], "url string")
     found = HttpWeb(allow_file_scheme=True).fetch(urls).collect()
     assert sorted(r.status or 0 for r in found) == [0, 200, 200]
+
+
+def _snapshots(spark, *populations):
+    """Made-up snapshots of two years, a day apart."""
+    rows = [(NATION_ENDPOINT, k, dt.datetime(2024, 1, 1 + k), json.dumps({"data": [
+        {"Nation": "N", "ID Year": 2015, "Population": n}, {"Nation": "N", "ID Year": 2016, "Population": n + 2}]}))
+        for k, n in enumerate(populations)]
+    return spark.createDataFrame(rows, DOC_SCHEMA)
+
+
+def test_reports_run_on_what_a_sync_stored(spark, scratch):
+    lines = (b"series_id        \tyear\tperiod\t       value\tfootnote_codes\n"
+             b"PRS30006032      \t2015\tQ01\t         2.5\t\n"
+             b"PRS30006032      \t2016\tQ01\t         1.5\tR\nA      \t2016\tQ02\t        -1\t\n")
+    web = TableWeb(spark.createDataFrame([("http://x/s.data", 200, bytearray(lines))],
+                                         "url string, status int, content binary"))
+    store, manifests = f"{scratch}/store", f"{scratch}/manifests"
+    done = sync_mirror(spark, _pages(spark, [[("s.data", 1)]]), read_manifest_store(spark, manifests), web, store,
+                       manifests, _snapshots(spark, 10))
+    raw = read_tsv(spark, f"{store}/{done.published.first().key}")
+    docs = spark.read.schema(DOC_SCHEMA).json(f"{store}/snapshots/history")
+    run_reports(spark, raw, docs, f"{scratch}/pages")
+    pages = [[r.cells for r in read_html_rows(spark, f"{scratch}/pages/report_{k}.html").orderBy("_line").collect()]
+             for k in (1, 2, 3)]
+    assert pages[0][0][:2] == ["N", "11.0"]
+    assert pages[1] == [["A", "2016", "-1.0"], ["PRS30006032", "2015", "2.5"]]
+    assert pages[2] == [["PRS30006032", "2015", "Q01", "2.5", "10"], ["PRS30006032", "2016", "Q01", "1.5", "12"]]
+
+
+def test_moves_can_be_repeated(spark, scratch):
+    write_objects(spark.createDataFrame([("staged/a", bytearray(b"x"))], "key string, content binary"), scratch)
+    moves = spark.createDataFrame([("staged/a", "a", hashlib.md5(b"x").hexdigest())],
+                                  "source_key string, key string, md5 string")
+    for _ in range(2):
+        move_objects(moves, scratch)
+    assert read_objects(moves, scratch).first().n_bytes == 1
+    with pytest.raises(Exception, match="staged/a"):
+        move_objects(moves.replace("a", "b", "key"), scratch)
+
+
+def test_stored_snapshots_are_not_written_again(spark, scratch):
+    folder = f"{scratch}/snapshots/history"
+    store_snapshots(_snapshots(spark, 10), scratch)
+    first = {name: os.stat(f"{folder}/{name}").st_ino for name in os.listdir(folder)}
+    store_snapshots(_snapshots(spark, 10, 20), scratch)
+    later = {name: os.stat(f"{folder}/{name}").st_ino for name in os.listdir(folder)}
+    assert len(later) == 2 and first.items() <= later.items()
+
+
+def test_paths_mean_what_they_mean_to_spark():
+    assert pyarrow_uri("s3a://b/k") == "s3://b/k"
+    assert pyarrow_uri("/k", "s3a://b") == "s3://b/k"
+    assert pyarrow_uri("/k", "hdfs://n:8020/") == "hdfs://n:8020/k"
+    assert pyarrow_uri("file:/k", "hdfs://n:8020") == "file:/k"
+    assert pyarrow_uri("k/l") == "k/l"
+    with pytest.raises(ValueError):
+        pyarrow_uri("k", "hdfs://n:8020")
+
+
+def test_a_page_of_many_parts_keeps_its_order(spark, scratch):
+    report = spark.range(0, 5000, 1, 8).selectExpr("(id * 37) % 5000 AS n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        page = stage_html_page(report, ["n"], scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with open(page) as lines:
+        found = lines.read().splitlines()
+    assert found[0] == "<table>" and found[-1] == "</table>"
+    assert [line for line in found if "<td>" in line] == [f"<tr><td>{n}</td></tr>" for n in range(5000)]

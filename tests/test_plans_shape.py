@@ -74,3 +74,18 @@ def test_checked_join_broadcasts_only_under_its_bound(spark):
         assert under.count() == len(range(0, 1000, 7))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_the_bytes_of_wanted_urls_are_exchanged(spark):
+    from statlake.sources.web import TableWeb
+
+    responses = spark.createDataFrame([(f"u{k}", 200, bytearray(b"x")) for k in range(50)],
+                                      "url string, status int, content binary")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = TableWeb(responses).fetch(spark.createDataFrame([("u1",), ("none",), ("u1",)], "url string"))
+        text = plan_text(found)
+        assert text.index("SortMergeJoin") < text.rindex("Exchange hashpartitioning") < text.index("LeftSemi")
+        assert sorted((r.url, r.status) for r in found.filter("status = 200").collect()) == [("u1", 200)] * 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

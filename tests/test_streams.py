@@ -6,8 +6,11 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from statlake.operators import series as series_ops
 from statlake.plans.reports import stage_series
+from statlake.sinks.pages import read_html_rows
 from statlake.streaming import listing as listing_stream
 from statlake.streaming import population as population_stream
 from statlake.streaming import series as series_stream
@@ -81,7 +84,7 @@ def test_refresh_publishes_only_on_new_snapshots(spark, scratch):
 
     def run():
         docs = spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        population_stream.start_refresh(docs, series, pages, table, checkpoint).awaitTermination()
+        population_stream.start_refresh(docs, lambda: series, pages, table, checkpoint).awaitTermination()
         return population_stream.refresh_results(spark, table)
 
     first = run().collect()
@@ -93,7 +96,12 @@ def test_refresh_publishes_only_on_new_snapshots(spark, scratch):
     add_file(spark, [(3, ENDPOINT, day - dt.timedelta(days=3), older)], DOC_SCHEMA, folder, 1)
     rows = {r.doc_id: r.snapshot_doc_id for r in run().collect()}
     assert rows == {1: 1, 3: 1}
-    assert os.path.exists(os.path.join(pages, "report_2.html"))
+    later = lines.withColumn("year", F.lit(2016).cast("long"))
+    series = stage_series(later, os.path.join(scratch, "later"))
+    add_file(spark, [(4, ENDPOINT, day, body)], DOC_SCHEMA, folder, 2)
+    run()
+    report = read_html_rows(spark, os.path.join(pages, "report_2.html")).first()
+    assert report.cells == ["PRS30006032", "2016", "2.0"]
 
 
 def test_listing_plans_mark_stale_pages(spark, scratch):
@@ -150,7 +158,7 @@ def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
 
     def run():
         docs = population_stream.snapshot_history_stream(spark, store)
-        population_stream.start_refresh(docs, series, pages, table, checkpoint).awaitTermination()
+        population_stream.start_refresh(docs, lambda: series, pages, table, checkpoint).awaitTermination()
         return {r.doc_id: r.Average_Population for r in
                 population_stream.refresh_results(spark, table).collect()}
 
@@ -162,8 +170,6 @@ def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
 
 
 def test_stream_best_year_republishes_its_page(spark, scratch):
-    from statlake.sinks.pages import read_html_rows
-
     folder = os.path.join(scratch, "lines")
     os.makedirs(folder)
     first = [("A", 2013, "Q01", "1", None, 1), ("A", 2014, "Q01", "2", None, 2)]
