@@ -17,7 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm.batches import slices, texts_of
@@ -106,11 +106,15 @@ def judge(found: list[int], chain: list[np.ndarray], n_features: int) -> list[fl
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
-    """Texts and categories of up to SAMPLE_ROWS documents for each value of the last category."""
-    order = Window.partitionBy(categories[-1]).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
-              .withColumn("_place", F.row_number().over(order))
-              .filter(F.col("_place") <= SAMPLE_ROWS).drop("_place"))
+    """Texts and categories of up to SAMPLE_ROWS documents for each value of the last category.
+
+    A document labelled more than once counts with its highest labels.  Each value is sorted
+    and limited on its own, so every task passes on SAMPLE_ROWS rows at most.
+    """
+    labelled = labels.dropna().groupBy("doc_id").agg(*(F.max(c).alias(c) for c in categories))
+    zeros, ones = (labelled.filter(F.col(categories[-1]) == value).orderBy(F.xxhash64("doc_id"), "doc_id")
+                   .limit(SAMPLE_ROWS) for value in (0, 1))
+    chosen = zeros.union(ones)
     return texts_of(docs).join(F.broadcast(chosen), "doc_id").checkpoint()  # at most 2 * SAMPLE_ROWS rows
 
 
