@@ -26,6 +26,8 @@ from statlake.sources.tables import read_table
 
 SAMPLE_ROWS = 3_000
 FEATURES = 600
+# A document is rejected from this chance of the last category on.
+REJECT_FROM = 0.7
 LEAST_DOCUMENTS = 4
 FOLDS = 3
 CACHE_WORDS = 500_000
@@ -63,12 +65,18 @@ class WordFeatures(dict):
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 3e-4) -> np.ndarray:
-    """Logistic regression with L2 decay by accelerated gradient steps; the last weight is the bias."""
+    """Logistic regression with L2 decay by accelerated gradient steps; the last weight is the bias.
+
+    Both values of the label weigh the same, so a rare category is found as well with few labels.
+    """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    rate = 4.0 / (np.mean(np.sum(x * x, axis=1)) + 1e-9)
+    share = y.mean()
+    weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share)) if 0 < share < 1 else np.ones(len(y))
+    weight = weight.astype(np.float32)
+    rate = 4.0 / (np.mean(weight * np.sum(x * x, axis=1)) + 1e-9)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
-        slope = x.T @ (_chance(x @ ahead) - y) / len(y) + decay * np.append(ahead[:-1], 0)
+        slope = x.T @ (weight * (_chance(x @ ahead) - y)) / len(y) + decay * np.append(ahead[:-1], 0)
         new = ahead - rate * slope
         ahead = new + step / (step + 3) * (new - weights)
         weights = new
@@ -147,7 +155,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataF
 
     ``labels`` holds doc_id and a 0/1 column for each category; rows with a null
     label are not learnt from.  A document is rejected if the last category has a
-    chance of at least one half.  Null and empty texts have chances 0 and stay, and so
+    chance of at least REJECT_FROM.  Null and empty texts have chances 0 and stay, and so
     does every text if there are no labels.  Rows that repeat a doc_id are judged each
     on its own; other columns are ignored.
     """
@@ -179,7 +187,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataF
                        for t in batch["text"].to_pylist()]
             columns = [pa.array(c, pa.float64()) for c in zip(*chances, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *columns, pa.array([c[-1] >= 0.5 for c in chances])],
+                [batch["doc_id"], *columns, pa.array([c[-1] >= REJECT_FROM for c in chances])],
                 ["doc_id", *(f"p_{c}" for c in categories), "rejected"])
 
     schema = "doc_id long, " + ", ".join(f"p_{c} double" for c in categories) + ", rejected boolean"
