@@ -1,7 +1,7 @@
 """License statements in texts: fixed phrases, and an exact join with notice templates.
 
-The join finds every line that contains at least ``CONTAINED`` of a template's
-distinct words.  Template words are ordered by how many lines of the corpus hold
+The join finds every line that names a template's license and contains at least
+``CONTAINED`` of the template's distinct words.  Template words are ordered by how many lines of the corpus hold
 them, rarest first.  A line that reaches the threshold must share one of the first
 few words of the template in this order (prefix filter), have enough template words
 (length filter), and have enough of them left from the shared word on (positional
@@ -22,20 +22,32 @@ from statlake.sources.tables import read_table
 #: Phrases whose places are counted, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as licensors word them, by label.
+# "mit" alone is also a German word.
+_MIT = "(?:the|under|or|and) mit|mit license"
+
+#: Notices as licensors word them: label, words, the words that name the license, and the number that follows the name.
 TEMPLATES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("apache-2.0", "you may not use this file except in compliance with the license"),
-    ("mit", "released under the mit license"),
-    ("mit", "licensed under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
-    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache", "2"),
+    # Other licenses share the first sentence, so the address has to name this one.
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the "
+                   "license at http www apache org licenses license 2 0", "apache", "2"),
+    ("mit", "released under the mit license", _MIT, ""),
+    ("mit", "licensed under the mit license", _MIT, ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+     "person obtaining a copy of this", ""),
+    ("bsd", "released under the bsd license", "bsd", ""),
+    ("bsd", "licensed under the bsd license", "bsd", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+     "redistribution", ""),
+    ("gpl-3.0", "this work is licensed under the gnu general public license version 3",
+     "(?:gnu|the) general public license", "3"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
+     "general public license", ""),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla", "2"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "by nc", "4"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "by sa", "4"),
+    ("cc-by-4.0", "licensed under cc by 4 0", "cc by", "4"),
+    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "attribution", "4"),
 ]
 CONTAINED = 0.8
 
@@ -43,6 +55,15 @@ CONTAINED = 0.8
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+# Between a license's name and its number; these words would make it another license.
+_BETWEEN = r"(?: (?!(?:nc|sa|nd|non|noncommercial|share|sharealike|no|noderivatives|noderivs) )[^\d ][^ ]*)*"
+
+
+def _naming(name: str, number: str) -> str:
+    """The pattern of a license's name in words that each stand between spaces."""
+    return f" (?:{name}){_BETWEEN} {number} " if number else f" (?:{name}) "
+
+
 def _needed(words: int) -> int:
     return math.ceil(CONTAINED * words)
 
@@ -76,36 +97,35 @@ def phrase_places(docs: DataFrame) -> DataFrame:
 
 
 def template_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, contained): every line that contains enough of a template's words."""
+    """(doc_id, label, contained): every line that names a license and contains enough of its template's words."""
     spark = docs.sparkSession
-    known = sorted({w for _, notice in TEMPLATES for w in notice.split()})
+    known = sorted({w for _, notice, *_ in TEMPLATES for w in notice.split()})
+    names = f" (?:{'|'.join(sorted({name for *_, name, _ in TEMPLATES}))}) "
+    # Most lines name no license and need no list of words.
+    blocks = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("block"))
+              .select("doc_id", _spaced(F.col("block")).alias("block")).filter(F.col("block").rlike(names)))
 
-    def lines(order: list[str]) -> DataFrame:
-        line = F.explode(F.split("text", "\n")).alias("line")
-        words = F.split(F.regexp_replace(F.lower("line"), _GAP, " "), " ")
-        return docs.select("doc_id", line).select(
-            "doc_id", F.array_intersect(F.array(*map(F.lit, order)), words).alias("found"))
+    def found(order: list[str]) -> DataFrame:
+        return blocks.withColumn("found", F.array_intersect(F.array(*map(F.lit, order)), F.split("block", " ")))
 
     # One count for each template word: a table as long as the templates.
-    counts = {r.word: r.n for r in lines(known).select(F.explode("found").alias("word"))
+    counts = {r.word: r.n for r in found(known).select(F.explode("found").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = sorted(known, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
-    for label, notice in TEMPLATES:
+    for label, notice, name, number in TEMPLATES:
         words = sorted(set(notice.split()), key=order.index)
         for place, word in enumerate(words[:len(words) - _needed(len(words)) + 1]):
-            prefixes.append((word, place, label, words, _needed(len(words))))
+            prefixes.append((word, place, label, words, _needed(len(words)), _naming(name, number)))
     templates = spark.createDataFrame(
-        prefixes, "word string, place int, label string, words array<string>, needed int")
-    least = min(p[-1] for p in prefixes)
-    return (lines(order).filter(F.size("found") >= least)
-            .select("doc_id", "found", F.posexplode("found").alias("at", "word"))
+        prefixes, "word string, place int, label string, words array<string>, needed int, naming string")
+    return (found(order).select("doc_id", "block", "found", F.posexplode("found").alias("at", "word"))
             .join(F.broadcast(templates), "word")
             .filter((F.size("found") >= F.col("needed"))
                     & (F.least(F.size("found") - F.col("at"), F.size("words") - F.col("place")) + F.least("at", "place")
                        >= F.col("needed")))
             .withColumn("common", F.size(F.array_intersect("found", "words")))
-            .filter("common >= needed")
+            .filter((F.col("common") >= F.col("needed")) & F.regexp_like("block", F.col("naming")))
             .select("doc_id", "label", (F.col("common") / F.size("words")).alias("contained")))
 
 
