@@ -1,8 +1,10 @@
 """License statements in texts: fixed phrases, and an exact join with notice templates.
 
-The join finds every line that names a template's license and contains at least
-``CONTAINED`` of the template's distinct words.  Template words are ordered by how many lines of the corpus hold
-them, rarest first.  A line that reaches the threshold must share one of the first
+The join finds every run of words, across line breaks, that is at most ``MORE_WORDS``
+longer than a template, names its license and contains at least ``CONTAINED`` of its
+distinct words.  Texts are cut into windows that overlap so far that each such run lies
+whole in one.  Template words are ordered by how many windows hold them, rarest
+first.  A window that reaches the threshold must share one of the first
 few words of the template in this order (prefix filter), have enough template words
 (length filter), and have enough of them left from the shared word on (positional
 filter); the overlap of the remaining pairs is then counted in full.
@@ -50,6 +52,8 @@ TEMPLATES = [
     ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "attribution", "4"),
 ]
 CONTAINED = 0.8
+# Comment marks, names and dates may stand between the words of a notice.
+MORE_WORDS = 8
 
 # A-Z, a-z, digits and everything beyond ASCII make up words.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -96,17 +100,43 @@ def phrase_places(docs: DataFrame) -> DataFrame:
         F.array_compact(F.array(*labels)).alias("base_labels"))
 
 
-def template_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, contained): every line that names a license and contains enough of its template's words."""
+def _windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, window): words that overlap by the longest run, where they name a license."""
+    run = max(len(notice.split()) for _, notice, *_ in TEMPLATES) + MORE_WORDS
+    names = f" (?:{'|'.join(sorted({name for *_, name, _ in TEMPLATES}))}) "
+    # Most texts name no license and need no list of words.
+    texts = docs.select("doc_id", _spaced(F.col("text")).alias("t")).filter(F.col("t").rlike(names))
+    words = texts.select("doc_id", F.split(F.trim("t"), " ").alias("words"))
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - run, F.lit(1)), F.lit(run))).alias("start")
+    return (words.select("doc_id", "words", starts)
+            .select("doc_id", F.slice("words", F.col("start"), 2 * run).alias("window"))
+            .filter(_joined(F.col("window")).rlike(names)))
+
+
+def _joined(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _contained() -> Column:
+    """The largest share of the template's words in a run of the window that names the license, or null."""
+    def share(start: Column) -> Column:
+        run = F.slice("window", start, F.col("length"))
+        common = F.size(F.array_intersect("words", run))
+        return F.when((common >= F.col("needed")) & F.regexp_like(_joined(run), F.col("naming")),
+                      common / F.size("words"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("window") - F.col("length") + 1, F.lit(1)))
+    return F.array_max(F.transform(starts, share))
+
+
+def template_notices(docs: DataFrame) -> DataFrame:
+    """(doc_id, label, contained): every window with a run that names a license and has enough of its notice."""
     spark = docs.sparkSession
     known = sorted({w for _, notice, *_ in TEMPLATES for w in notice.split()})
-    names = f" (?:{'|'.join(sorted({name for *_, name, _ in TEMPLATES}))}) "
-    # Most lines name no license and need no list of words.
-    blocks = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("block"))
-              .select("doc_id", _spaced(F.col("block")).alias("block")).filter(F.col("block").rlike(names)))
+    windows = _windows(docs)
 
     def found(order: list[str]) -> DataFrame:
-        return blocks.withColumn("found", F.array_intersect(F.array(*map(F.lit, order)), F.split("block", " ")))
+        return windows.withColumn("found", F.array_intersect(F.array(*map(F.lit, order)), "window"))
 
     # One count for each template word: a table as long as the templates.
     counts = {r.word: r.n for r in found(known).select(F.explode("found").alias("word"))
@@ -116,17 +146,18 @@ def template_lines(docs: DataFrame) -> DataFrame:
     for label, notice, name, number in TEMPLATES:
         words = sorted(set(notice.split()), key=order.index)
         for place, word in enumerate(words[:len(words) - _needed(len(words)) + 1]):
-            prefixes.append((word, place, label, words, _needed(len(words)), _naming(name, number)))
+            prefixes.append((word, place, label, words, _needed(len(words)), _naming(name, number),
+                             len(notice.split()) + MORE_WORDS))
     templates = spark.createDataFrame(
-        prefixes, "word string, place int, label string, words array<string>, needed int, naming string")
-    return (found(order).select("doc_id", "block", "found", F.posexplode("found").alias("at", "word"))
+        prefixes, "word string, place int, label string, words array<string>, needed int, naming string, length int")
+    return (found(order).select("doc_id", "window", "found", F.posexplode("found").alias("at", "word"))
             .join(F.broadcast(templates), "word")
             .filter((F.size("found") >= F.col("needed"))
                     & (F.least(F.size("found") - F.col("at"), F.size("words") - F.col("place")) + F.least("at", "place")
                        >= F.col("needed")))
-            .withColumn("common", F.size(F.array_intersect("found", "words")))
-            .filter((F.col("common") >= F.col("needed")) & F.regexp_like("block", F.col("naming")))
-            .select("doc_id", "label", (F.col("common") / F.size("words")).alias("contained")))
+            .filter(F.size(F.array_intersect("found", "words")) >= F.col("needed"))
+            .select("doc_id", "label", _contained().alias("contained"))
+            .filter("contained IS NOT NULL"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -134,12 +165,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``n_base`` counts the places of all fixed phrases, and first_word and last_word are
     the smallest and largest word numbers at which one starts.  ``labels`` adds those
-    of templates found in a line.  The score is the largest share of a template's words
-    found in a line, 1 if a phrase occurs, and 0 without any label.  Null and empty texts
+    of templates found in the text.  The score is the largest share of a template's words
+    found in one place, 1 if a phrase occurs, and 0 without any label.  Null and empty texts
     have no words and no labels.  Rows that repeat a doc_id share the labels found
     in any of them; other columns are ignored.
     """
-    found = template_lines(docs).groupBy("doc_id").agg(
+    found = template_notices(docs).groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("contained").alias("contained"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     both = F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>")))

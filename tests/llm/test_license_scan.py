@@ -1,4 +1,4 @@
-"""License phrases and template lines against a word-by-word search."""
+"""License phrases and notices against a word-by-word search."""
 
 from __future__ import annotations
 
@@ -37,6 +37,13 @@ LABELS = {
     "All rights reserved.": "reserved",
     "You may not use this file except in compliance with the License.": "",
     "Licensed under the license of the town": "",
+    # Notices wrapped at the usual width, also in comments.
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+    "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": "mpl-2.0",
+    "Licensed under the\nApache License,\nVersion 2.0": "apache-2.0",
+    # Words of a notice far from each other.
+    "licensed " + "x " * 50 + "under the " + "x " * 50 + "mit license": "",
+    "x " * 5_000 + "released under the MIT license" + " x" * 5_000: "mit",
 }
 
 
@@ -66,11 +73,13 @@ def expected(text):
         places += found
         base |= {label} if found else set()
     more, best = set(base), 0.0
-    for line in (text or "").split("\n"):
-        line = words_of(line)
-        for label, notice, name, number in license_scan.TEMPLATES:
-            share = len(set(line) & set(notice.split())) / len(set(notice.split()))
-            if share >= license_scan.CONTAINED and named(line, name, number):
+    for label, notice, name, number in license_scan.TEMPLATES:
+        notice = notice.split()
+        length = len(notice) + license_scan.MORE_WORDS
+        for start in range(max(len(words) - length, 0) + 1):
+            run = words[start:start + length]
+            share = len(set(run) & set(notice)) / len(set(notice))
+            if share >= license_scan.CONTAINED and named(run, name, number):
                 more.add(label)
                 best = max(best, share)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
@@ -81,7 +90,7 @@ def test_scan_matches_a_plain_search(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet")).select("doc_id", "text", "lang")
     rng = random.Random(5)
     known = [w for _, t, *_ in license_scan.TEMPLATES for w in t.split()]
-    odd = ODD + [" ".join(rng.sample(t.split(), k=len(t.split()) - rng.randrange(4)) + rng.sample(known, 3))
+    odd = ODD + ["x " * n + "released under the\nmit license " + "y " * 40 for n in range(0, 90, 7)] + [" ".join(rng.sample(t.split(), k=len(t.split()) - rng.randrange(4)) + rng.sample(known, 3))
                  for _, t, *_ in license_scan.TEMPLATES * 8]
     frame = docs.union(spark.createDataFrame([(10_000 + i, t, "x") for i, t in enumerate(odd)], docs.schema))
     texts = {r.doc_id: r.text for r in frame.collect()}
