@@ -21,11 +21,13 @@ from statlake.operators.joins import join_checked
 from statlake.session import checkpoint_root
 from statlake.sources.tables import read_table
 
-#: Windows of words; those at a 0 are ignored.
-MASKS = ("1101100110111", "111010010111", "10111011101")
-#: For benchmark items shorter than any mask. Items of fewer words name no source and are not searched.
-SHORT_MASK = "11111"
 OVERLAP_WORDS = 13
+#: Windows of words; those at a 0 are ignored. Wherever a fifth of the words in a run of
+#: OVERLAP_WORDS or more are replaced, one mask fits between them.
+MASKS = ("1101111", "11101000011", "1111011")
+#: The same for shorter benchmark items. Items of fewer than five words name no source and are not searched.
+SHORT_MASKS = ("1111", "11101", "11011", "10111")
+SHORTEST_ITEM = 5
 EQUAL_PERCENT = 80
 SLOT_BITS = 20
 
@@ -53,29 +55,35 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds & low).astype(np.int64), (seeds >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def masks_for(words: int) -> tuple[str, ...]:
+    """The masks that find a benchmark item of so many words."""
+    if words < SHORTEST_ITEM:
+        return ()
+    return SHORT_MASKS if words < OVERLAP_WORDS else MASKS
+
+
 def _seed_rows(texts: DataFrame, maps) -> DataFrame:
-    """(seed, id, place) of the windows of each text, or of those that the bitmaps let through."""
+    """(seed, id, place, short) of the windows of each item, or of those windows of texts that the bitmaps let through."""
     def run(batches):
         for batch in slices(batches):
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
             for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = words_of(text)
-                short = maps is not None or len(words) < min(map(len, MASKS))
-                for mask in (*MASKS, SHORT_MASK) if short else MASKS:
+                for mask in masks_for(len(words)) if maps is None else maps.value[2]:
                     seeds = seeds_of(words, mask)
                     at = np.arange(len(seeds))
                     if maps is not None:
-                        low, high = maps.value
+                        low, high, _ = maps.value
                         a, b = _slots(seeds)
                         at = np.flatnonzero(low[a])
                         at = at[high[b[at]]]
-                    found.append((seeds[at], np.full(len(at), i), at))
-            seeds, ids, places = map(np.concatenate, zip(*found, strict=True))
+                    found.append((seeds[at], np.full(len(at), i), at, np.full(len(at), mask in SHORT_MASKS)))
+            seeds, ids, places, short = map(np.concatenate, zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seeds.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(places)],
-                ["seed", "id", "place"])
+                [pa.array(seeds.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(places), pa.array(short)],
+                ["seed", "id", "place", "short"])
 
-    return texts.filter("doc_id IS NOT NULL").mapInArrow(run, "seed long, id long, place long")
+    return texts.filter("doc_id IS NOT NULL").mapInArrow(run, "seed long, id long, place long, short boolean")
 
 
 def overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -111,7 +119,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shift = 64 - SLOT_BITS
     low[[r[0] for r in item_seeds.select(F.expr(f"seed & {(1 << SLOT_BITS) - 1}")).distinct().collect()]] = True
     high[[r[0] for r in item_seeds.select(F.expr(f"shiftrightunsigned(seed, {shift})")).distinct().collect()]] = True
-    maps = spark.sparkContext.broadcast((low, high))
+    # Texts are searched with the masks that some item needs.
+    kinds = {row.short for row in item_seeds.select("short").distinct().collect()}
+    masks = [mask for short, some in ((False, MASKS), (True, SHORT_MASKS)) if short in kinds for mask in some]
+    maps = spark.sparkContext.broadcast((low, high, masks))
 
     hits = (_seed_rows(texts, maps)
             .join(item_seeds.select("seed", F.col("id").alias("item_id"), F.col("place").alias("item_place")), "seed")

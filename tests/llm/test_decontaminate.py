@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from statlake.llm import decontaminate
 
@@ -35,3 +36,23 @@ def test_planted_leaks_and_clean_texts(spark):
     assert all(r.n_equal >= 0.8 * r.n_words for r in found)
     assert decontaminate.contaminated(frame, benchmark.limit(0)).count() == 0
     assert decontaminate.contaminated(frame.limit(0), benchmark).count() == 0
+
+
+def test_a_mask_fits_wherever_a_fifth_of_the_words_is_replaced():
+    for n in range(5, 26):
+        windows = [int(mask, 2) << at for mask in decontaminate.masks_for(n) for at in range(n - len(mask) + 1)]
+        for replaced in combinations([1 << at for at in range(n)], n // 5):
+            gaps = sum(replaced)
+            assert any(not window & gaps for window in windows), (n, bin(gaps))
+
+
+def test_replaced_words_anywhere(spark):
+    docs, items = [], []
+    for k, n in enumerate((5, 6, 11, 13, 15)):
+        item = [f"i{k}w{at}" for at in range(n)]
+        items.append((k, " ".join(item), "x"))
+        for replaced in random.Random(n).sample(list(combinations(range(n), n // 5)), 5):
+            part = ["other" if at in replaced else word for at, word in enumerate(item)]
+            docs.append((len(docs), " ".join(["before", *part, "after"]), str(k)))
+    found = decontaminate.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r.doc_id, str(r.item_id)) for r in found) == [(i, k) for i, _, k in docs]
