@@ -35,13 +35,32 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 KEEPS_OPEN = set("ul ol dl table article section div main body td th".split())
 
 #: Elements, and words in classes, ids and roles, that mark everything but the article.
-OTHER_TAGS = set("head title nav footer aside form script style noscript template button select textarea "
+OTHER_TAGS = set("head title nav footer aside script style noscript template button select textarea "
                  "iframe svg dialog menu object".split())
 OTHER_WORDS = set("ad ads advert adverts advertisement sponsored promo banner sidebar menu nav navbar navigation "
                   "breadcrumb breadcrumbs footer contentinfo complementary notice notices cookie cookies consent "
                   "popup modal newsletter subscribe share social related comment comments disqus search".split())
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story"}
+#: First words of classes that tell of the page's layout or the article's subject, as in has-sidebar.
+STATE_WORDS = {"has", "with", "no", "category", "tag"}
+
+
+def marks_of(tag: str, attrs: dict[str, str]) -> tuple[bool, bool]:
+    """Whether an element's tag, classes, id and role speak of an article, and of something else."""
+    likely, other = tag in ARTICLE_TAGS, tag == "form"
+    for name in " ".join(attrs.values()).lower().split() if tag not in ("html", "body") else ():
+        words = name.replace("_", "-").split("-")
+        marks = OTHER_WORDS.intersection(words)
+        if words[0] in STATE_WORDS:
+            continue
+        if words[0] in ARTICLE_WORDS and marks == {"sidebar"} and words[-1] != "sidebar":
+            marks = set()  # a frame around both
+        if words[-1] in ("header", "masthead") and not {"article", "post", "entry", "story"}.intersection(words):
+            marks = {"header"}
+        other = other or bool(marks)
+        likely = likely or not marks and bool(ARTICLE_WORDS.intersection(words))
+    return likely, other and tag != "main"
 
 
 class PageReader(HTMLParser):
@@ -51,13 +70,47 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.names: list[str] = [""]  # of each element: its path and classes
         self.parents: list[int] = [0]
-        self.article: list[bool] = [False]
-        self.other: list[bool] = [False]
+        self.tags: list[str] = [""]
+        self.likely: list[bool] = [False]  # may hold the article
+        self.marked: list[bool] = [False]  # holds something else, unless the article is inside
+        self.never: list[bool] = [False]  # holds something else in any case
+        self.root: list[int] = [0]  # the nearest marked element around
         self.stack: list[tuple[str, int]] = []
-        self.blocks: list[tuple[int, list[str]]] = []  # the element that holds a block, its text
+        self.blocks: list[tuple[int, int, list[str]]] = []  # the element that holds a block, the last one begun, its text
         self.fresh = True
         self.feed(html)
         self.close()
+        self._free_article()
+        self.other, self.article = [False], [False]
+        for k, parent in enumerate(self.parents[1:], 1):
+            self.other.append(self.other[parent] or self.never[k] or self.marked[k])
+            self.article.append(self.article[parent] or self.likely[k])
+        joined = ((k, last, " ".join("".join(parts).split())) for k, last, parts in self.blocks if not self.other[k])
+        #: The blocks outside menus, adverts and the like, white space made single.
+        self.texts = [block for block in joined if block[2]]
+
+    def _free_article(self):
+        """Unmark the element with the most text of those that may hold the article, and all around it."""
+        size = [0] * len(self.names)
+        for k, _, parts in self.blocks:
+            size[k] += sum(map(len, parts))
+        for k in range(len(size) - 1, 0, -1):
+            if not (self.marked[k] or self.never[k]):
+                size[self.parents[k]] += size[k]
+        hidden = [False]
+        for k, parent in enumerate(self.parents[1:], 1):
+            hidden.append(hidden[parent] or self.never[k])
+        found = [k for k, likely in enumerate(self.likely) if likely and size[k] and not hidden[k]]
+        if not found:  # a form around the whole page
+            prose = [tag in ("p", "h1", "h2") for tag in self.tags]
+            for k in range(len(prose) - 1, 0, -1):
+                prose[self.parents[k]] |= prose[k]
+            found = [k for k, tag in enumerate(self.tags)
+                     if tag == "form" and prose[k] and size[k] > size[0] and not hidden[k]]
+        k = max(found, key=size.__getitem__, default=0)
+        while k:
+            self.marked[k] = False
+            k = self.parents[k]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -68,14 +121,16 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         marks = {k: v for k, v in attrs if v and k in ("class", "id", "role")}
-        words = set(" ".join(marks.values()).lower().replace("-", " ").replace("_", " ").split())
         parent = self.stack[-1][1] if self.stack else 0
         self.names.append(f"{self.names[parent]}/{tag}.{marks.get('class', '')}"[-400:])
         self.parents.append(parent)
-        other = tag in OTHER_TAGS or bool(words & OTHER_WORDS) and tag not in ("html", "body")
-        self.article.append(not other and (tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)))
-        within = any(self.article[k] for _, k in self.stack)
-        self.other.append(self.other[parent] or other or tag == "header" and not within)
+        self.tags.append(tag)
+        likely, marked = marks_of(tag, marks)
+        within = any(self.likely[k] for _, k in self.stack)
+        self.likely.append(likely)
+        self.marked.append(marked)
+        self.never.append(tag in OTHER_TAGS or tag == "header" and not within)
+        self.root.append(len(self.names) - 1 if marked or self.never[-1] else self.root[parent])
         self.stack.append((tag, len(self.names) - 1))
 
     def _close_implied(self, tag):
@@ -99,17 +154,12 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data):
         holder = self.stack[-1][1] if self.stack else 0
-        if self.fresh or self.other[holder] != self.other[self.blocks[-1][0]]:
+        if self.fresh or self.root[holder] != self.root[self.blocks[-1][0]]:
             if not data.strip():
                 return
-            self.blocks.append((holder, []))
+            self.blocks.append((holder, len(self.names) - 1, []))
             self.fresh = False
-        self.blocks[-1][1].append(data)
-
-    def texts(self) -> list[tuple[int, str]]:
-        """The blocks outside menus, adverts and the like, white space made single."""
-        joined = ((k, " ".join("".join(parts).split())) for k, parts in self.blocks if not self.other[k])
-        return [(k, text) for k, text in joined if text]
+        self.blocks[-1][2].append(data)
 
 
 def valid_classes(pages: list[PageReader]) -> list[set[str]]:
@@ -136,8 +186,8 @@ def valid_classes(pages: list[PageReader]) -> list[set[str]]:
 
 def template_texts(pages: list[PageReader]) -> set[tuple[str, str]]:
     """Blocks that stand once, at the same path, on every one of enough different pages."""
-    different = {tuple(page.texts()): page for page in pages}.values()
-    counts = Counter(t for page in different for t in {(page.names[k], text) for k, text in page.texts()})
+    different = {tuple(text for *_, text in page.texts): page for page in pages}.values()
+    counts = Counter(t for page in different for t in {(page.names[k], text) for k, _, text in page.texts})
     return {t for t, n in counts.items() if n == len(different) >= TEMPLATE_PAGES}
 
 
@@ -148,7 +198,7 @@ def main_texts(pages: list[PageReader]) -> list[str]:
     found = []
     for page in pages:
         counts = Counter(page.names)
-        slots = [k for k, article in enumerate(page.article)
+        slots = [k for k, article in enumerate(page.likely)
                  if article and not page.other[k] and page.names[k] in frame and counts[page.names[k]] == 1]
         inside = set()
         if slots:
@@ -158,10 +208,10 @@ def main_texts(pages: list[PageReader]) -> list[str]:
             for k, parent in enumerate(page.parents):
                 if k and parent in inside:
                     inside.add(k)
-            texts = [text for k, text in page.texts() if k in inside]
+            texts = [text for k, _, text in page.texts if k in inside]
         if not inside or not texts:
             constant = template_texts(pages) if constant is None else constant
-            texts = [text for k, text in page.texts() if (page.names[k], text) not in constant]
+            texts = [text for k, _, text in page.texts if (page.names[k], text) not in constant]
         found.append("\n".join(texts))
     return found
 

@@ -53,3 +53,20 @@ def test_large_hosts_are_compared_in_groups(spark):
     rows = [(i, "http://big.org/", page(f"<article><p>{i}</p></article>"), "") for i in range(400)]
     got = html_extract.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.page_id, r.text) for r in got) == [(i, str(i)) for i in range(400)]
+
+
+def test_marked_containers(spark):
+    side = "<div class=sidebar><p>Side</p></div>"
+    cases = [
+        (f'<main class="content has-sidebar"><p>a text</p>{side}</main>', "a text"),
+        (f'<div class="content-sidebar-wrap"><p>a text</p>{side}</div>', "a text"),
+        (f'<div class="sidebar-layout"><article><p>a text</p></article>{side}</div>', "a text"),
+        ('<article class="post category-social"><p>a text</p><div class="post-share">x</div></article>', "a text"),
+        (f"<form><nav>n</nav><div><h1>T</h1><p>a text</p></div>{side}</form>", "T\na text"),
+        (f"<form><article><p>a text</p></article>{side}</form>", "a text"),
+        ('<article><p>a long text</p></article><div class="related-posts"><article>more</article></div>', "a long text"),
+    ]
+    rows = [(i, f"http://h{i}.org/x", page(body), "") for i, (body, _) in enumerate(cases)]
+    want = {i: text for i, (_, text) in enumerate(cases)}
+    got = html_extract.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == want
