@@ -5,9 +5,9 @@ elements, named by their path and classes, and blocks of text.  Tokens that occu
 equally often on every page form an equivalence class; a class is valid if its
 elements come in the same order, round after round, on every page.  Valid classes
 that occur once per page nest into the host's template, and what lies between their
-elements are its slots.  The article's slot is read in full.  On pages without an
-element made for the article, the whole body is read except for the template's own
-texts, which return on every page.
+elements are its slots.  Slots whose text differs between pages are read in full, and
+so are elements made for articles; tags and classes serve to leave out menus, adverts
+and other marked parts inside or beside the article, never what holds the article.
 """
 
 from __future__ import annotations
@@ -184,36 +184,45 @@ def valid_classes(pages: list[PageReader]) -> list[set[str]]:
     return valid
 
 
-def template_texts(pages: list[PageReader]) -> set[tuple[str, str]]:
-    """Blocks that stand once, at the same path, on every one of enough different pages."""
-    different = {tuple(text for *_, text in page.texts): page for page in pages}.values()
-    counts = Counter(t for page in different for t in {(page.names[k], text) for k, _, text in page.texts})
-    return {t for t, n in counts.items() if n == len(different) >= TEMPLATE_PAGES}
+def slots_of(page: PageReader, template: set[str]) -> dict[tuple[str, str], list[tuple[int, str]]]:
+    """The page's blocks by the gap between template elements in which they lie."""
+    around, before = [0], [0]
+    for k, parent in enumerate(page.parents[1:], 1):
+        held = page.names[k] in template
+        around.append(k if held else around[parent])
+        before.append(k if held else before[-1])
+    slots = defaultdict(list)
+    for k, last, text in page.texts:
+        slots[page.names[around[k]], page.names[before[last]]].append((k, text))
+    return slots
 
 
 def main_texts(pages: list[PageReader]) -> list[str]:
     """The article of each page of one group."""
-    frame = set().union(*valid_classes(pages))
-    constant = None
-    found = []
+    most = Counter()
     for page in pages:
-        counts = Counter(page.names)
-        slots = [k for k, article in enumerate(page.likely)
-                 if article and not page.other[k] and page.names[k] in frame and counts[page.names[k]] == 1]
-        inside = set()
-        if slots:
-            # Tags made for articles come before class names; the outermost of a kind holds the others.
-            tagged = [k for k in slots if page.names[k].rpartition("/")[2].startswith("article.")]
-            inside = {(tagged or slots)[0]}
-            for k, parent in enumerate(page.parents):
-                if k and parent in inside:
-                    inside.add(k)
-            texts = [text for k, _, text in page.texts if k in inside]
-        if not inside or not texts:
-            constant = template_texts(pages) if constant is None else constant
-            texts = [text for k, _, text in page.texts if (page.names[k], text) not in constant]
-        found.append("\n".join(texts))
-    return found
+        most |= Counter(page.names)
+    template = {name for names in valid_classes(pages) for name in names if most[name] == 1}
+    slots = [slots_of(page, template) for page in pages]
+    different = {tuple(text for *_, text in page.texts): found for page, found in zip(pages, slots, strict=True)}
+    fillings = defaultdict(Counter)
+    for found in different.values():
+        for slot, blocks in found.items():
+            fillings[slot][tuple(text for _, text in blocks)] += 1
+    # What stands the same on the pages belongs to the template.
+    constant = {slot for slot, texts in fillings.items()
+                if len(texts) == 1 and texts.total() >= max(TEMPLATE_PAGES, len(different) / 2)}
+    results = []
+    for page, found in zip(pages, slots, strict=True):
+        blocks = [(page.article[k], text) for slot, some in found.items() for k, text in some
+                  if slot not in constant or page.article[k]]
+        if len(different) < TEMPLATE_PAGES:
+            # Too few pages show no template; then the elements made for articles count, if they hold most of the text.
+            inside = [block for block in blocks if block[0]]
+            if 2 * sum(len(text) for _, text in inside) >= sum(len(text) for _, text in blocks):
+                blocks = inside or blocks
+        results.append("\n".join(text for _, text in blocks))
+    return results
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def test_large_hosts_are_compared_in_groups(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(i, str(i)) for i in range(400)]
 
 
-def test_marked_containers(spark):
+def test_marked_containers_and_several_slots(spark):
     side = "<div class=sidebar><p>Side</p></div>"
     cases = [
         (f'<main class="content has-sidebar"><p>a text</p>{side}</main>', "a text"),
@@ -65,8 +65,15 @@ def test_marked_containers(spark):
         (f"<form><nav>n</nav><div><h1>T</h1><p>a text</p></div>{side}</form>", "T\na text"),
         (f"<form><article><p>a text</p></article>{side}</form>", "a text"),
         ('<article><p>a long text</p></article><div class="related-posts"><article>more</article></div>', "a long text"),
+        ('<h1 class="entry-title">T</h1><div class="entry-content"><p>a text</p></div>', "T\na text"),
+        ('<div class="main-header">Site</div><div class="content"><p>a text</p></div>', "a text"),
+        ('<article class="a"><p>one</p></article><article class="b"><p>two</p></article>', "one\ntwo"),
     ]
     rows = [(i, f"http://h{i}.org/x", page(body), "") for i, (body, _) in enumerate(cases)]
     want = {i: text for i, (_, text) in enumerate(cases)}
+    for i in range(100, 105):  # the template shows two slots between its own texts
+        rows.append((i, "http://two.org/", page(f"<div class=top>Shop</div><div class=a>first {i}</div><div class=mid>Call</div>"
+                                                f"<div class=b><p>second {i}<p>shared</div>"), ""))
+        want[i] = f"first {i}\nsecond {i}\nshared"
     got = html_extract.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.page_id: r.text for r in got} == want
