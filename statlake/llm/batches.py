@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +12,42 @@ from statlake.operators.joins import join_checked
 
 # Rows taken from an Arrow batch at once, so few Python copies of long texts exist together.
 SLICE_ROWS = 256
+# What a worker process remembers about words takes at most about this much memory.
+CACHE_BYTES = 120 << 20
+
+
+class Remembered(dict):
+    """Word -> something computed once; forgets everything when it reaches ``CACHE_BYTES``."""
+
+    def __init__(self):
+        super().__init__()
+        self.held = 0
+
+    def remember(self, word: str | bytes, value, value_bytes: int = 0):
+        """Keep the value of a word, unless the word is very long; return the value."""
+        if len(word) <= 64:
+            # Two objects and their places in the table take about 200 bytes beside their contents.
+            self.held += 200 + len(word) + value_bytes
+            if self.held > CACHE_BYTES:
+                self.clear()
+                self.held = 200 + len(word) + value_bytes
+            self[word] = value
+        return value
+
+
+_CACHE: dict = {}
+
+
+def worker_cache(kind: Hashable, make: Callable):
+    """This worker process' cache of one kind.
+
+    Workers are reused by later jobs.  A cache takes the place of one of another kind, so
+    that what different operators remember does not add up.
+    """
+    if kind not in _CACHE:
+        _CACHE.clear()
+        _CACHE[kind] = make()
+    return _CACHE[kind]
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,13 +57,19 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", even: bool = True) -> DataFrame:
-    """The id and text columns alone, null texts as empty, spread over the cluster's cores if ``even``."""
+def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", even: bool = True,
+             others: tuple[str, ...] = ()) -> DataFrame:
+    """The id, the text and the named other text columns alone, null texts as empty.
+
+    The rows are spread over the cluster's cores if ``even``.
+    """
     from statlake.session import ensure_python_tasks
     from statlake.sources.tables import spread
 
     ensure_python_tasks(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    columns = {"text": text_col} | {c: c for c in others}
+    texts = docs.select(F.col(id_col).alias("doc_id"),
+                        *(F.coalesce(F.col(c), F.lit("")).alias(name) for name, c in columns.items()))
     return spread(texts) if even else texts
 
 

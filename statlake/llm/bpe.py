@@ -18,24 +18,23 @@ import heapq
 import json
 import os
 import re
-import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import normalizers
 
-from statlake.llm.batches import slices, texts_of
+from statlake.llm.batches import Remembered, slices, texts_of, worker_cache
 from statlake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Pieces that a worker remembers; beyond that it starts afresh.
-CACHE_PIECES = 700_000
 ENCODED = ("doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 # White space of the vocabulary's normaliser. str.split() also cuts at the separators U+001C to U+001F.
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Composed and lower-cased by the library's own character tables, which know other marks than Python's do.
+_NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -104,8 +103,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of a text without white space and special tokens."""
-        # Lower case goes by single characters here, so a final sigma stays a plain one.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        plain = word.lower() if word.isascii() else _NORMAL.normalize_str(word)
         return [i for piece in _PIECE.findall(plain) for i in self.merge(piece.encode())]
 
     def segments(self, text: str) -> list[str]:
@@ -117,20 +115,19 @@ class WordBpe:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-class PackedWords(dict):
+class PackedWords(Remembered):
     """Word -> its ids as little-endian 32-bit integers, computed once and remembered."""
 
     def __init__(self, bpe: WordBpe):
         super().__init__()
         self.bpe = bpe
 
+    def ids_of(self, word: str) -> list[int]:
+        return self.bpe.encode_word(word)
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-        packed = np.array(self.bpe.encode_word(word), "<u4").tobytes()
-        if len(word) <= 64:
-            self[word] = packed
-        return packed
+        packed = np.array(self.ids_of(word), "<u4").tobytes()
+        return self.remember(word, packed, len(packed))
 
     def encode(self, text: str) -> bytes:
         """All ids of a whole text, packed."""
@@ -143,10 +140,9 @@ class PackedWords(dict):
         return b"".join(out)
 
 
-@lru_cache(maxsize=2)
 def load(path: str) -> PackedWords:
     """The encoder of a vocabulary file; a worker process loads it once."""
-    return PackedWords(WordBpe(path))
+    return worker_cache(("encoder", path), lambda: PackedWords(WordBpe(path)))
 
 
 def encode(docs: DataFrame, path: str | None = None, keep_ids: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ its neighbours, a worker evaluates each distinct word once and then only looks u
 its pooled positions, so whole texts of any length are judged.
 
 The network is trained here by backpropagation through time, in numpy, on words drawn
-from at most ``SAMPLE_ROWS`` labelled documents for each language.
+from about ``SAMPLE_ROWS`` labelled documents for each language.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm.batches import slices, texts_of
+from statlake.operators.joins import join_checked
 from statlake.sources.tables import read_table
 
 SAMPLE_ROWS = 400
@@ -190,12 +191,12 @@ class PooledWords:
 
 
 def _training_words(docs: DataFrame) -> tuple[list[bytes], np.ndarray, list[str]]:
-    """Words from all over a bounded number of texts of each language, with their labels."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").filter("lang IS NOT NULL AND doc_id IS NOT NULL")
-              .dropDuplicates(["doc_id"]).withColumn("_place", F.row_number().over(order))
-              .filter(F.col("_place") <= SAMPLE_ROWS).drop("_place").withColumnRenamed("lang", "label"))
-    texts = texts_of(docs).join(chosen, "doc_id")
+    """Words from all over about SAMPLE_ROWS texts of each language, with their labels."""
+    labelled = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", F.col("lang").alias("label"))
+    sizes = labelled.groupBy("label").agg((SAMPLE_ROWS / F.count(F.lit(1))).alias("_share"))
+    # The hash of its doc_id puts each document somewhere between 0 and 1.
+    drawn_at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    texts = texts_of(join_checked(labelled, sizes, ["label"]).filter(drawn_at < F.col("_share")), others=("label",))
 
     def run(batches):
         for batch in slices(batches):

@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import xxhash
 
-CACHE_WORDS = 500_000
+from statlake.llm.batches import Remembered, worker_cache
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _HALF = np.uint64(32)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """Word -> 64-bit hash, remembered for the words a worker has met."""
 
     def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = value
-        return value
-
-
-@lru_cache(maxsize=1)
-def _hashes() -> WordHashes:
-    return WordHashes()
+        return self.remember(word, xxhash.xxh3_64_intdigest(word))
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """The hash of each word."""
-    return np.fromiter(map(_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = worker_cache("word hashes", WordHashes)
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
 def word_hashes(text: str) -> np.ndarray:

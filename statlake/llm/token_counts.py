@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from statlake.llm.batches import slices, texts_of
-from statlake.llm.bpe import CACHE_PIECES, WordBpe, load, split_words, vocabulary_path
+from statlake.llm.batches import Remembered, slices, texts_of, worker_cache
+from statlake.llm.bpe import WordBpe, split_words, vocabulary_path
 from statlake.sources.tables import read_table
 
 TABLE_WORDS = 65_536
@@ -41,13 +41,13 @@ def frequent_words(texts: DataFrame) -> list[str]:
             ["word", "n"])
 
     total = Counter()
-    sample = texts.select("text").sample(share, seed=1).coalesce(SAMPLE_TASKS)
+    sample = texts.select("text").sample(share, seed=1).repartition(SAMPLE_TASKS)
     for row in sample.mapInArrow(run, "word string, n long").toLocalIterator():
         total[row.word] += row.n
     return [w for w, _ in total.most_common(TABLE_WORDS)]
 
 
-class WorkerCounts(dict):
+class WorkerCounts(Remembered):
     """Second tier: token counts of the words that this worker has had to encode."""
 
     def __init__(self, bpe: WordBpe):
@@ -55,12 +55,7 @@ class WorkerCounts(dict):
         self.bpe = bpe
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-        n = len(self.bpe.encode_word(word))
-        if len(word) <= 64:
-            self[word] = n
-        return n
+        return self.remember(word, len(self.bpe.encode_word(word)))
 
 
 class FrequentCounts(dict):
@@ -78,9 +73,6 @@ class FrequentCounts(dict):
         return len(parts) // 2 + sum(sum(map(self.__getitem__, split_words(p))) for p in parts[::2])
 
 
-_WORKER: dict[str, WorkerCounts] = {}
-
-
 def count_tokens(docs: DataFrame, path: str | None = None, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8), n_tokens, over_limit (n_tokens > limit).
 
@@ -89,12 +81,12 @@ def count_tokens(docs: DataFrame, path: str | None = None, limit: int = CONTEXT_
     """
     path = vocabulary_path(path)
     texts = texts_of(docs)
-    bpe = load(path).bpe
+    bpe = WordBpe(path)
     table = texts.sparkSession.sparkContext.broadcast(
         {w: len(bpe.encode_word(w)) for w in frequent_words(texts)})
 
     def run(batches):
-        others = _WORKER.setdefault(path, WorkerCounts(load(path).bpe))
+        others = worker_cache(("token counts", path), lambda: WorkerCounts(WordBpe(path)))
         counts = FrequentCounts(table.value, others)
         for batch in slices(batches):
             n = pa.array([counts.count(t) for t in batch["text"].to_pylist()], pa.int64())

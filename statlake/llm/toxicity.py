@@ -14,13 +14,14 @@ judged as a whole.
 from __future__ import annotations
 
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm.batches import slices, texts_of
+from statlake.llm.batches import Remembered, slices, texts_of, worker_cache
 from statlake.session import checkpoint_root
 from statlake.sources.tables import read_table
 
@@ -30,7 +31,6 @@ FEATURES = 600
 REJECT_FROM = 0.7
 LEAST_DOCUMENTS = 4
 FOLDS = 3
-CACHE_WORDS = 500_000
 
 _PARTS = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
 
@@ -44,7 +44,7 @@ def word_features(word: str) -> list[str]:
     return found
 
 
-class WordFeatures(dict):
+class WordFeatures(Remembered):
     """Word -> numbers of the chosen features in it, remembered for repeated words."""
 
     def __init__(self, numbers: dict[str, int]):
@@ -53,11 +53,7 @@ class WordFeatures(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         found = tuple(n for f in word_features(word) if (n := self.numbers.get(f)) is not None)
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = found
-        return found
+        return self.remember(word, found, 8 * len(found))
 
     def of(self, text: str) -> list[int]:
         """The distinct features of a whole text."""
@@ -164,9 +160,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataF
     sample = _labelled_sample(docs, labels, categories)
     features = _telling_features(sample, categories)
     numbers = {f: k for k, f in enumerate(features)}
+    model = uuid.uuid4().hex
 
     def found_in(batches):
-        words = WordFeatures(numbers)
+        words = worker_cache(("toxicity", model), lambda: WordFeatures(numbers))
         for batch in slices(batches):
             found = pa.array([words.of(t) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], found, *(batch[c] for c in categories)],
@@ -181,7 +178,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataF
     chain = fit_chain(x, y) if rows else []
 
     def run(batches):
-        words = WordFeatures(numbers)
+        words = worker_cache(("toxicity", model), lambda: WordFeatures(numbers))
         for batch in slices(batches):
             chances = [judge(words.of(t), chain, len(features)) if t and chain else [0.0] * len(categories)
                        for t in batch["text"].to_pylist()]
