@@ -50,6 +50,11 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def normalise(text: str) -> str:
+    """A text as the vocabulary sees it: composed characters in lower case."""
+    return text.lower() if text.isascii() else _NORMAL.normalize_str(text)
+
+
 def split_words(text: str) -> list[str]:
     """The parts of a text between white space; no piece of the vocabulary crosses it."""
     if any(c in text for c in "\x1c\x1d\x1e\x1f"):
@@ -103,8 +108,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of a text without white space and special tokens."""
-        plain = word.lower() if word.isascii() else _NORMAL.normalize_str(word)
-        return [i for piece in _PIECE.findall(plain) for i in self.merge(piece.encode())]
+        return [i for piece in _PIECE.findall(normalise(word)) for i in self.merge(piece.encode())]
 
     def segments(self, text: str) -> list[str]:
         """The text cut at special tokens; every second part is one."""

@@ -19,6 +19,9 @@ task has to wait for another.
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -26,13 +29,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statlake.llm.batches import slices, texts_of, worker_cache
-from statlake.llm.bpe import PackedWords, WordBpe, vocabulary_path
+from statlake.llm.bpe import _PIECE, byte_characters, normalise, vocabulary_path
 from statlake.operators.joins import join_checked
 from statlake.session import fresh_dir
 from statlake.sources.tables import read_table
@@ -40,38 +44,73 @@ from statlake.sources.tables import read_table
 SEQUENCE = 4096
 END_TOKEN = 2
 ROUND_GROUPS = 10_000
+_WORD_END = "\ue000"
+# The vocabulary's pieces for texts in Latin letters, where Python's own expressions are faster.
+_NEWER = re.compile("[^\x00-\u024f]")
+_LETTERS, _NUMBERS = ("".join(c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind) for kind in "LN")
+_LATIN_PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\t-\r \x85\xa0{_LETTERS}{_NUMBERS}]+")
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
 
-class LibraryWords(PackedWords):
-    """Word -> packed ids, with new words encoded by the tokenizers library."""
+class FastEncoder:
+    """The ids that the tokenizers library gives for a vocabulary with word ends, in half the time.
+
+    The same merges are handed to tiktoken, with a character of the private use area for the end of a
+    word.  Texts with characters next to that one, or with special tokens, go to the library itself.
+    """
 
     def __init__(self, path: str):
-        super().__init__(WordBpe(path))
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
         self.library = Tokenizer.from_file(path)
         self.library.no_padding()
         self.library.no_truncation()
-
-    def ids_of(self, word: str) -> list[int]:
-        return self.library.encode(word, add_special_tokens=False).ids
+        characters = byte_characters()
+        byte_of = {c: bytes([b]) for b, c in enumerate(characters)}
+        suffix, end = spec["model"]["end_of_word_suffix"], _WORD_END.encode()
+
+        def string(token: str) -> bytes:
+            body = token.removesuffix(suffix)
+            return b"".join(map(byte_of.__getitem__, body)) + end * (body != token)
+
+        merged = [string(left + right) for left, right in spec["model"]["merges"]]
+        # First the end is put together and joined to the byte before it, then merges follow by rank.
+        symbols = [*byte_of.values(), end[:2], end, *(b + end for b in byte_of.values()), *merged]
+        ranks = {s: k for k, s in enumerate(dict.fromkeys(symbols))}
+        special = {t["content"] for t in spec["added_tokens"]}
+        ids = {string(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.ids = np.array([ids.get(s, 0) for s in ranks], "<u4")
+        self.merges = tiktoken.Encoding("words", pat_str=f"[^{_WORD_END}]*{_WORD_END}", mergeable_ranks=ranks,
+                                        special_tokens={})
+        self.apart = re.compile("|".join(["[\ue000-\ue03f]", *map(re.escape, special)]))
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if self.apart.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+        text = normalise(text)
+        pieces = (_PIECE if _NEWER.search(text) else _LATIN_PIECE).findall(text)
+        if not pieces:
+            return self.ids[:0]
+        pieces.append("")
+        return self.ids[self.merges.encode_to_numpy(_WORD_END.join(pieces))]
 
 
 def _queued(docs: DataFrame, path: str, end_token: int) -> DataFrame:
     """Encoded documents with the tokens before them in their source's queue, within their task."""
     def run(batches):
-        words = worker_cache(("packing", path), lambda: LibraryWords(path))
+        encoder = worker_cache(("packing", path), lambda: FastEncoder(path))
         part, queues = TaskContext.get().partitionId(), Counter()
-        end = end_token.to_bytes(4, "little")
+        end = np.array([end_token], "<u4")
         for batch in slices(batches):
             ids, counts, before = [], [], []
             for text, source in zip(batch["text"].to_pylist(), batch["source"].to_pylist(), strict=True):
-                packed = np.frombuffer(words.encode(text) + end, "<u4")
-                small = packed.astype("<u2")
-                ids.append((small if (small == packed).all() else packed).tobytes())
-                counts.append(len(packed))
+                tokens = np.concatenate([encoder.encode(text), end])
+                ids.append(tokens.astype("<u2" if tokens.max() < 1 << 16 else "<u4").tobytes())
+                counts.append(len(tokens))
                 before.append(queues[source])
-                queues[source] += len(packed)
+                queues[source] += len(tokens)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source"], pa.array([part] * len(ids), pa.int32()),
                  pa.array(before, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],

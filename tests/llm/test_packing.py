@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from statlake.llm import packing
 from statlake.llm.bpe import vocabulary_path
 
+fast_encoder = lru_cache(lambda: packing.FastEncoder(vocabulary_path()))
 SCHEMA = "doc_id long, text string, source string, offset int"
 
 
@@ -57,6 +61,14 @@ def test_all_documents_are_packed(spark, small):
     assert len(sequences) == tokens // 4096 + (tokens % 4096).bit_count()
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x24F) | st.characters(exclude_categories=["Cn", "Cs"], max_codepoint=0x2FFF)
+               | st.sampled_from("abcdes' \n<|1\x1c\x85\ue000\u0301"), max_size=40))
+def test_fast_encoding_equals_the_library(text):
+    encoder = fast_encoder()
+    assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "", "a", 2), (3, "word <|endoftext|> " * 3000, "a", None), (4, "\n", "", 3)]
     docs = spark.createDataFrame(rows, SCHEMA)
