@@ -17,7 +17,6 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,31 +95,33 @@ def equal_stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     return min(n, most)
 
 
-def align(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, list[tuple[int, int]] | None]]:
-    """Groups of tokens that end in a and b, which close at the same byte.
+def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    """The tokens of each side that end within a group, for two lists of ends whose last ones are equal.
 
-    Yields stretches of one-to-one groups as (i, i end, j, j end, None) and every other group with
-    its links: the pairs of indexes whose tokens share bytes.
+    Every other token closes its group, at the same byte as one of the other side.
     """
+    inner_a, inner_b = [], []
     i = shift = 0
-    while i < len(a):
-        n = equal_stretch(a, b, i, i + shift)
-        if n:
-            yield i, i + n, i + shift, i + shift + n, None
-            i += n
-            if i == len(a):
-                return
-        first, j = i, i + shift
-        links = [(i, j)]
+    while True:
+        i += equal_stretch(a, b, i, i + shift)
+        if i == len(a):
+            return inner_a, inner_b
+        j = i + shift
         while a[i] != b[j]:
             if a[i] < b[j]:
+                inner_a.append(i)
                 i += 1
             else:
+                inner_b.append(j)
                 j += 1
-            links.append((i, j))
-        i += 1
-        yield first, i, first + shift, j + 1, links
-        shift = j + 1 - i
+        shift = j - i
+
+
+def joined(strings: pa.Array, at: np.ndarray) -> memoryview:
+    """The chosen strings, one after another: the contents of an Arrow array."""
+    chosen = strings.take(pa.array(at))
+    _, ends, contents = chosen.buffers()
+    return memoryview(contents).cast("B")[:np.frombuffer(ends, "<i8")[len(at)]]
 
 
 class Aligner:
@@ -128,30 +129,36 @@ class Aligner:
 
     def __init__(self, first: str, second: str):
         self.first, self.second = ByteTokens(first), PieceTokens(second)
+        self.strings = [pa.array(t.strings, pa.large_binary()) for t in (self.first, self.second)]
         self.lengths = [np.array(list(map(len, t.strings))) for t in (self.first, self.second)]
         self.width = len(self.second.strings)
+        # Every id of both sides twice, followed by what stands after it within and at the end of its group.
+        self.decimals = pa.array([b"%d" % i + mark for t, marks in ((self.first, b",|"), (self.second, b",;"))
+                                  for i in range(len(t.strings)) for mark in (marks[:1], marks[1:])], pa.large_binary())
         # A pair of ids is one number, first id times ``width`` plus second id.
         self.kind = "<u4" if len(self.first.strings) * self.width <= 1 << 32 else "<u8"
 
     def links(self, text: str, a: list[int], b: list[int]) -> tuple[int, np.ndarray, str]:
         """The number of groups, the linked pairs and the digest of all groups of one text."""
-        whole = b" " + text.encode()
-        if any(b"".join(map(t.strings.__getitem__, ids)) != whole for t, ids in ((self.first, a), (self.second, b))):
+        whole, sides = b" " + text.encode(), (np.array(a, np.int64), np.array(b, np.int64))
+        if any(joined(strings, ids) != whole for strings, ids in zip(self.strings, sides, strict=True)):
             return 0, np.array([], self.kind), ""
-        ends = [np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b), strict=True)]
-        groups, left, right = [], [], []
-        for i, i_end, j, j_end, links in align(*ends):
-            ids, others = a[i:i_end], b[j:j_end]
-            if links is None:
-                left += ids
-                right += others
-                groups += [f"{x}|{y}" for x, y in zip(ids, others, strict=True)]
-            else:
-                left += [a[k] for k, _ in links]
-                right += [b[k] for _, k in links]
-                groups.append(",".join(map(str, ids)) + "|" + ",".join(map(str, others)))
-        pairs = np.array(left, self.kind) * np.array(self.width, self.kind) + np.array(right, self.kind)
-        return len(groups), pairs, hashlib.sha256(";".join(groups).encode()).hexdigest()
+        a, b = sides
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, sides, strict=True))
+        inner_a, inner_b = (np.array(x, np.int64) for x in align(ends_a.tolist(), ends_b.tolist()))
+        # Each token end closes one link: with the token of the other side that holds the byte before it.
+        pairs = np.concatenate([a * self.width + b[np.searchsorted(ends_b, ends_a)],
+                                a[np.searchsorted(ends_a, ends_b[inner_b])] * self.width + b[inner_b]])
+        last_a, last_b = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        last_a[inner_a] = last_b[inner_b] = 0
+        stops_a, stops_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        # In the written groups, a token stands after all tokens of earlier groups and those before it in its own.
+        order = np.empty(len(a) + len(b), np.int64)
+        earlier_b = np.concatenate([[0], stops_b])[np.cumsum(last_a) - last_a]
+        order[np.arange(len(a)) + earlier_b] = 2 * a + last_a
+        order[np.arange(len(b)) + stops_a[np.cumsum(last_b) - last_b]] = 2 * (len(self.strings[0]) + b) + last_b
+        digest = hashlib.sha256(joined(self.decimals, order)[:-1]).hexdigest()
+        return len(stops_a), pairs.astype(self.kind), digest
 
 
 def _linked(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:

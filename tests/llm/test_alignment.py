@@ -81,10 +81,6 @@ ends = st.lists(st.integers(1, 60), unique=True, max_size=40).map(sorted)
 @given(ends, ends)
 def test_groups_end_where_both_end(a, b):
     a, b = [*a, 61], [*b, 61]
-    found = []
-    for i, i_end, j, j_end, links in alignment.align(a, b):
-        found += [(k, k + j - i) for k in range(i, i_end)] if links is None else links
-        assert a[i_end - 1] == b[j_end - 1]
-    starts = [[0, *x[:-1]] for x in (a, b)]
-    assert sorted(found) == [(i, j) for i in range(len(a)) for j in range(len(b))
-                             if starts[0][i] < b[j] and starts[1][j] < a[i]]
+    inner_a, inner_b = alignment.align(a, b)
+    assert [a[i] for i in inner_a] == sorted(set(a) - set(b))
+    assert [b[j] for j in inner_b] == sorted(set(b) - set(a))
