@@ -15,7 +15,7 @@ their union lie in both sketches, but for a chance of about 1 in 10 million.
    number of comparisons proportional to its size.
 4. Lists that still hold classes of several components are put together by leader.
    Their classes outside the largest component are compared with all their others in blocks
-   of at most about ``BLOCK`` by ``BLOCK``: first by their sketches, which rule out most classes,
+   of at most about ``BLOCK`` by ``BLOCK`` classes, or ``BLOCK_SHINGLES`` shingles: first by their sketches, which rule out most classes,
    and then, for the classes left, on the full sets.  Only links leave a block.
 
 No link between two components is left out.
@@ -39,6 +39,7 @@ SKETCH = 64
 SHARED = 32
 SIMILAR_PERCENT = 80
 BLOCK = 512
+BLOCK_SHINGLES = 200_000
 # Sets up to this size and all sets similar to them fit into a sketch as a whole.
 WHOLE = SKETCH * SIMILAR_PERCENT // 100
 
@@ -147,15 +148,17 @@ def _open_groups(lists: DataFrame, found: DataFrame) -> DataFrame:
 def _blocks(groups: DataFrame) -> DataFrame:
     """The groups cut into blocks that bring every class outside the largest component before all others.
 
+    ``weight`` is the share of a block that a class takes up.
+
     ``asks`` and ``seen`` tell on which side of its block (leader, line, column) a class stands.
     Groups of one block share a ``bundle``, so that a task is not called for a few classes.
     """
-    bundles = groups.count() // (4 * BLOCK) + 1
-    parts = groups.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n"))
+    bundles = int(groups.agg(F.sum("weight")).first()[0] or 0) // 4 + 1
+    parts = groups.groupBy("leader", "component").agg(F.sum("weight").alias("n"))
     sizes = parts.groupBy("leader").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("asked"))
-    rows = (groups.join(sizes, "leader").filter("asked > 0")
-            .withColumn("columns", F.ceil(F.col("all") / BLOCK)).withColumn("lines", F.ceil(F.col("asked") / BLOCK)))
+                                        F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("asked"), F.count(F.lit(1)).alias("parts"))
+    rows = (groups.join(sizes, "leader").filter("parts > 1")
+            .withColumn("columns", F.ceil("all")).withColumn("lines", F.ceil("asked")))
     # A group that fits one block needs each class once, on both sides.
     seen = rows.select("leader", "id", "component", F.expr("columns = 1 AND component != main").alias("asks"),
                        F.lit(True).alias("seen"), F.expr("columns > 1").alias("several"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"),
@@ -207,12 +210,12 @@ def _worth_reading(groups: DataFrame, classes: DataFrame) -> DataFrame:
             kept[k] |= len(similar) > 0
         return block.select(["leader", "id", "component"]).filter(pa.array(kept))
 
-    return (_blocks(groups).join(classes.select("id", "n", _brief("sketch")), "id")
+    return (_blocks(groups.withColumn("weight", F.lit(1 / BLOCK))).join(classes.select("id", "n", _brief("sketch")), "id")
             .groupBy("bundle", "line", "column").applyInArrow(compare, "leader long, id long, component long")
             .distinct())
 
 
-def _compare_in_blocks(groups: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def _compare_in_blocks(groups: DataFrame, classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Links between components within each group, on the full shingle sets."""
     used = groups.select(F.col("id").alias("doc_id")).distinct()
     texts = join_checked(texts, used, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
@@ -228,6 +231,8 @@ def _compare_in_blocks(groups: DataFrame, texts: DataFrame, words: int) -> DataF
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
+    weight = F.greatest(F.lit(1 / BLOCK), F.col("n") / BLOCK_SHINGLES)
+    groups = groups.join(classes.select("id", weight.alias("weight")), "id").checkpoint()
     return (_blocks(groups).join(texts.withColumnRenamed("doc_id", "id"), "id")
             .groupBy("bundle", "line", "column").applyInArrow(compare, "a long, b long"))
 
@@ -241,7 +246,7 @@ def linked_classes(classes: DataFrame, texts: DataFrame, words: int) -> DataFram
              .select("a", "b").distinct())
     links = _confirmed(_may_be_similar(pairs, classes).checkpoint(), texts, words).checkpoint()
     groups = _worth_reading(_open_groups(lists, components(links)).checkpoint(), classes).checkpoint()
-    return components(links.unionByName(_compare_in_blocks(groups, texts, words).checkpoint()))
+    return components(links.unionByName(_compare_in_blocks(groups, classes, texts, words).checkpoint()))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
