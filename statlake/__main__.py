@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from statlake.plans import listing, mirror, population, reports, series
+from statlake.plans import file_reports, listing, mirror, population, reports, series
 
 MODULES = (series, population, listing, mirror, reports)
 

@@ -64,13 +64,12 @@ def nonblank(col: Column | str) -> Column:
 
 
 def url_folder(base_url: Column | str) -> Column:
-    """A directory's object folder: its URL without the scheme (``https://``) and trailing ``/``.
+    """A directory's object folder: its URL without a leading ``https://`` and a trailing ``/``.
 
-    Other schemes are stripped the same way, with the slashes after them, so
-    ``file:///data/d1/`` gives ``data/d1``.
+    Other schemes stay, as in ``http://host/data``, so that the two never share objects.
     """
     c = F.col(base_url) if isinstance(base_url, str) else base_url
-    return F.regexp_replace(F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*://+", ""), r"/$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^https://", ""), "/$", "")
 
 
 def object_key(folder: Column, name: Column) -> Column:

@@ -185,7 +185,7 @@ def query_string(docs: DataFrame) -> DataFrame:
     query = F.when(F.col("endpoint").contains("?"), F.regexp_extract("endpoint", r"(?s)\?(.*)$", 1))
     pairs = F.filter(F.split(query, "&"), lambda p: p != "")
     def decoded(text):
-        return F.coalesce(F.try_url_decode(text), text)
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     params = F.transform(pairs, lambda p: F.struct(
         decoded(F.substring_index(p, "=", 1)).alias("key"),

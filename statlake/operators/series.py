@@ -10,7 +10,9 @@ works on those few rows per series only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.text import (
@@ -20,6 +22,7 @@ from statlake.sources.series import clean_series, keyed_lines
 
 QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
 ANNUAL_PERIOD = "Q05"
+LINE_KEYS = ["series_id", "year", "period"]
 
 
 def yearly_sums(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -32,20 +35,23 @@ def yearly_sums(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
     return sum_years(keyed_lines(raw, periods))
 
 
-def exact_sums(lines: DataFrame) -> DataFrame:
+def exact_sums(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Group exact-decimal lines by (series_id, year): decimal value sum (0 when all null), n_lines.
 
+    Columns named in ``by`` are further keys, for series of several files or sources.
+
     With a column ``used``, only lines where it is true count.  The keys returned
     depend on the line count, so Spark cannot move a later filter on them below
     the strict reading of values: an unreadable value fails the job on any line.
     """
     used = F.col("used") if "used" in lines.columns else F.lit(True)
-    sums = (lines.groupBy("series_id", "year")
+    keys = [*by, "series_id", "year"]
+    sums = (lines.groupBy(*keys)
             .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"),
                  F.count_if(used).alias("n_lines")))
     counted = F.col("n_lines") > 0
     return sums.filter(counted).select(
-        *(F.when(counted, F.col(key)).alias(key) for key in ("series_id", "year")), "value", "n_lines")
+        *(F.when(counted, F.col(key)).alias(key) for key in keys), "value", "n_lines")
 
 
 def sum_years(lines: DataFrame) -> DataFrame:
@@ -72,17 +78,17 @@ def best_year_of_exact(lines: DataFrame) -> DataFrame:
     return best_of_sums(sums.select("series_id", "year", "value"))
 
 
-def best_of_sums(sums: DataFrame) -> DataFrame:
+def best_of_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose value equals their series' largest value; null years dropped after.
 
     The comparison runs on the sums as given (exact decimals for the exact
     reports), and the value is returned as a double.
     """
-    top = F.max("value").over(Window.partitionBy("series_id"))
+    top = F.max("value").over(Window.partitionBy(*by, "series_id"))
     return (sums.filter(nonblank("series_id"))
             .withColumn("_top", top)
             .filter((F.col("value") == F.col("_top")) & F.col("year").isNotNull())
-            .select("series_id", "year", F.col("value").cast("double").alias("value")))
+            .select(*by, "series_id", "year", F.col("value").cast("double").alias("value")))
 
 
 def best_year(raw: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -206,17 +212,26 @@ def current_lines(raw: DataFrame) -> DataFrame:
     computed partially on the map side, so repeated keys collapse before the
     shuffle.
     """
-    lines = (clean_series(raw)
-             .filter(nonblank("series_id") & F.col("year").isNotNull() & nonblank("period")))
-    return latest_by_key(lines)
+    return latest_by_key(clean_series(raw))
 
 
 def latest_by_key(lines: DataFrame) -> DataFrame:
     """Keep the greatest ``line_no`` per (series_id, year, period)."""
-    keys = ["series_id", "year", "period"]
     winner = F.max_by(F.struct("value", "footnote_codes", "line_no"), F.col("line_no"))
-    return (lines.groupBy(*keys).agg(winner.alias("w"))
-            .select(*keys, "w.value", "w.footnote_codes", "w.line_no"))
+    return _whole_keys(lines, winner.alias("w")).select(*LINE_KEYS, "w.value", "w.footnote_codes", "w.line_no")
+
+
+def _whole_keys(lines: DataFrame, winner: Column) -> DataFrame:
+    """``winner`` for each (series_id, year, period) without an empty part.
+
+    The keys returned depend on a count of values, so Spark reads the value of every line, and
+    fails on an unreadable one, before it leaves out any key.
+    """
+    found = lines.groupBy(*LINE_KEYS).agg(winner, F.count(F.lit(1)).alias("_n"), F.count("value").alias("_values"))
+    counted = F.col("_n") >= F.col("_values")
+    kept = found.filter(counted).select(*(F.when(counted, F.col(k)).alias(k) for k in LINE_KEYS),
+                                        *(c for c in found.columns if c not in (*LINE_KEYS, "_n", "_values")))
+    return kept.filter(nonblank("series_id") & F.col("year").isNotNull() & nonblank("period"))
 
 
 def current_values(raw: DataFrame) -> DataFrame:
@@ -226,10 +241,7 @@ def current_values(raw: DataFrame) -> DataFrame:
     and a long) and Spark uses a hash aggregate; ``current_lines`` keeps the
     whole winning line.
     """
-    lines = (clean_series(raw)
-             .filter(nonblank("series_id") & F.col("year").isNotNull() & nonblank("period")))
-    return (lines.groupBy("series_id", "year", "period")
-            .agg(F.max_by("value", "line_no").alias("value")))
+    return _whole_keys(clean_series(raw), F.max_by("value", "line_no").alias("value"))
 
 
 def best_year_of_current(curated: DataFrame) -> DataFrame:

@@ -9,15 +9,10 @@ null equal to null; a different URL alone is no change.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from statlake.functions.text import is_storable_name, object_key, url_folder
-from statlake.session import ensure_python_tasks
+from statlake.functions.text import object_key, url_folder
 from statlake.sources.listing import newest_manifest, page_entries
 
 ADDED, CHANGED, DELETED, UNCHANGED = "added", "changed", "deleted", "unchanged"
@@ -166,167 +161,6 @@ def listing_change_history(entries: DataFrame, pages: DataFrame,
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]))
 
 
-REPLAY_SCHEMA = T.StructType([
-    T.StructField("dir_url", T.StringType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("n_added", T.LongType()),
-    T.StructField("n_changed", T.LongType()),
-    T.StructField("n_deleted", T.LongType()),
-    T.StructField("rewritten", T.BooleanType()),
-])
-_REPLAY_ARROW = pa.schema([("dir_url", pa.string()), ("page_id", pa.int64()),
-                           ("outcome", pa.string()), ("n_added", pa.int64()),
-                           ("n_changed", pa.int64()), ("n_deleted", pa.int64()),
-                           ("rewritten", pa.bool_())])
-
-_MANIFEST_ROW, _PAGE_ROW, _ENTRY_ROW = 0, 1, 2
-
-
-def compare_listing(page: dict, stored: dict) -> tuple[int, int, int, bool]:
-    """(added, changed, deleted, needed fetch failed) of a page against a stored listing.
-
-    ``page`` maps name → (info, fetch_ok); ``stored`` maps name → info.
-    """
-    added = changed = 0
-    failed = False
-    for name, (info, ok) in page.items():
-        if name not in stored:
-            added += 1
-        elif stored[name] != info:
-            changed += 1
-        else:
-            continue
-        failed = failed or not ok
-    deleted = sum(1 for name in stored if name not in page)
-    return added, changed, deleted, failed
-
-
-def run_outcome(page: dict, stored: dict, allow_empty: bool = False) -> tuple:
-    """Outcome of one sync run: (outcome, added, changed, deleted, rewritten)."""
-    added, changed, deleted, failed = compare_listing(page, stored)
-    if not page and stored and not allow_empty:
-        outcome = REFUSED
-    elif failed:
-        outcome = FAILED
-    else:
-        outcome = APPLIED
-    rewritten = outcome == APPLIED and (added + changed + deleted) > 0
-    return outcome, added, changed, deleted, rewritten
-
-
-def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk rows sorted by (dir_url, seg, kind of row, fetched_at, page_id) and replay runs.
-
-    Each (dir_url, seg) group starts with its state rows (the manifest carried
-    into the segment), then page headers each followed by the page's entries.
-    Only the carried manifest and the page being read are held in memory.
-    """
-    out: list[dict] = []
-    group = None
-    stored: dict = {}
-    page_id = None
-    page: dict = {}
-
-    def finish_page():
-        nonlocal stored
-        if page_id is None:
-            return
-        outcome, added, changed, deleted, rewritten = run_outcome(page, stored)
-        out.append({"dir_url": group[0], "page_id": page_id, "outcome": outcome,
-                    "n_added": added, "n_changed": changed, "n_deleted": deleted,
-                    "rewritten": rewritten})
-        if rewritten:
-            stored = {name: info for name, (info, _) in page.items()}
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        for dir_url, seg, kind, pid, name, info, ok in zip(
-                cols["dir_url"], cols["seg"], cols["kind"], cols["page_id"], cols["name"],
-                cols["info"], cols["fetch_ok"]):
-            if (dir_url, seg) != group:
-                finish_page()
-                group, stored, page_id, page = (dir_url, seg), {}, None, {}
-            if kind == _MANIFEST_ROW:
-                stored[name] = info
-            elif kind == _PAGE_ROW:
-                finish_page()
-                page_id, page = pid, {}
-            else:
-                page[name] = (info, bool(ok))
-        if len(out) >= 1024:
-            yield pa.RecordBatch.from_pylist(out, schema=_REPLAY_ARROW)
-            out = []
-    finish_page()
-    if out:
-        yield pa.RecordBatch.from_pylist(out, schema=_REPLAY_ARROW)
-
-
-def replay_sync_history(entries: DataFrame, pages: DataFrame, manifests: DataFrame,
-                        fetch_ok: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Replay every directory's daily syncs over its pages, carrying the manifest.
-
-    A run depends on the manifest left by the runs before it, but not beyond
-    the last *clean* page: a page with entries whose fetches all succeed is
-    always applied, and afterwards the carried manifest equals its listing.
-    Clean pages therefore cut each directory's history into segments that
-    are replayed independently: segment k starts from the listing of its
-    clean page (segment 0 from the stored manifest) and ends with the next
-    clean page, whose row it emits.  Rows are partitioned by (directory,
-    segment), so a directory with a long history spreads over many tasks;
-    within a segment the replay streams through sorted rows holding one page
-    and one manifest at a time.  ``fetch_ok`` has (url, ok) for listed URLs.
-    """
-    spark = pages.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    page_rows = pages.select(F.col("base_url").alias("dir_url"), "page_id", "fetched_at")
-    listed = (entries.join(page_rows, "page_id")
-              .join(fetch_ok, "url", "left")
-              .select("dir_url", "page_id", "fetched_at", "name", "info",
-                      F.coalesce("ok", F.lit(False)).alias("fetch_ok"))
-              .checkpoint(eager=True))
-    stats = listed.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.col("fetch_ok").cast("int")).alias("_all_ok"))
-    order = (Window.partitionBy("dir_url").orderBy("fetched_at", "page_id")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    clean = (F.coalesce("_n", F.lit(0)) > 0) & (F.coalesce("_all_ok", F.lit(0)) == 1)
-    sequence = (page_rows.join(stats, "page_id", "left")
-                .withColumn("clean", clean)
-                .withColumn("seg", F.sum(F.col("clean").cast("int")).over(order))
-                .withColumn("out_seg", F.when(F.col("clean"), F.col("seg") - 1)
-                            .otherwise(F.col("seg")))
-                .select("dir_url", "page_id", "fetched_at", "clean", "seg", "out_seg")
-                .checkpoint(eager=True))
-    columns = ["dir_url", "seg", "kind", "fetched_at", "page_id", "name", "info", "fetch_ok"]
-    placed = listed.join(sequence.select("page_id", "clean", "seg", "out_seg"), "page_id")
-    entry_rows = placed.select("dir_url", F.col("out_seg").alias("seg"),
-                               F.lit(_ENTRY_ROW).alias("kind"), "fetched_at", "page_id",
-                               "name", "info", "fetch_ok")
-    start_rows = placed.filter("clean").select(
-        "dir_url", "seg", F.lit(_MANIFEST_ROW).alias("kind"),
-        F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("bigint").alias("page_id"), "name", "info",
-        F.lit(None).cast("boolean").alias("fetch_ok"))
-    header_rows = sequence.select(
-        "dir_url", F.col("out_seg").alias("seg"), F.lit(_PAGE_ROW).alias("kind"),
-        "fetched_at", "page_id", F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("string").alias("info"), F.lit(None).cast("boolean").alias("fetch_ok"))
-    stored_rows = (newest_manifest(manifests)
-                   .join(page_rows.select("dir_url").distinct(), "dir_url", "left_semi")
-                   .select("dir_url", F.lit(0).cast("bigint").alias("seg"),
-                           F.lit(_MANIFEST_ROW).alias("kind"),
-                           F.lit(None).cast("timestamp").alias("fetched_at"),
-                           F.lit(None).cast("bigint").alias("page_id"), "name", "info",
-                           F.lit(None).cast("boolean").alias("fetch_ok")))
-    rows = (stored_rows.select(*columns).unionByName(start_rows.select(*columns))
-            .unionByName(header_rows.select(*columns)).unionByName(entry_rows.select(*columns)))
-    ordered = (rows.repartition(n, "dir_url", "seg")
-               .sortWithinPartitions("dir_url", "seg", F.col("kind") != _MANIFEST_ROW,
-                                     "fetched_at", "page_id", "kind"))
-    ensure_python_tasks(spark)
-    return ordered.mapInArrow(_replay_batches, REPLAY_SCHEMA)
-
-
 def parsed_entries(pages: DataFrame) -> DataFrame:
     """Parsed entries of every page, saved once in a reliable checkpoint for reuse."""
     return page_entries(pages).select("page_id", "name", "url", "info").checkpoint(eager=True)

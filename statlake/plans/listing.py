@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.text import unsafe_name_reason
 from statlake.operators import sync as ops
+from statlake.operators.replay import History
 from statlake.sources import listing as src
 from statlake.sources.tables import LISTING_PAGES, MANIFESTS, REMOTE_FILES, read_table
 from statlake.sources.web import TableWeb
@@ -146,14 +147,21 @@ def listing_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.listing_change_history(entries, pages, read_table(spark, tables_dir, MANIFESTS))
 
 
+def _history(spark: SparkSession, tables_dir: str) -> History:
+    pages = _pages(spark, tables_dir)
+    fetch_ok = read_table(spark, tables_dir, REMOTE_FILES).select("url", (F.col("status") == 200).alias("ok"))
+    return History(ops.parsed_entries(pages), pages, read_table(spark, tables_dir, MANIFESTS), fetch_ok)
+
+
 def replay_sync_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every directory's daily syncs replayed over its pages."""
-    pages = _pages(spark, tables_dir)
-    entries = ops.parsed_entries(pages)
-    responses = read_table(spark, tables_dir, REMOTE_FILES)
-    fetch_ok = responses.select("url", (F.col("status") == 200).alias("ok"))
-    return ops.replay_sync_history(entries, pages, read_table(spark, tables_dir, MANIFESTS),
-                                   fetch_ok)
+    return _history(spark, tables_dir).outcomes()
+
+
+def sync_replay_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes that the replayed syncs of each directory write, and the bytes still there at the end."""
+    sizes = read_table(spark, tables_dir, REMOTE_FILES).select("url", F.octet_length("content").cast("long").alias("n_bytes"))
+    return _history(spark, tables_dir).bytes_written(sizes)
 
 
 READ_MANIFEST_SQL = """

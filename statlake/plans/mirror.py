@@ -31,14 +31,13 @@ from pyspark.sql import functions as F
 from statlake.functions.text import is_storable_name, object_key, query_string_url, url_folder
 from statlake.operators import population as population_ops
 from statlake.operators import sync as ops
-from statlake.operators.series_files import load_series_files
 from statlake.plans.listing import SyncInputs
 from statlake.session import fresh_dir
 from statlake.sinks.objects import (
-    delete_objects, move_objects, read_objects, stage_fetched, write_objects,
+    delete_objects, move_objects, read_objects, write_objects,
 )
 from statlake.sinks.tables import filesystem_of, write_version
-from statlake.sources.listing import fetch_pages, latest_listing
+from statlake.sources.listing import fetch_pages
 from statlake.sources.tables import (
     LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, REMOTE_PAGES, read_table,
 )
@@ -148,9 +147,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
     wanted = ops.files_to_fetch(plan)
     staged_key = F.concat(F.lit(f"{staging}/"),
                           F.sha2(F.concat_ws("\u0000", "dir_url", "name"), 256))
-    fetched = web.fetch(wanted).withColumn("staged_key", staged_key)
-    staged = stage_fetched(fetched.select("dir_url", "name", "url", "status", "content",
-                                          "staged_key"), store_root)
+    staged = web.store(wanted.select("dir_url", "name", "url", staged_key.alias("staged_key")), store_root)
 
     outcomes = ops.outcomes(plan, directories, staged.select("dir_url", "name", "status"),
                             allow_empty).checkpoint(eager=True)
@@ -244,15 +241,6 @@ def sync_from_web(spark: SparkSession, tables_dir: str, time_limit_ms: int = 20_
                             fresh_dir(spark, "mirror"), fresh_dir(spark, "manifests"))
 
 
-def load_mirrored_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The lines of every series file that a first sync mirrors; unreadable files are listed apart."""
-    listed = latest_listing(read_table(spark, tables_dir, LISTING_PAGES))
-    wanted = listed.filter(F.col("name").contains(".values.") & is_storable_name("name"))
-    web = TableWeb(read_table(spark, tables_dir, REMOTE_FILES))
-    files = web.fetch(wanted.select("dir_url", "name", "url")).filter("status = 200")
-    return load_series_files(files, out_dir or fresh_dir(spark, "mirrored-series"))[0]
-
-
 def write_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the manifest versions one sync writes (read back from the store)."""
     result = _run(spark, tables_dir)

@@ -1,7 +1,7 @@
 """An object store on any file system pyarrow can reach (local, HDFS, S3, GCS).
 
-Objects are written, read and deleted on the executors, one Arrow batch of
-keys at a time; payloads never pass through the driver.  A write goes to a
+Objects are written, read and deleted on the executors, one object at a time and
+in blocks; payloads never pass through the driver.  A write goes to a
 hidden temporary name in the target folder and is then renamed over the key,
 so a retried or killed task never leaves a partial object at a key.
 """
@@ -9,8 +9,9 @@ so a retried or killed task never leaves a partial object at a key.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -28,21 +29,49 @@ WRITTEN_SCHEMA = T.StructType([
 _WRITTEN_ARROW = pa.schema([("key", pa.string()), ("n_bytes", pa.int64()), ("md5", pa.string())])
 
 
-def _object_path(base: str, key: str) -> str:
-    parts = key.split("/")
-    if key.startswith("/") or any(part in ("", ".", "..") for part in parts) or "\\" in key:
+def object_path(base: str, key: str) -> str:
+    """Where the object with this key lies below ``base``.
+
+    A key may begin with a scheme, as in ``http://host/name``; it is a folder of its own.
+    """
+    parts = re.sub("^([A-Za-z][A-Za-z0-9+.-]*:)//+", r"\1/", key).split("/")
+    if any(part in ("", ".", "..") for part in parts) or "\\" in key:
         raise ValueError(f"object key would leave the store: {key!r}")
-    return f"{base.rstrip('/')}/{key}"
+    return "/".join([base.rstrip("/"), *parts])
+
 
+def put_stream(filesystem: pafs.FileSystem, path: str, blocks: Iterable[bytes]) -> tuple[int, str]:
+    """Write blocks of bytes at ``path`` as they come; return their length and MD5.
 
-def put_object(filesystem: pafs.FileSystem, path: str, content: bytes) -> None:
-    """Write bytes at ``path`` through a temporary sibling and a rename."""
+    They go to a temporary sibling that is renamed at the end.  If a block fails to come or to be
+    written, the sibling is removed and ``path`` stays as it was.
+    """
     folder, _, name = path.rpartition("/")
     filesystem.create_dir(folder, recursive=True)
-    temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(temporary) as out:
-        out.write(content)
-    filesystem.move(temporary, path)
+    temporary = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    size, digest = 0, hashlib.md5()
+    try:
+        with filesystem.open_output_stream(temporary, compression=None) as out:
+            for block in blocks:
+                out.write(block)
+                size += len(block)
+                digest.update(block)
+        filesystem.move(temporary, path)
+    except BaseException:
+        if _is_stored(filesystem, temporary):
+            filesystem.delete_file(temporary)
+        raise
+    return size, digest.hexdigest()
+
+
+def _digest(filesystem: pafs.FileSystem, path: str) -> tuple[int, str]:
+    """Length and MD5 of a stored object, read in blocks."""
+    size, digest = 0, hashlib.md5()
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(1 << 20):
+            size += len(block)
+            digest.update(block)
+    return size, digest.hexdigest()
 
 
 def _is_stored(filesystem: pafs.FileSystem, path: str) -> bool:
@@ -53,19 +82,16 @@ def _writer(root: str, replace: bool):
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(root)
         for batch in batches:
-            keys, sizes, digests = [], [], []
-            for key, content in zip(batch.column("key").to_pylist(),
-                                    batch.column("content").to_pylist()):
-                data = content or b""
-                path = _object_path(base, key)
+            done = []
+            for key, content in zip(batch["key"], batch["content"], strict=True):
+                key, content = key.as_py(), content.as_py() or b""
+                path = object_path(base, key)
                 if replace or not _is_stored(filesystem, path):
-                    put_object(filesystem, path, data)
-                keys.append(key)
-                sizes.append(len(data))
-                digests.append(hashlib.md5(data).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.string())], schema=_WRITTEN_ARROW)
+                    size, digest = put_stream(filesystem, path, [content])
+                else:
+                    size, digest = len(content), hashlib.md5(content).hexdigest()
+                done.append({"key": key, "n_bytes": size, "md5": digest})
+            yield pa.RecordBatch.from_pylist(done, schema=_WRITTEN_ARROW)
     return write_batches
 
 
@@ -86,19 +112,13 @@ def _reader(root: str):
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(root)
         for batch in batches:
-            keys, sizes, digests = [], [], []
+            found = []
             for key in batch.column("key").to_pylist():
-                path = _object_path(base, key)
-                if not _is_stored(filesystem, path):
-                    continue
-                with filesystem.open_input_stream(path) as stream:
-                    data = stream.read()
-                keys.append(key)
-                sizes.append(len(data))
-                digests.append(hashlib.md5(data).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.string())], schema=_WRITTEN_ARROW)
+                path = object_path(base, key)
+                if _is_stored(filesystem, path):
+                    size, digest = _digest(filesystem, path)
+                    found.append({"key": key, "n_bytes": size, "md5": digest})
+            yield pa.RecordBatch.from_pylist(found, schema=_WRITTEN_ARROW)
     return read_batches
 
 
@@ -113,7 +133,7 @@ def _deleter(root: str, key_column: str):
         filesystem, base = filesystem_of(root)
         for batch in batches:
             for key in batch.column(key_column).to_pylist():
-                path = _object_path(base, key)
+                path = object_path(base, key)
                 info = filesystem.get_file_info(path)
                 if info.type == pafs.FileType.NotFound:
                     continue
@@ -135,21 +155,15 @@ def delete_objects(keys: DataFrame, root: str, key_column: str = "key") -> DataF
     return deleted.checkpoint(eager=True)
 
 
-def _md5_of(filesystem: pafs.FileSystem, path: str) -> str | None:
-    """The digest of a stored object; None where there is none."""
-    if not _is_stored(filesystem, path):
-        return None
-    with filesystem.open_input_stream(path) as stream:
-        return hashlib.md5(stream.read()).hexdigest()
-
-
-def _mover(root: str):
+def _mover(source_root: str, root: str):
     def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(root)
+        source_base = filesystem_of(source_root)[1]
         for batch in batches:
             for row in batch.select(["source_key", "key", "md5"]).to_pylist():
-                source, target = _object_path(base, row["source_key"]), _object_path(base, row["key"])
-                if not _is_stored(filesystem, source) and _md5_of(filesystem, target) == row["md5"]:
+                source, target = object_path(source_base, row["source_key"]), object_path(base, row["key"])
+                if (not _is_stored(filesystem, source) and _is_stored(filesystem, target)
+                        and _digest(filesystem, target)[1] == row["md5"]):
                     continue  # moved by an earlier attempt of this task
                 filesystem.create_dir(target.rpartition("/")[0], recursive=True)
                 filesystem.move(source, target)
@@ -157,14 +171,15 @@ def _mover(root: str):
     return move_batches
 
 
-def move_objects(moves: DataFrame, root: str) -> DataFrame:
+def move_objects(moves: DataFrame, root: str, source_root: str | None = None) -> DataFrame:
     """Rename every ``source_key`` object over ``key`` (replacing it); runs at once.
 
+    ``source_key`` lies below ``source_root``, which is ``root`` by default and on the same file system.
     ``md5`` is the object's digest: a source that is gone is no error if ``key`` holds
     that content already, so a repeated task or run ends well.
     """
     ensure_python_tasks(moves.sparkSession)
-    moved = moves.mapInArrow(_mover(located(root)), moves.schema)
+    moved = moves.mapInArrow(_mover(located(source_root or root), located(root)), moves.schema)
     return moved.checkpoint(eager=True)
 
 
@@ -172,22 +187,18 @@ def _stager(root: str):
     def stage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(root)
         for batch in batches:
-            cols = batch.to_pydict()
-            sizes, digests = [], []
-            for status, content, key in zip(cols["status"], cols["content"], cols["staged_key"]):
-                if status == 200:
-                    data = content or b""
-                    put_object(filesystem, _object_path(base, key), data)
-                    sizes.append(len(data))
-                    digests.append(hashlib.md5(data).hexdigest())
+            written = []
+            for status, content, key in zip(batch["status"], batch["content"], batch["staged_key"], strict=True):
+                if status.as_py() == 200:
+                    path = object_path(base, key.as_py())
+                    written.append(put_stream(filesystem, path, [content.as_py() or b""]))
                 else:
-                    sizes.append(None)
-                    digests.append(None)
-            keep = [name for name in batch.schema.names if name != "content"]
-            arrays = [batch.column(name) for name in keep]
+                    written.append((None, None))
+            kept = batch.drop_columns(["content"])
             yield pa.RecordBatch.from_arrays(
-                arrays + [pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-                names=keep + ["n_bytes", "md5"])
+                [*kept.columns, pa.array([n for n, _ in written], pa.int64()),
+                 pa.array([digest for _, digest in written], pa.string())],
+                names=[*kept.schema.names, "n_bytes", "md5"])
     return stage_batches
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from statlake.functions.links import extract_links, listing_entries
 from statlake.operators import sync as ops
+from statlake.operators.replay import History
 from statlake.sources import listing as src
 
 BASE = "https://files.example.test/pub/pr/"
@@ -130,11 +131,11 @@ def test_replay_carries_manifest_over_failures(spark):
     entries = src.page_entries(pages).select("page_id", "name", "url", "info")
     empty = spark.createDataFrame([], MANIFEST_SCHEMA)
     bad_then_good = spark.createDataFrame([(BASE + "f", False)], "url string, ok boolean")
-    got = [tuple(r) for r in ops.replay_sync_history(entries, pages, empty, bad_then_good)
+    got = [tuple(r) for r in History(entries, pages, empty, bad_then_good).outcomes()
            .orderBy("page_id").collect()]
     assert [(r[2], r[3], r[6]) for r in got] == [("failed", 1, False)] * 3
     good = spark.createDataFrame([(BASE + "f", True)], "url string, ok boolean")
-    got = [tuple(r)[2:] for r in ops.replay_sync_history(entries, pages, empty, good)
+    got = [tuple(r)[2:] for r in History(entries, pages, empty, good).outcomes()
            .orderBy("page_id").collect()]
     assert got == [("applied", 1, 0, 0, True), ("applied", 0, 1, 0, True),
                    ("applied", 0, 0, 0, False)]
@@ -153,7 +154,18 @@ def test_directory_sizes_from_info(spark):
     assert (got.n_files, got.n_sized, got.total_bytes, got.max_bytes) == (3, 2, 1500, 1200)
 
 
-def test_segmented_replay_equals_sequential_replay(spark, data_root):
+def run_outcome(page, stored):
+    """One run's outcome, counts and whether the manifest is replaced; ``page`` has name -> (info, loads)."""
+    added = [n for n in page if n not in stored]
+    changed = [n for n in page if n in stored and stored[n] != page[n][0]]
+    deleted = [n for n in stored if n not in page]
+    outcome = ("refused" if stored and not page else
+               "applied" if all(page[n][1] for n in added + changed) else "failed")
+    return (outcome, len(added), len(changed), len(deleted),
+            outcome == "applied" and bool(added or changed or deleted))
+
+
+def test_narrow_replay_equals_sequential_replay(spark, data_root):
     """The parallel replay against a plain page-by-page replay on landed pages."""
     import collections
     import os
@@ -166,7 +178,7 @@ def test_segmented_replay_equals_sequential_replay(spark, data_root):
     responses = spark.read.parquet(f"{folder}/remote_files.parquet")
     fetch_ok = responses.select("url", (F.col("status") == 200).alias("ok"))
     got = {r.page_id: tuple(r)[2:] for r in
-           ops.replay_sync_history(ops.parsed_entries(pages), pages, manifests, fetch_ok).collect()}
+           History(ops.parsed_entries(pages), pages, manifests, fetch_ok).outcomes().collect()}
     ok = {r.url: r.ok for r in fetch_ok.collect()}
     versions = collections.defaultdict(list)
     for r in manifests.collect():
@@ -182,7 +194,7 @@ def test_segmented_replay_equals_sequential_replay(spark, data_root):
         for r in sorted(rows, key=lambda r: (r.fetched_at, r.page_id)):
             page = {name: (info, ok.get(url, False))
                     for _, name, url, info in listing_entries(r.html, r.base_url)}
-            want[r.page_id] = ops.run_outcome(page, stored)
+            want[r.page_id] = run_outcome(page, stored)
             if want[r.page_id][4]:
                 stored = {name: info for name, (info, _) in page.items()}
     assert got == want

@@ -6,15 +6,18 @@ import json
 import os
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from statlake.operators.series_files import load_series_files
+from statlake.plans.file_reports import publish_file_reports
 from statlake.plans.mirror import store_snapshots, sync_mirror
 from statlake.plans.reports import run_reports
-from statlake.sinks.objects import move_objects, read_objects, write_objects
+from statlake.sinks.objects import move_objects, put_stream, read_objects, write_objects
 from statlake.sinks.pages import publish, read_csv, read_html_rows, stage_html_page, write_csv
 from statlake.sinks.tables import pyarrow_uri
 from statlake.sources.listing import file_versions, page_entries, read_manifest_store
-from statlake.sources.population import NATION_ENDPOINT
+from statlake.sources import stored_lines
+from statlake.sources.population import NATION_ENDPOINT, nation_snapshot
 from statlake.sources.series import read_tsv
 from statlake.sources.web import HttpWeb, TableWeb
 from statlake.streaming.population import DOC_SCHEMA
@@ -26,12 +29,77 @@ def test_only_whole_files_load(spark, scratch):
     files = {"good": HEADER + b'A1  \t2001\tQ01\t  1.5\t\r\n\nA"1\t 2002 \tQ02\t\tR\n', "none": b"", "head": HEADER,
              "bytes": HEADER + b"\xff\t2001\tQ01\t1\t\n", "short": HEADER + b"A\t2001\tQ01\t1\t\nA\t2001\n",
              "value": HEADER + b"A\t2001\tQ01\t-\t\n", "year": HEADER + b"A\t20x1\tQ01\t1\t\n", "column": b"a\tb\n1\t2\n"}
-    table = spark.createDataFrame([("d", n, bytearray(c)) for n, c in files.items()],
-                                  "dir_url string, name string, content binary")
-    lines, aside = load_series_files(table, f"{scratch}/loaded")
-    assert sorted(map(tuple, lines.drop("dir_url").collect())) == [
+    lines, judged = load_series_files(_stored(spark, files, scratch), scratch, f"{scratch}/loaded")
+    assert sorted(map(tuple, lines.drop("dir_url", "value_exact").collect())) == [
         ("good", 1, "A1", 2001, "Q01", 1.5, None), ("good", 2, 'A"1', 2002, "Q02", None, "R")]
-    assert {r.name for r in aside.collect()} == {"none", "bytes", "short", "value", "year", "column"}
+    assert {r.name for r in judged.filter("problem IS NOT NULL").collect()} == {
+        "none", "bytes", "short", "value", "year", "column"}
+
+
+def _stored(spark, files, store):
+    """Made-up files of one directory, written as objects below ``store``."""
+    rows = [("https://d/", n, f"d/{n}", bytearray(c)) for n, c in files.items()]
+    table = spark.createDataFrame(rows, "dir_url string, name string, key string, content binary")
+    write_objects(table, store)
+    return table.drop("content")
+
+
+def test_files_read_in_splits_are_whole(spark, scratch, monkeypatch):
+    """Splits end within lines, line breaks and blank lines; one bad line far behind sets its file aside."""
+    lines = [f"S{k}\t{1990 + k % 30}\tQ01\t{k}.5\t\r\n" + "\n" * (k % 3) for k in range(3000)]
+    good = (HEADER.decode() + "".join(lines)).encode()
+    files = _stored(spark, {"good": good, "bad": good + b"S\t2001\tQ01\tx\t\n", "_one": HEADER + b"A\t2001\tQ01\t1\t"}, scratch)
+    for size in (100, 4099, 1 << 20):
+        monkeypatch.setattr(stored_lines, "SPLIT_BYTES", size)
+        loaded, judged = load_series_files(files, scratch, f"{scratch}/loaded-{size}")
+        rows = loaded.filter("name = 'good'").orderBy("row_no").collect()
+        assert [(r.row_no, r.series_id, r.value) for r in rows] == [(k + 1, f"S{k}", k + 0.5) for k in range(3000)]
+        assert {r.name: r.problem for r in judged.collect()} == {"good": None, "_one": None, "bad": "unreadable value"}
+        assert loaded.filter("name = '_one'").first().value == 1
+
+
+def test_reports_of_each_file_stand_alone(spark, scratch):
+    """Two files with one series are reported apart; a file that breaks later keeps its earlier pages."""
+    def publish_all(files, population):
+        store, out = f"{scratch}/store-{population}", f"{scratch}/loaded-{population}"
+        lines, judged = load_series_files(_stored(spark, files, store), store, out)
+        docs = _snapshots(spark, population)
+        best, pages = publish_file_reports(lines, judged.filter("problem IS NULL").select("dir_url", "name"),
+                                           nation_snapshot(docs), f"{scratch}/pages")
+        return sorted(map(tuple, best.drop("dir_url").collect())), {r.page: r.n_rows for r in pages.collect()}
+
+    def page(name, number):
+        rows = read_html_rows(spark, f"{scratch}/pages/d/{name}/report_{number}.html").orderBy("_line")
+        return [r.cells for r in rows.collect()]
+
+    first = HEADER + b"PRS30006032\t2015\tQ01\t2.5\t\nPRS30006032\t2016\tQ01\t1\t\nB\t2016\tQ02\t0.1\t\n"
+    second = HEADER + b"PRS30006032\t2016\tQ01\t9\t\n"
+    best, pages = publish_all({"a": first, "b": second, "none": HEADER}, 10)
+    assert best == [("a", "B", 2016, 0.1), ("a", "PRS30006032", 2015, 2.5), ("b", "PRS30006032", 2016, 9.0)]
+    assert pages == {f"d/{n}/report_{k}.html": rows for n, counts in
+                     {"a": (1, 2, 2), "b": (1, 1, 1), "none": (1, 0, 0)}.items() for k, rows in enumerate(counts, 1)}
+    assert page("a", 1) == page("none", 1) and page("a", 1)[0][:2] == ["N", "11.0"]
+    assert page("a", 3) == [["PRS30006032", "2015", "Q01", "2.5", "10"], ["PRS30006032", "2016", "Q01", "1.0", "12"]]
+    best, _ = publish_all({"a": first + b"broken\n", "b": second}, 20)
+    assert [r[0] for r in best] == ["b"]
+    assert page("a", 1)[0][1] == "11.0" and page("b", 1)[0][1] == "21.0"
+
+
+def test_a_broken_response_leaves_no_object(spark, tmp_path):
+    """Files are streamed into the store; one whose source fails half way leaves nothing."""
+    (tmp_path / "big").write_bytes(b"0123456789abcdef" * (1 << 18))
+    urls = spark.createDataFrame([(f"file://{tmp_path}/{n}", f"d/{n}") for n in ("big", "none")], "url string, staged_key string")
+    stored = {r.staged_key: r for r in HttpWeb(allow_file_scheme=True).store(urls, f"{tmp_path}/store").collect()}
+    assert stored["d/big"].n_bytes == 1 << 22 and stored["d/none"].status is None
+    assert stored["d/big"].md5 == hashlib.md5((tmp_path / "big").read_bytes()).hexdigest()
+
+    def half():
+        yield b"x" * 1000
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        put_stream(LocalFileSystem(), f"{tmp_path}/store/d/big", half())
+    assert os.listdir(f"{tmp_path}/store/d") == ["big"] and os.path.getsize(f"{tmp_path}/store/d/big") == 1 << 22
 
 
 def _pages(spark, listings):
