@@ -66,10 +66,11 @@ def nonblank(col: Column | str) -> Column:
 def url_folder(base_url: Column | str) -> Column:
     """A directory's object folder: its URL without a leading ``https://`` and a trailing ``/``.
 
-    Other schemes stay, as in ``http://host/data``, so that the two never share objects.
+    ``http://`` stays, so that the two schemes of a host never share objects; a local file's folder
+    is its path.
     """
     c = F.col(base_url) if isinstance(base_url, str) else base_url
-    return F.regexp_replace(F.regexp_replace(c, "^https://", ""), "/$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^(https://|file:/+)", ""), "/$", "")
 
 
 def object_key(folder: Column, name: Column) -> Column:

@@ -12,6 +12,7 @@ from statlake.functions.text import (
     html_escape, html_unescape, object_key, query_string_url, strict_decimal, strict_double,
     strip_ws, unsafe_name_reason, url_folder,
 )
+from statlake.sinks.objects import object_path
 
 WHITESPACE = " \t\r\n  　  "
 
@@ -83,3 +84,9 @@ def test_query_string_encodes_like_rfc3986(spark):
     empty = df.select(query_string_url(F.col("base"), F.array().cast(
         "array<struct<key:string,value:string>>"))).first()[0]
     assert empty == "https://api.example/x"
+
+
+def test_folders_of_both_schemes_stay_apart(spark):
+    urls = spark.createDataFrame([("https://h/d/",), ("http://h/d/",), ("file:///srv/d/",)], "u string")
+    assert [r[0] for r in urls.select(url_folder("u")).collect()] == ["h/d", "http://h/d", "srv/d"]
+    assert object_path("/store", "http://h/d/a") == "/store/http:/h/d/a"
