@@ -60,22 +60,30 @@ def snapshot_reports(series: DataFrame, snapshot: DataFrame, series_id: str = "P
     return {REPORT_1: (report_1, ["Nation"]), REPORT_3: (report_3, ["year", "value"])}
 
 
-def reports(series: DataFrame, snapshot: DataFrame, **options) -> dict[str, tuple]:
-    """All three reports on a staged series table and a one-row snapshot (doc_id, data)."""
+def best_years(series: DataFrame) -> DataFrame:
+    """The report that depends on the staged series table alone: the best year of every series."""
+    return series_ops.best_year_of_exact(series)
+
+
+def reports(series: DataFrame, snapshot: DataFrame, best: DataFrame | None = None, **options) -> dict[str, tuple]:
+    """All three reports on a staged series table and a one-row snapshot (doc_id, data).
+
+    ``best`` holds the rows of :func:`best_years` if they are known already.
+    """
     pages = snapshot_reports(series, snapshot, **options)
-    pages[REPORT_2] = (series_ops.best_year_of_exact(series), ["series_id", "year"])
+    pages[REPORT_2] = (best_years(series) if best is None else best, ["series_id", "year"])
     return dict(sorted(pages.items()))
 
 
 def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
-                    target_dir: str, count_rows: bool = True) -> DataFrame | None:
+                    target_dir: str, count_rows: bool = True, best: DataFrame | None = None) -> DataFrame | None:
     """Stage all three pages, then publish them; one row per page with its data rows.
 
     Without ``count_rows`` nothing is read back and None is returned.  The
     independent pages are computed as concurrent Spark jobs.
     """
     staging = fresh_dir(spark, "report-staging")
-    pages = reports(series, snapshot)
+    pages = reports(series, snapshot, best)
     with ThreadPoolExecutor(max_workers=len(pages)) as pool:
         jobs = {name: pool.submit(stage_html_page, df, order, staging)
                 for name, (df, order) in pages.items()}

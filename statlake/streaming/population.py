@@ -4,20 +4,24 @@
 streaming aggregation state: ``max_by`` over (fetched_at, doc_id) ignores late
 older snapshots, and bodies without a data array never enter it.
 
-``start_refresh`` republishes the three reports whenever a usable snapshot of
-the nation endpoint lands, always on the newest snapshot seen so far.
+``start_refresh`` republishes the three reports once for every usable snapshot of
+the nation endpoint that lands, each time on the newest snapshot seen up to it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from statlake.sinks.objects import put_stream
+from statlake.sinks.tables import filesystem_of
 from statlake.sources.population import NATION_ENDPOINT, range_summary, records, with_data
-from statlake.streaming.tables import append_batch, maybe_compact, read_batches, read_current
+from statlake.streaming.tables import append_batch, batch_folder, maybe_compact, read_batches, read_current
 
 DATA_TYPE = ("array<struct<`ID Nation`: string, Nation: string, `ID Year`: bigint, "
              "Year: string, Population: bigint, `Slug Nation`: string>>")
@@ -83,6 +87,8 @@ def snapshot_history_stream(spark: SparkSession, store_root: str,
 
 REFRESH_SCHEMA = ("doc_id bigint, snapshot_doc_id bigint, Nation string, "
                   "Average_Population double, Standard_Deviation double")
+LOG_SCHEMA = f"{REFRESH_SCHEMA}, snapshot_fetched_at timestamp, position int"
+LOG, PROGRESS = "log", "published.json"
 
 
 def _candidates(batch: DataFrame, previous: DataFrame | None, endpoint: str) -> DataFrame:
@@ -100,38 +106,48 @@ def _candidates(batch: DataFrame, previous: DataFrame | None, endpoint: str) ->
     return candidates
 
 
-def _refresh_rows(candidates: DataFrame, endpoint: str, start: int, end: int) -> DataFrame:
-    """Per triggering row, the snapshot in force and its report_1 values.
+def _arrivals(candidates: DataFrame, endpoint: str, start: int, end: int) -> DataFrame:
+    """One row per triggering row, numbered in doc_id order, with its report_1 values.
 
-    Rows are taken in doc_id order; the snapshot for a row is the newest
-    (fetched_at, doc_id) among the carried snapshot and the batch's usable rows
-    up to it.  The window holds one batch of one endpoint.
+    The snapshot in force for a row is the newest (fetched_at, doc_id) among the carried
+    snapshot and the batch's usable rows up to it.  The window holds one batch of one endpoint.
     """
-    upto = Window.partitionBy(F.lit(endpoint)).orderBy(
-        F.col("_prior").desc(), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = candidates.withColumn(
-        "_best", F.max(F.struct("fetched_at", "doc_id")).over(upto))
-    triggers = ranked.filter(~F.col("_prior")).select(
-        "doc_id", F.col("_best.doc_id").alias("snapshot_doc_id"))
-    summaries = candidates.select(
-        F.col("doc_id").alias("snapshot_doc_id"),
-        range_summary(F.col("data"), start, end).alias("s"))
-    return triggers.join(summaries, "snapshot_doc_id").select(
-        "doc_id", "snapshot_doc_id", "s.Nation", "s.Average_Population", "s.Standard_Deviation")
+    by_arrival = Window.partitionBy(F.lit(endpoint)).orderBy(F.col("_prior").desc(), "doc_id", "fetched_at")
+    in_force = F.max(F.struct("fetched_at", "doc_id", "s")).over(
+        by_arrival.rowsBetween(Window.unboundedPreceding, 0))
+    return (candidates.select("_prior", "doc_id", "fetched_at", range_summary(F.col("data"), start, end).alias("s"))
+            .select("_prior", "doc_id", in_force.alias("w"), F.row_number().over(by_arrival).alias("position"))
+            .filter(~F.col("_prior"))
+            .select("doc_id", F.col("w.doc_id").alias("snapshot_doc_id"), "w.s.Nation", "w.s.Average_Population",
+                    "w.s.Standard_Deviation", F.col("w.fetched_at").alias("snapshot_fetched_at"), "position"))
+
+
+def published_upto(table_dir: str) -> tuple[int, int]:
+    """Batch and position of the last published entry of the log; (-1, 0) before the first."""
+    filesystem, path = filesystem_of(f"{table_dir.rstrip('/')}/{PROGRESS}")
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        return -1, 0
+    with filesystem.open_input_stream(path) as stored:
+        batch, position = json.loads(stored.read())
+    return batch, position
 
 
 def start_refresh(docs: DataFrame, series: Callable[[], DataFrame], pages_dir: str, table_dir: str,
                   checkpoint_dir: str, endpoint: str = NATION_ENDPOINT, start: int = 2013,
                   end: int = 2018, available_now: bool = True) -> StreamingQuery:
-    """Republish the reports whenever a usable snapshot of ``endpoint`` lands.
+    """Republish the reports for every usable snapshot of ``endpoint`` that lands, one after the other.
+
+    A batch first adds its snapshots to the publication log in ``table_dir``, then works the log
+    off in doc_id order.  The last published entry is noted after each publication, so a run that
+    was stopped goes on with the entry it was at; only that one may be published twice.
 
     ``series`` returns the staged series table (see :func:`statlake.plans.reports.stage_series`).
-    It is called on every refresh, so all three reports show the series as they are then.  A batch without a triggering row publishes nothing.  ``table_dir`` keeps,
-    per batch, the refresh rows and the newest snapshot seen so far.
+    It is called once per batch with an open entry, and the best years are computed once from it.
+    A batch without a usable snapshot publishes nothing.
     """
-    from statlake.plans.reports import publish_reports
+    from statlake.plans.reports import best_years, publish_reports
 
-    refresh_dir = f"{table_dir.rstrip('/')}/refreshes"
+    log_dir = f"{table_dir.rstrip('/')}/{LOG}"
     state_dir = f"{table_dir.rstrip('/')}/newest"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -144,11 +160,22 @@ def start_refresh(docs: DataFrame, series: Callable[[], DataFrame], pages_dir: s
         candidates = _candidates(batch, previous, endpoint).checkpoint(eager=True)
         if candidates.filter(~F.col("_prior")).isEmpty():
             return
-        rows = _refresh_rows(candidates, endpoint, start, end)
+        append_batch(_arrivals(candidates, endpoint, start, end), log_dir, batch_id)
+        done_batch, done = published_upto(table_dir)
+        log = spark.read.schema(LOG_SCHEMA).parquet(batch_folder(log_dir, batch_id))
+        entries = log.filter(F.col("position") > (done if done_batch == batch_id else 0)).orderBy("position")
+        best = None
+        for entry in entries.toLocalIterator():
+            if best is None:
+                staged = series()
+                best = best_years(staged).checkpoint()
+            snapshot = candidates.filter(F.col("doc_id").eqNullSafe(entry.snapshot_doc_id)
+                                         & F.col("fetched_at").eqNullSafe(entry.snapshot_fetched_at)).limit(1)
+            publish_reports(spark, staged, snapshot.select("doc_id", "data"), pages_dir, count_rows=False, best=best)
+            filesystem, path = filesystem_of(f"{table_dir.rstrip('/')}/{PROGRESS}")
+            put_stream(filesystem, path, [json.dumps([batch_id, entry.position]).encode()])
         newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-                  .limit(1).select("doc_id", "fetched_at", "data").checkpoint(eager=True))
-        publish_reports(spark, series(), newest.select("doc_id", "data"), pages_dir, count_rows=False)
-        append_batch(rows, refresh_dir, batch_id)
+                  .limit(1).select("doc_id", "fetched_at", "data"))
         append_batch(newest, state_dir, batch_id)
 
     writer = (docs.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -159,8 +186,10 @@ def start_refresh(docs: DataFrame, series: Callable[[], DataFrame], pages_dir: s
 
 
 def refresh_results(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All refresh rows published so far."""
-    rows = read_batches(spark, f"{table_dir.rstrip('/')}/refreshes", REFRESH_SCHEMA)
-    if rows is None:
+    """The log entries published so far: each snapshot that landed, the one in force then, and report_1."""
+    log = read_batches(spark, f"{table_dir.rstrip('/')}/{LOG}", LOG_SCHEMA)
+    if log is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
-    return rows.drop("batch")
+    batch, position = published_upto(table_dir)
+    published = (F.col("batch") < batch) | ((F.col("batch") == batch) & (F.col("position") <= position))
+    return log.filter(published).drop("batch", "position", "snapshot_fetched_at")

@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from statlake.operators import series as series_ops
+from statlake.plans import reports
 from statlake.plans.reports import stage_series
 from statlake.sinks.pages import read_html_rows
 from statlake.streaming import listing as listing_stream
@@ -104,6 +107,46 @@ def test_refresh_publishes_only_on_new_snapshots(spark, scratch):
     assert report.cells == ["PRS30006032", "2016", "2.0"]
 
 
+def test_every_snapshot_of_a_batch_is_published_and_a_stopped_run_goes_on(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("PRS30006032", 2015, "Q01", "2", None, 1)], SERIES_SCHEMA)
+    series = stage_series(lines, os.path.join(scratch, "series"))
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    body = lambda pop: json.dumps({"data": [{"Nation": "N", "ID Year": 2015, "Population": pop}]})
+    snapshots = [(1, ENDPOINT, day, body(1)), (2, ENDPOINT, day - dt.timedelta(days=1), body(2)),
+                 (3, ENDPOINT, day + dt.timedelta(days=1), body(3)), (3, ENDPOINT, day + dt.timedelta(days=1), body(3)),
+                 (4, ENDPOINT, day, None)]
+    add_file(spark, snapshots, DOC_SCHEMA, folder, 0)
+    pages, table, checkpoint = (os.path.join(scratch, p) for p in ("pages", "table", "ckpt"))
+    used, publish = [], reports.publish_reports
+
+    def watched(spark, series, snapshot, *args, **options):
+        used.append(snapshot.first().doc_id)
+        if len(used) == 2:
+            raise OSError("stopped while publishing the second snapshot")
+        return publish(spark, series, snapshot, *args, **options)
+
+    monkeypatch.setattr(reports, "publish_reports", watched)
+
+    def run():
+        docs = spark.readStream.schema(DOC_SCHEMA).parquet(folder)
+        population_stream.start_refresh(docs, lambda: series, pages, table, checkpoint).awaitTermination()
+
+    def results():
+        return sorted((r.doc_id, r.snapshot_doc_id, r.Average_Population)
+                      for r in population_stream.refresh_results(spark, table).collect())
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert used == [1, 1] and results() == [(1, 1, 1.0)]
+    run()
+    assert used == [1, 1, 1, 3, 3]
+    assert results() == [(1, 1, 1.0), (2, 1, 1.0), (3, 3, 3.0), (3, 3, 3.0)]
+    run()
+    assert len(used) == 5
+
+
 def test_listing_plans_mark_stale_pages(spark, scratch):
     folder = os.path.join(scratch, "pages")
     os.makedirs(folder)
