@@ -20,12 +20,14 @@ from statlake.session import fresh_dir
 from statlake.sinks.pages import (
     publish, read_csv, read_html_rows, stage_html_page, write_csv,
 )
+from statlake.sinks.page_sets import page_header, page_rows, stage_pages
 from statlake.sources.population import (
     NATION_ENDPOINT, nation_snapshot, range_summary, records,
 )
 from statlake.sources.tables import POPULATION_DOCS, SERIES_ROWS, read_table, spread
 
 REPORT_1, REPORT_2, REPORT_3 = "report_1.html", "report_2.html", "report_3.html"
+REPORTS = (REPORT_1, REPORT_2, REPORT_3)
 
 
 def stage_series(raw: DataFrame, staging_dir: str) -> DataFrame:
@@ -60,30 +62,22 @@ def snapshot_reports(series: DataFrame, snapshot: DataFrame, series_id: str = "P
     return {REPORT_1: (report_1, ["Nation"]), REPORT_3: (report_3, ["year", "value"])}
 
 
-def best_years(series: DataFrame) -> DataFrame:
-    """The report that depends on the staged series table alone: the best year of every series."""
-    return series_ops.best_year_of_exact(series)
-
-
-def reports(series: DataFrame, snapshot: DataFrame, best: DataFrame | None = None, **options) -> dict[str, tuple]:
-    """All three reports on a staged series table and a one-row snapshot (doc_id, data).
-
-    ``best`` holds the rows of :func:`best_years` if they are known already.
-    """
+def reports(series: DataFrame, snapshot: DataFrame, **options) -> dict[str, tuple]:
+    """All three reports on a staged series table and a one-row snapshot (doc_id, data)."""
     pages = snapshot_reports(series, snapshot, **options)
-    pages[REPORT_2] = (best_years(series) if best is None else best, ["series_id", "year"])
+    pages[REPORT_2] = (series_ops.best_year_of_exact(series), ["series_id", "year"])
     return dict(sorted(pages.items()))
 
 
 def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
-                    target_dir: str, count_rows: bool = True, best: DataFrame | None = None) -> DataFrame | None:
+                    target_dir: str, count_rows: bool = True) -> DataFrame | None:
     """Stage all three pages, then publish them; one row per page with its data rows.
 
     Without ``count_rows`` nothing is read back and None is returned.  The
     independent pages are computed as concurrent Spark jobs.
     """
     staging = fresh_dir(spark, "report-staging")
-    pages = reports(series, snapshot, best)
+    pages = reports(series, snapshot)
     with ThreadPoolExecutor(max_workers=len(pages)) as pool:
         jobs = {name: pool.submit(stage_html_page, df, order, staging)
                 for name, (df, order) in pages.items()}
@@ -101,6 +95,31 @@ def publish_reports(spark: SparkSession, series: DataFrame, snapshot: DataFrame,
                                  "report string, n_rows bigint")
 
 
+def stage_report_sets(series: DataFrame, snapshots: DataFrame, same: dict[int, int], folder: str,
+                      series_id: str = "PRS30006032", period: str = "Q01") -> None:
+    """Write the three pages of many publications in one pass, as ``<folder>/pages/<publication>/<report>``.
+
+    ``snapshots`` has one row for each snapshot: ``shown`` (the first publication that shows it), report_1's
+    columns and ``data``.  ``same`` leads from each publication to that first one, whose rows it shares;
+    all of them share the best years, as they show the same ``series``.
+    """
+    spark = series.sparkSession
+    ranges = ["Nation", "Average_Population", "Standard_Deviation"]
+    best = series_ops.best_year_of_exact(series)
+    lookup = records(snapshots, ["shown"]).select("shown", F.col("ID_Year").alias("year"), "Population")
+    shown = F.explode(F.array(*(F.lit(n) for n in sorted(set(same.values())))))
+    chosen = (series.filter((F.col("series_id") == series_id) & (F.col("period") == period))
+              .select("series_id", "year", "period", "value", shown.alias("shown"))
+              .join(lookup, ["shown", "year"], "left"))
+    columns = {REPORT_1: ranges, REPORT_2: best.columns, REPORT_3: ["series_id", "year", "period", "value", "Population"]}
+    rows = (page_rows(snapshots, F.concat("shown", F.lit(f"/{REPORT_1}")), ranges)
+            .unionByName(page_rows(best, F.lit(REPORT_2), best.columns, "series_id", "year"))
+            .unionByName(page_rows(chosen, F.concat("shown", F.lit(f"/{REPORT_3}")), columns[REPORT_3], None, "year", "value")))
+    pages = [(f"{n}/{report}", page_header(names), report if report == REPORT_2 else f"{first}/{report}")
+             for n, first in same.items() for report, names in columns.items()]
+    stage_pages(spark.createDataFrame(pages, "page string, header string, rows_of string"), rows, folder)
+
+
 def run_reports(spark: SparkSession, raw: DataFrame, docs: DataFrame, target_dir: str,
                 endpoint: str = NATION_ENDPOINT) -> DataFrame:
     """Validate the series lines and the snapshot, compute the reports, publish them."""

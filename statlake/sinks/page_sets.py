@@ -89,13 +89,16 @@ def stage_pages(pages: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """Write every page of ``pages`` (page, header) with its ``rows`` below ``folder``.
 
     ``rows`` come from :func:`page_rows`; a page is named by a relative path.  A page without rows is
-    written too.  Returns page, staged (its place below ``folder``), md5 and n_rows, in a reliable checkpoint.
+    written too.  Pages that show the same rows name the page these are under in a column ``rows_of``.
+    Returns page, staged (its place below ``folder``), md5 and n_rows, in a reliable checkpoint.
     """
     ensure_python_tasks(pages.sparkSession)
     parts = (rows.repartitionByRange("page", *ORDER).sortWithinPartitions("page", *ORDER)
              .mapInArrow(_write_parts(located(folder)), "page string, part string, n_rows long").checkpoint())
     of_page = parts.groupBy("page").agg(F.array_sort(F.collect_list("part")).alias("parts"), F.sum("n_rows").alias("n_rows"))
-    return (pages.join(of_page, "page", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    if "rows_of" not in pages.columns:
+        pages = pages.withColumn("rows_of", F.col("page"))
+    return (pages.join(of_page.withColumnRenamed("page", "rows_of"), "rows_of", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
             .select("page", "header", "parts", "n_rows")
             .mapInArrow(_join_parts(located(folder)), "page string, staged string, md5 string, n_rows long").checkpoint())
 

@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from statlake.session import fresh_dir
 from statlake.sinks.objects import put_stream
+from statlake.sinks.pages import publish
 from statlake.sinks.tables import filesystem_of
 from statlake.sources.population import NATION_ENDPOINT, range_summary, records, with_data
-from statlake.streaming.tables import append_batch, batch_folder, maybe_compact, read_batches, read_current
+from statlake.streaming.tables import (
+    append_batch, batch_committed, batch_folder, maybe_compact, read_batches, read_current, read_last_batch,
+)
 
 DATA_TYPE = ("array<struct<`ID Nation`: string, Nation: string, `ID Year`: bigint, "
              "Year: string, Population: bigint, `Slug Nation`: string>>")
 SNAPSHOT_SCHEMA = f"endpoint string, doc_id bigint, fetched_at timestamp, data {DATA_TYPE}"
-STATE_SCHEMA = f"doc_id bigint, fetched_at timestamp, data {DATA_TYPE}"
 
 
 def newest_usable(docs: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def snapshot_history_stream(spark: SparkSession, store_root: str,
 
 REFRESH_SCHEMA = ("doc_id bigint, snapshot_doc_id bigint, Nation string, "
                   "Average_Population double, Standard_Deviation double")
-LOG_SCHEMA = f"{REFRESH_SCHEMA}, snapshot_fetched_at timestamp, position int"
+LOG_SCHEMA = f"{REFRESH_SCHEMA}, position int, fetched_at timestamp, data {DATA_TYPE}"
 LOG, PROGRESS = "log", "published.json"
 
 
@@ -107,19 +110,19 @@ def _candidates(batch: DataFrame, previous: DataFrame | None, endpoint: str) ->
 
 
 def _arrivals(candidates: DataFrame, endpoint: str, start: int, end: int) -> DataFrame:
-    """One row per triggering row, numbered in doc_id order, with its report_1 values.
+    """One log entry per triggering row, numbered in doc_id order, with the snapshot in force and its report_1.
 
-    The snapshot in force for a row is the newest (fetched_at, doc_id) among the carried
-    snapshot and the batch's usable rows up to it.  The window holds one batch of one endpoint.
+    That snapshot is the newest (fetched_at, doc_id) among the carried one and the batch's usable
+    rows up to the entry.  The window holds one batch of one endpoint.
     """
     by_arrival = Window.partitionBy(F.lit(endpoint)).orderBy(F.col("_prior").desc(), "doc_id", "fetched_at")
-    in_force = F.max(F.struct("fetched_at", "doc_id", "s")).over(
+    in_force = F.max(F.struct("fetched_at", "doc_id", "data")).over(
         by_arrival.rowsBetween(Window.unboundedPreceding, 0))
-    return (candidates.select("_prior", "doc_id", "fetched_at", range_summary(F.col("data"), start, end).alias("s"))
-            .select("_prior", "doc_id", in_force.alias("w"), F.row_number().over(by_arrival).alias("position"))
+    return (candidates.select("_prior", "doc_id", in_force.alias("w"), F.row_number().over(by_arrival).alias("position"))
             .filter(~F.col("_prior"))
-            .select("doc_id", F.col("w.doc_id").alias("snapshot_doc_id"), "w.s.Nation", "w.s.Average_Population",
-                    "w.s.Standard_Deviation", F.col("w.fetched_at").alias("snapshot_fetched_at"), "position"))
+            .withColumn("s", range_summary(F.col("w.data"), start, end))
+            .select("doc_id", F.col("w.doc_id").alias("snapshot_doc_id"), "s.Nation", "s.Average_Population",
+                    "s.Standard_Deviation", "position", "w.fetched_at", "w.data"))
 
 
 def published_upto(table_dir: str) -> tuple[int, int]:
@@ -137,46 +140,43 @@ def start_refresh(docs: DataFrame, series: Callable[[], DataFrame], pages_dir: s
                   end: int = 2018, available_now: bool = True) -> StreamingQuery:
     """Republish the reports for every usable snapshot of ``endpoint`` that lands, one after the other.
 
-    A batch first adds its snapshots to the publication log in ``table_dir``, then works the log
-    off in doc_id order.  The last published entry is noted after each publication, so a run that
-    was stopped goes on with the entry it was at; only that one may be published twice.
+    A batch first adds its snapshots to the publication log in ``table_dir``.  Then the pages of all its open
+    entries are written in one pass and put in place in doc_id order.  The last published entry is noted
+    each time, so a run that was stopped goes on with the entry it was at; only that one may be published twice.
 
     ``series`` returns the staged series table (see :func:`statlake.plans.reports.stage_series`).
-    It is called once per batch with an open entry, and the best years are computed once from it.
+    It is called once per batch, so all reports show the series as they are then.
     A batch without a usable snapshot publishes nothing.
     """
-    from statlake.plans.reports import best_years, publish_reports
+    from statlake.plans.reports import REPORTS, stage_report_sets
 
     log_dir = f"{table_dir.rstrip('/')}/{LOG}"
-    state_dir = f"{table_dir.rstrip('/')}/newest"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior_rows = read_batches(spark, state_dir, STATE_SCHEMA, before=batch_id)
-        previous = None
-        if prior_rows is not None:
-            previous = (prior_rows.orderBy(F.col("batch").desc()).limit(1)
-                        .select("doc_id", "fetched_at", "data"))
-        candidates = _candidates(batch, previous, endpoint).checkpoint(eager=True)
-        if candidates.filter(~F.col("_prior")).isEmpty():
-            return
-        append_batch(_arrivals(candidates, endpoint, start, end), log_dir, batch_id)
+        if not batch_committed(log_dir, batch_id):
+            previous = read_last_batch(spark, log_dir, LOG_SCHEMA, before=batch_id)
+            if previous is not None:
+                previous = (previous.orderBy(F.col("position").desc()).limit(1)
+                            .select(F.col("snapshot_doc_id").alias("doc_id"), "fetched_at", "data"))
+            arrivals = _arrivals(_candidates(batch, previous, endpoint), endpoint, start, end).checkpoint()
+            if arrivals.isEmpty():
+                return
+            append_batch(arrivals, log_dir, batch_id)
         done_batch, done = published_upto(table_dir)
         log = spark.read.schema(LOG_SCHEMA).parquet(batch_folder(log_dir, batch_id))
-        entries = log.filter(F.col("position") > (done if done_batch == batch_id else 0)).orderBy("position")
-        best = None
-        for entry in entries.toLocalIterator():
-            if best is None:
-                staged = series()
-                best = best_years(staged).checkpoint()
-            snapshot = candidates.filter(F.col("doc_id").eqNullSafe(entry.snapshot_doc_id)
-                                         & F.col("fetched_at").eqNullSafe(entry.snapshot_fetched_at)).limit(1)
-            publish_reports(spark, staged, snapshot.select("doc_id", "data"), pages_dir, count_rows=False, best=best)
-            filesystem, path = filesystem_of(f"{table_dir.rstrip('/')}/{PROGRESS}")
-            put_stream(filesystem, path, [json.dumps([batch_id, entry.position]).encode()])
-        newest = (candidates.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-                  .limit(1).select("doc_id", "fetched_at", "data"))
-        append_batch(newest, state_dir, batch_id)
+        entries = (log.filter(F.col("position") > (done if done_batch == batch_id else 0))
+                   .withColumn("shown", F.min("position").over(Window.partitionBy("snapshot_doc_id", "fetched_at"))))
+        same = {e.position: e.shown for e in entries.select("position", "shown").orderBy("position").toLocalIterator()}
+        if not same:
+            return
+        staging = fresh_dir(spark, "refresh-pages")
+        stage_report_sets(series(), entries.filter("position = shown"), same, staging)
+        filesystem, progress = filesystem_of(f"{table_dir.rstrip('/')}/{PROGRESS}")
+        for position in same:
+            for report in REPORTS:
+                publish(f"{staging}/pages/{position}/{report}", pages_dir, report)
+            put_stream(filesystem, progress, [json.dumps([batch_id, position]).encode()])
 
     writer = (docs.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(refresh))
@@ -192,4 +192,4 @@ def refresh_results(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], REFRESH_SCHEMA)
     batch, position = published_upto(table_dir)
     published = (F.col("batch") < batch) | ((F.col("batch") == batch) & (F.col("position") <= position))
-    return log.filter(published).drop("batch", "position", "snapshot_fetched_at")
+    return log.filter(published).drop("batch", "position", "fetched_at", "data")

@@ -54,6 +54,12 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
     return reader.parquet(*paths)
 
 
+def read_last_batch(spark: SparkSession, table_dir: str, schema: str, before: int) -> DataFrame | None:
+    """The rows of the last committed batch below ``before``; None when there is none."""
+    earlier = [b for b in _committed(table_dir, "batch=") if b < before]
+    return spark.read.schema(schema).parquet(batch_folder(table_dir, earlier[-1])) if earlier else None
+
+
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row written by the greatest batch (keys may be null)."""
     others = [c for c in rows.columns if c not in keys and c != "batch"]

@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from statlake.operators import series as series_ops
-from statlake.plans import reports
 from statlake.plans.reports import stage_series
+from statlake.session import local_path
 from statlake.sinks.pages import read_html_rows
 from statlake.streaming import listing as listing_stream
 from statlake.streaming import population as population_stream
@@ -119,15 +120,16 @@ def test_every_snapshot_of_a_batch_is_published_and_a_stopped_run_goes_on(spark,
                  (4, ENDPOINT, day, None)]
     add_file(spark, snapshots, DOC_SCHEMA, folder, 0)
     pages, table, checkpoint = (os.path.join(scratch, p) for p in ("pages", "table", "ckpt"))
-    used, publish = [], reports.publish_reports
+    shown, publish = [], population_stream.publish
 
-    def watched(spark, series, snapshot, *args, **options):
-        used.append(snapshot.first().doc_id)
-        if len(used) == 2:
-            raise OSError("stopped while publishing the second snapshot")
-        return publish(spark, series, snapshot, *args, **options)
+    def watched(staged, target, name):
+        if name == "report_1.html":
+            shown.append(re.findall("<td>(.*?)</td>", open(local_path(staged)).read())[1])
+            if len(shown) == 2:
+                raise OSError("stopped while publishing the second snapshot")
+        return publish(staged, target, name)
 
-    monkeypatch.setattr(reports, "publish_reports", watched)
+    monkeypatch.setattr(population_stream, "publish", watched)
 
     def run():
         docs = spark.readStream.schema(DOC_SCHEMA).parquet(folder)
@@ -139,12 +141,14 @@ def test_every_snapshot_of_a_batch_is_published_and_a_stopped_run_goes_on(spark,
 
     with pytest.raises(StreamingQueryException):
         run()
-    assert used == [1, 1] and results() == [(1, 1, 1.0)]
+    assert shown == ["1.0", "1.0"] and results() == [(1, 1, 1.0)]
     run()
-    assert used == [1, 1, 1, 3, 3]
+    assert shown == ["1.0", "1.0", "1.0", "3.0", "3.0"]
     assert results() == [(1, 1, 1.0), (2, 1, 1.0), (3, 3, 3.0), (3, 3, 3.0)]
+    assert read_html_rows(spark, os.path.join(pages, "report_3.html")).first().cells == [
+        "PRS30006032", "2015", "Q01", "2.0", "3"]
     run()
-    assert len(used) == 5
+    assert len(shown) == 5
 
 
 def test_listing_plans_mark_stale_pages(spark, scratch):
