@@ -36,8 +36,8 @@ from statlake.session import fresh_dir
 from statlake.sinks.objects import (
     delete_objects, move_objects, read_objects, write_objects,
 )
-from statlake.sinks.tables import filesystem_of, write_version
-from statlake.sources.listing import fetch_pages
+from statlake.sinks.tables import filesystem_of
+from statlake.sources.listing import fetch_pages, save_manifest
 from statlake.sources.tables import (
     LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, REMOTE_PAGES, read_table,
 )
@@ -183,7 +183,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
         "saved_at", F.lit(saved_at)), allowMissingColumns=True)
     version = None
     if changed.limit(1).count() > 0:
-        version = write_version(new_rows, manifest_root)
+        version = save_manifest(new_rows, manifest_root)
     return SyncResult(plan, outcomes, staged, published, deleted, version)
 
 

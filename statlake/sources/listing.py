@@ -19,8 +19,11 @@ from pyspark.sql import types as T
 from statlake.functions.links import extract_links, listing_entries
 from statlake.operators.joins import join_checked
 from statlake.session import ensure_python_tasks
+from statlake.sinks.tables import complete_versions, write_version
 from statlake.sources.tables import spread
 
+SUMMARY = "summary-"
+
 LINK_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("link_pos", T.IntegerType()),
@@ -188,6 +191,13 @@ def fetch_pages(directories: DataFrame, web) -> DataFrame:
                           F.decode("content", "UTF-8").alias("html")).checkpoint()
 
 
+def _newest_rows(manifests: DataFrame) -> DataFrame:
+    """The rows of each directory's newest manifest version, those without a name included."""
+    rows = manifests.select("dir_url", "saved_at", "name", "url", "info")
+    newest = rows.groupBy("dir_url").agg(F.max("saved_at").alias("saved_at"))
+    return rows.join(newest, ["dir_url", "saved_at"], "left_semi").dropDuplicates(["dir_url", "name"])
+
+
 def newest_manifest(manifests: DataFrame) -> DataFrame:
     """Rows of each directory's newest manifest version, one per name.
 
@@ -196,22 +206,42 @@ def newest_manifest(manifests: DataFrame) -> DataFrame:
     (dir_url, saved_at), which AQE can split when one directory is very large.
     Copies of a row (same dir_url, saved_at, name) collapse to one.
     """
-    rows = manifests.select("dir_url", "saved_at", "name", "url", "info")
-    newest = rows.groupBy("dir_url").agg(F.max("saved_at").alias("saved_at"))
-    return (rows.join(newest, ["dir_url", "saved_at"], "left_semi")
-            .dropDuplicates(["dir_url", "name"])
-            .filter(F.col("name").isNotNull()))  # a row without a name records an emptied directory
+    # A row without a name records an emptied directory.
+    return _newest_rows(manifests).filter(F.col("name").isNotNull())
 
 
 def read_manifest_store(spark, path: str) -> DataFrame:
-    """The manifest versions saved under ``path``; an empty table when none exist.
+    """The manifests saved under ``path``; an empty table when none exist.
 
-    A missing store is the first run and reads as empty.  Versions whose write did not
-    finish are left out; a complete one that cannot be read fails the job.
+    The store is a log: each version holds the directories that one sync changed.  This reads the
+    newest summary (see :func:`save_manifest`) and the versions after it, so the files read do not
+    grow with the number of syncs.  A missing store is the first run and reads as empty.  Versions
+    whose write did not finish are left out; a complete one that cannot be read fails the job.
     """
-    from statlake.sinks.tables import complete_versions
-
-    versions = [f"{path.rstrip('/')}/{name}" for name in complete_versions(path)]
-    if not versions:
+    summary, later = _open_log(path)
+    folders = [f"{path.rstrip('/')}/{name}" for name in [*summary, *later]]
+    if not folders:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(*versions)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(*folders)
+
+
+def _open_log(path: str) -> tuple[list[str], list[str]]:
+    """The newest summary of a manifest store, if there is one, and the versions after it."""
+    summary = complete_versions(path, SUMMARY)[-1:]
+    upto = summary[0].removeprefix(SUMMARY) if summary else ""
+    return summary, [name for name in complete_versions(path) if name > upto]
+
+
+def save_manifest(changed: DataFrame, path: str, summarise_after: int = 20) -> str:
+    """Add the new manifests of changed directories to the store at ``path``; return the version's folder.
+
+    When ``summarise_after`` versions have gathered since the last summary, the newest manifest of every
+    directory is written as a new one.  A summary is named for the last version it covers; if its write
+    fails, readers go on with the one before.
+    """
+    version = write_version(changed, path)
+    later = _open_log(path)[1]
+    if len(later) >= summarise_after:
+        newest = _newest_rows(read_manifest_store(changed.sparkSession, path))
+        newest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SUMMARY}{later[-1]}")
+    return version
