@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +33,8 @@ from statlake.operators import sync as ops
 from statlake.plans.listing import SyncInputs
 from statlake.session import fresh_dir
 from statlake.sinks.objects import (
-    delete_objects, move_objects, read_objects, write_objects,
+    delete_objects, move_objects, new_staging_folder, read_objects, remove_staging_folder, write_objects,
 )
-from statlake.sinks.tables import filesystem_of
 from statlake.sources.listing import fetch_pages, save_manifest
 from statlake.sources.tables import (
     LISTING_PAGES, MANIFESTS, POPULATION_DOCS, REMOTE_FILES, REMOTE_PAGES, read_table,
@@ -143,7 +141,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
     plan = inputs.plan.checkpoint(eager=True)
     directories = inputs.directories.select("dir_url").checkpoint(eager=True)
 
-    staging = f".staging/{uuid.uuid4().hex}"
+    staging = new_staging_folder()
     wanted = ops.files_to_fetch(plan)
     staged_key = F.concat(F.lit(f"{staging}/"),
                           F.sha2(F.concat_ws("\u0000", "dir_url", "name"), 256))
@@ -165,7 +163,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
     leftovers = staged.filter(F.col("status") == 200).join(
         to_publish.select("staged_key"), "staged_key", "left_anti")
     delete_objects(leftovers.select(F.col("staged_key").alias("key")), store_root)
-    _remove_own_folder(store_root, staging)
+    remove_staging_folder(store_root, staging)
 
     if snapshots is not None:
         store_snapshots(snapshots, store_root)
@@ -187,15 +185,6 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, manifests: DataFrame, web
     return SyncResult(plan, outcomes, staged, published, deleted, version)
 
 
-def _remove_own_folder(store_root: str, relative: str) -> None:
-    """Remove the staging folder this run created (and only it)."""
-    filesystem, base = filesystem_of(store_root)
-    path = f"{base.rstrip('/')}/{relative}"
-    from pyarrow import fs as pafs
-    if filesystem.get_file_info(path).type == pafs.FileType.Directory:
-        filesystem.delete_dir(path)
-
-
 def _run(spark: SparkSession, tables_dir: str) -> SyncResult:
     pages = read_table(spark, tables_dir, LISTING_PAGES)
     manifests = read_table(spark, tables_dir, MANIFESTS)

@@ -2,8 +2,8 @@
 
 Objects are written, read and deleted on the executors, one object at a time and
 in blocks; payloads never pass through the driver.  A write goes to a
-hidden temporary name in the target folder and is then renamed over the key,
-so a retried or killed task never leaves a partial object at a key.
+hidden temporary name and is then renamed over the key, so a retried or killed
+task never leaves a partial object at a key.
 """
 
 from __future__ import annotations
@@ -78,34 +78,59 @@ def _is_stored(filesystem: pafs.FileSystem, path: str) -> bool:
     return filesystem.get_file_info(path).type == pafs.FileType.File
 
 
-def _writer(root: str, replace: bool):
+def _writer(root: str, staging: str, replace: bool):
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(root)
         for batch in batches:
             done = []
             for key, content in zip(batch["key"], batch["content"], strict=True):
                 key, content = key.as_py(), content.as_py() or b""
-                path = object_path(base, key)
+                path, source_key = object_path(base, key), None  # a key outside the store fails here
                 if replace or not _is_stored(filesystem, path):
-                    size, digest = put_stream(filesystem, path, [content])
+                    source_key = f"{staging}/{uuid.uuid4().hex}"
+                    size, digest = put_stream(filesystem, object_path(base, source_key), [content])
                 else:
                     size, digest = len(content), hashlib.md5(content).hexdigest()
-                done.append({"key": key, "n_bytes": size, "md5": digest})
-            yield pa.RecordBatch.from_pylist(done, schema=_WRITTEN_ARROW)
+                done.append({"key": key, "n_bytes": size, "md5": digest, "source_key": source_key})
+            yield pa.RecordBatch.from_pylist(done, schema=_WRITTEN_ARROW.append(pa.field("source_key", pa.string())))
     return write_batches
 
 
+def new_staging_folder() -> str:
+    """A folder of a store, relative to its root, for the objects of one run that are not in place yet."""
+    return f".staging/{uuid.uuid4().hex}"
+
+
+def remove_staging_folder(root: str, staging: str) -> None:
+    """Remove what is left of a folder that this run got from :func:`new_staging_folder`."""
+    filesystem, base = filesystem_of(root)
+    path = f"{base.rstrip('/')}/{staging}"
+    if filesystem.get_file_info(path).type == pafs.FileType.Directory:
+        filesystem.delete_dir(path)
+
+
 def write_objects(objects: DataFrame, root: str, replace: bool = True) -> DataFrame:
     """Store every ``(key, content)`` row at ``root/key``, replacing what is there.
 
+    All contents are written to a staging folder of the store first, and only then renamed to their keys.
+    A run that fails before that changes no object and leaves no file.  Both steps run on the executors,
+    so the number of objects is not bound by the driver.  Of several rows with one key, one stays.
+
     Without ``replace``, keys that hold an object already keep it untouched.
     Runs at once and returns the written keys with their length and MD5, kept
     in a reliable checkpoint so that the writes are not repeated by later
     actions.
     """
     ensure_python_tasks(objects.sparkSession)
-    written = objects.select("key", "content").mapInArrow(_writer(located(root), replace), WRITTEN_SCHEMA)
-    return written.checkpoint(eager=True)
+    staging = new_staging_folder()
+    schema = T.StructType([*WRITTEN_SCHEMA.fields, T.StructField("source_key", T.StringType())])
+    try:
+        written = (objects.select("key", "content").mapInArrow(_writer(located(root), staging, replace), schema)
+                   .checkpoint(eager=True))
+        move_objects(written.filter("source_key IS NOT NULL").dropDuplicates(["key"]), root)
+    finally:
+        remove_staging_folder(root, staging)
+    return written.drop("source_key")
 
 
 def _reader(root: str):

@@ -6,6 +6,9 @@ import datetime as dt
 import hashlib
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+
 from statlake.plans.mirror import sync_mirror
 from statlake.sinks.objects import delete_objects, read_objects, write_objects
 from statlake.sinks.tables import complete_versions
@@ -111,6 +114,20 @@ def test_object_writes_replace_and_deletes_tolerate_absence(spark, scratch):
     assert not os.path.exists(os.path.join(store, "d/a"))
 
 
+def test_a_write_that_fails_half_way_changes_nothing(spark, scratch):
+    store = os.path.join(scratch, "objects")
+    schema = "key string, content binary"
+    write_objects(spark.createDataFrame([("d/a", b"1")], schema), store)
+    rows = spark.createDataFrame([("d/a", b"2"), ("d/new", b"3"), ("d/../bad", b"4")], schema).coalesce(1)
+    with pytest.raises(PySparkException):
+        write_objects(rows, store)
+    files = [os.path.relpath(os.path.join(folder, name), store) for folder, _, names in os.walk(store)
+             for name in names if not name.endswith(".crc")]
+    assert files == ["d/a"] and open(os.path.join(store, "d/a"), "rb").read() == b"1"
+    write_objects(spark.createDataFrame([("d/a", b"5"), ("d/b", b"6")], schema), store, replace=False)
+    assert [open(os.path.join(store, key), "rb").read() for key in ("d/a", "d/b")] == [b"1", b"6"]
+
+
 def test_http_source_reads_local_files_when_allowed(spark, scratch):
     path = os.path.join(scratch, "served.bin")
     with open(path, "wb") as out:
@@ -141,8 +158,6 @@ def test_snapshot_endpoints_store_fixed_and_unique_keys(spark, scratch):
     assert sum(name.endswith("/data.json") for name in files) == 1
     assert sum("/history/" in name for name in files) == 1
     failing = TableWeb(spark.createDataFrame([(url, 500, b"")], "url string, status int, content binary"))
-    import pytest
-    from pyspark.errors import PySparkException
     with pytest.raises(PySparkException):
         snapshot_endpoints(requests, failing, os.path.join(scratch, "other"))
 
