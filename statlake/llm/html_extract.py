@@ -8,6 +8,8 @@ that occur once per page nest into the host's template, and what lies between th
 elements are its slots.  Slots whose text differs between pages are read in full, and
 so are elements made for articles; tags and classes serve to leave out menus, adverts
 and other marked parts inside or beside the article, never what holds the article.
+Inside an article a class must name such a part itself: ``ad-slot`` does, but
+``social-history`` names a kind of history.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,26 +40,46 @@ KEEPS_OPEN = set("ul ol dl table article section div main body td th".split())
 #: Elements, and words in classes, ids and roles, that mark everything but the article.
 OTHER_TAGS = set("head title nav footer aside script style noscript template button select textarea "
                  "iframe svg dialog menu object".split())
-OTHER_WORDS = set("ad ads advert adverts advertisement sponsored promo banner sidebar menu nav navbar navigation "
-                  "breadcrumb breadcrumbs footer contentinfo complementary notice notices cookie cookies consent "
-                  "popup modal newsletter subscribe share social related comment comments disqus search".split())
+OTHER_WORDS = set("ad ads advert adverts advertisement adsbygoogle adslot sponsored promo banner sidebar menu nav "
+                  "navbar navigation breadcrumb breadcrumbs footer contentinfo complementary notice notices cookie "
+                  "cookies consent popup modal newsletter subscribe share sharing social related comment comments "
+                  "commentlist responses replies respond disqus search".split())
+#: Words after which a class still names what stands before them, as in comment-list or ad-slot-2.
+PART_WORDS = set("area articles bar block bottom box buttons container form icons inline links list posts section "
+                 "signup slot stories thread top unit widget wrap wrapper".split())
+#: Their ids are made from their own text.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_TAGS = {"article", "main"}
-ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story"}
+OWN_WORDS = {"article", "post", "entry", "story"}
+ARTICLE_WORDS = OWN_WORDS | {"main", "content"}
 #: First words of classes that tell of the page's layout or the article's subject, as in has-sidebar.
 STATE_WORDS = {"has", "with", "no", "category", "tag"}
 
 
-def marks_of(tag: str, attrs: dict[str, str]) -> tuple[bool, bool]:
-    """Whether an element's tag, classes, id and role speak of an article, and of something else."""
+def names_other_part(words: list[str]) -> bool:
+    """Whether a class inside an article names a part that does not belong to it."""
+    end = len(words)
+    while end > 1 and (words[end - 1] in PART_WORDS or words[end - 1].isdigit()):
+        end -= 1
+    return words[end - 1] in OTHER_WORDS
+
+
+def marks_of(tag: str, attrs: dict[str, str], inside: bool = False) -> tuple[bool, bool]:
+    """Whether an element's tag, classes, id and role speak of an article, and of something else.
+
+    ``inside`` tells that an article holds the element.
+    """
     likely, other = tag in ARTICLE_TAGS, tag == "form"
-    for name in " ".join(attrs.values()).lower().split() if tag not in ("html", "body") else ():
+    if tag in ("html", "body") or inside and tag in HEADINGS:
+        return likely, other
+    for name in " ".join(attrs.values()).lower().split():
         words = name.replace("_", "-").split("-")
         marks = OTHER_WORDS.intersection(words)
-        if words[0] in STATE_WORDS:
+        if words[0] in STATE_WORDS or inside and marks and not names_other_part(words):
             continue
         if words[0] in ARTICLE_WORDS and marks == {"sidebar"} and words[-1] != "sidebar":
             marks = set()  # a frame around both
-        if words[-1] in ("header", "masthead") and not {"article", "post", "entry", "story"}.intersection(words):
+        if words[-1] in ("header", "masthead") and not OWN_WORDS.intersection(words):
             marks = {"header"}
         other = other or bool(marks)
         likely = likely or not marks and bool(ARTICLE_WORDS.intersection(words))
@@ -74,6 +97,8 @@ class PageReader(HTMLParser):
         self.likely: list[bool] = [False]  # may hold the article
         self.marked: list[bool] = [False]  # holds something else, unless the article is inside
         self.never: list[bool] = [False]  # holds something else in any case
+        self.inside: list[bool] = [False]  # is an article or lies in one
+        self.ended: list[bool] = [True]  # has an end tag of its own
         self.root: list[int] = [0]  # the nearest marked element around
         self.stack: list[tuple[str, int]] = []
         self.blocks: list[tuple[int, int, list[str]]] = []  # the element that holds a block, the last one begun, its text
@@ -81,14 +106,26 @@ class PageReader(HTMLParser):
         self.feed(html)
         self.close()
         self._free_article()
-        self.other, self.article = [False], [False]
+        self.other, self.article = self._hidden(self.marked), [False]
         for k, parent in enumerate(self.parents[1:], 1):
-            self.other.append(self.other[parent] or self.never[k] or self.marked[k])
             self.article.append(self.article[parent] or self.likely[k])
         joined = ((k, last, " ".join("".join(parts).split())) for k, last, parts in self.blocks if not self.other[k])
         #: The blocks outside menus, adverts and the like, white space made single.
         self.texts = [block for block in joined if block[2]]
 
+    def _hidden(self, marked: list[bool] | None = None) -> list[bool]:
+        """Whether each element lies in one that holds something else.
+
+        A menu or the like without an end tag ends where an article begins.
+        """
+        hidden, open_end = [False], [False]
+        for k, parent in enumerate(self.parents[1:], 1):
+            around = hidden[parent] and not (open_end[parent] and self.likely[k])
+            own = self.never[k] or bool(marked and marked[k])
+            hidden.append(around or own)
+            open_end.append((open_end[parent] if around else True) and (not own or not self.ended[k]))
+        return hidden
+
     def _free_article(self):
         """Unmark the element with the most text of those that may hold the article, and all around it."""
         size = [0] * len(self.names)
@@ -97,9 +134,7 @@ class PageReader(HTMLParser):
         for k in range(len(size) - 1, 0, -1):
             if not (self.marked[k] or self.never[k]):
                 size[self.parents[k]] += size[k]
-        hidden = [False]
-        for k, parent in enumerate(self.parents[1:], 1):
-            hidden.append(hidden[parent] or self.never[k])
+        hidden = self._hidden()
         found = [k for k, likely in enumerate(self.likely) if likely and size[k] and not hidden[k]]
         if not found:  # a form around the whole page
             prose = [tag in ("p", "h1", "h2") for tag in self.tags]
@@ -122,13 +157,16 @@ class PageReader(HTMLParser):
             return
         marks = {k: v for k, v in attrs if v and k in ("class", "id", "role")}
         parent = self.stack[-1][1] if self.stack else 0
-        self.names.append(f"{self.names[parent]}/{tag}.{marks.get('class', '')}"[-400:])
+        self.names.append(xxhash.xxh3_128_hexdigest(f"{self.names[parent]}/{tag}.{marks.get('class', '')}"))
         self.parents.append(parent)
         self.tags.append(tag)
-        likely, marked = marks_of(tag, marks)
+        likely, marked = marks_of(tag, marks, self.inside[parent])
         within = any(self.likely[k] for _, k in self.stack)
         self.likely.append(likely)
         self.marked.append(marked)
+        own = OWN_WORDS.intersection(marks.get("class", "").lower().replace("_", "-").replace("-", " ").split())
+        self.inside.append(self.inside[parent] or tag == "article" or likely and bool(own))
+        self.ended.append(False)
         self.never.append(tag in OTHER_TAGS or tag == "header" and not within)
         self.root.append(len(self.names) - 1 if marked or self.never[-1] else self.root[parent])
         self.stack.append((tag, len(self.names) - 1))
@@ -147,6 +185,7 @@ class PageReader(HTMLParser):
             self.fresh = True
         for k in range(len(self.stack) - 1, -1, -1):
             if self.stack[k][0] == tag:
+                self.ended[self.stack[k][1]] = True
                 del self.stack[k:]
                 return
             if tag in INLINE and self.stack[k][0] not in INLINE:

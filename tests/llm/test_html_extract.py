@@ -77,3 +77,24 @@ def test_marked_containers_and_several_slots(spark):
         want[i] = f"first {i}\nsecond {i}\nshared"
     got = html_extract.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.page_id: r.text for r in got} == want
+
+
+def test_parts_inside_and_beside_an_article(spark):
+    bodies = [
+        ("<article><p>text {0}</p></article><section id=responses><p>nice {0}</p></section>", "text {0}"),
+        ("<article><p>text {0}</p><div class=replies><p>nice {0}</p></div></article>", "text {0}"),
+        ("<article><p>text {0}</p><div class='adsbygoogle'>buy {0}</div><div class='ad-slot-2'>x</div></article>", "text {0}"),
+        ("<article><p class='social-history'>text {0}</p><ul class='menu-items'><li>soup {0}</ul></article>", "text {0}\nsoup {0}"),
+        ("<article><h2 id=search>Search {0}</h2><table class='share-price'><tr><td>{0}</table></article>", "Search {0}\n{0}"),
+        ("<nav><ul><li>Home</ul><article><p>text {0}</p></article>", "text {0}"),
+        ("<nav>Home</nav><article><p>text {0}</p></article><aside><article>more {0}</article></aside>", "text {0}"),
+        ("<div>" * 300 + "<p>text {0}</p>" + "</div>" * 300 + "<div><p>Call us</div>", None),
+    ]
+    rows, want = [], {}
+    for k, (body, text) in enumerate(bodies):
+        for n in range(7):  # six pages of one host, and a page that is alone
+            host = f"http://h{k}.org/" if n else f"http://single{k}.org/"
+            rows.append((10 * k + n, host, page(body.format(n)), ""))
+            want[10 * k + n] = text.format(n) if text else f"text {n}" if n else "text 0\nCall us"
+    got = html_extract.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == want
