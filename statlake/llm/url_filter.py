@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, all matched in one pass over each URL.
 
-Rules are globs over the canonical URL ``.host/path``: ``*`` stands for any run of
-characters but ``/``, and ``**`` for any run.  All globs together form one
-bit-parallel automaton: every glob has a bit for each of its literal characters and
+Rules are globs over ``.host/path``: ``*`` stands for any run of characters but ``/``,
+and ``**`` for any run.  Site rules read the path as it is written; globs for unwanted
+pages read a canonical form, so that ``/ADS/`` and ``/%61ds/`` are the same to them.
+The globs of each kind form one bit-parallel automaton: every glob has a bit for each of its literal characters and
 one for its start, packed into as many 64-bit words as needed.  Reading a character
 shifts all bits on by one place where the next literal fits, and keeps those at a
 wildcard that takes the character (Shift-And).
@@ -11,6 +12,7 @@ wildcard that takes the character (Shift-And).
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/"
               "net/es/": "block", "net/fr/": "block"}
 
 #: Sites and pages without text worth keeping, where no site rule decides.
-UNWANTED = ("**casino**", "**pills**", "**porn**", "**spam**", "**.xxx/**", "**/ads/**", "**/cart/**",
+UNWANTED = ("**casino**", "**pills**", "**porn**", "**.spam**", "**/spam**", "**.xxx/**", "**/ads/**", "**/cart/**",
             "**/login**", "**/wp-admin/**", "**/search/**")
 
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)")
@@ -36,6 +38,13 @@ def host_and_path(url: str | None) -> tuple[str, str]:
     return (found[1].encode().lower().decode(), found[2]) if found else ("", "")
 
 
+def canonical(host: str, path: str) -> bytes:
+    """``.host/path`` in lower case: escapes decoded, no port, no closing dot, single slashes and no ``/./``."""
+    host = re.sub(r":\d*$", "", host).rstrip(".")
+    read = re.sub(rb"/(\.?/)+", b"/", unquote_to_bytes(path or "/"))
+    return f".{host}".encode() + read.lower()
+
+
 class GlobAutomaton:
     """Tells for each text which of many globs match it as a whole."""
 
@@ -100,12 +109,13 @@ def judge_urls(pages: DataFrame, site_rules: dict[str, str] = SITE_RULES,
     columns are ignored.
     """
     rules = sorted(site_rules, key=len, reverse=True)
-    automaton = GlobAutomaton([f"*.{r}**" for r in rules] + list(unwanted))
+    sites, globs = GlobAutomaton([f"*.{r}**" for r in rules]), GlobAutomaton(list(unwanted))
 
     def run(batches):
         for batch in slices(batches):
             parts = [host_and_path(u) for u in batch["text"].to_pylist()]
-            matches = automaton.match([f".{host}{path}".encode() for host, path in parts])
+            matches = np.hstack([sites.match([f".{host}{path}".encode() for host, path in parts]),
+                                 globs.match([canonical(host, path) for host, path in parts])])
             rows = []
             for (host, path), found in zip(parts, matches, strict=True):
                 at = int(found.argmax()) if found.any() else None

@@ -46,6 +46,17 @@ def test_page_urls(spark, small):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_unwanted_pages_in_any_spelling(spark):
+    urls = {"http://a.org/ads/x": "block", "http://a.org/ADS/x": "block", "http://a.org/%61ds/x": "block",
+            "http://a.org//ads/./x": "block", "http://a.org/x/.//ads//y": "block", "http://b.xxx:80/": "block",
+            "http://b.xxx.": "block", "http://spam.org/": "block", "http://antispam.org/": "allow",
+            "http://a.org/heads/x": "allow", "http://a.org/%": "allow", "http://a.org/%FF/login": "block"}
+    rows = [(i, url) for i, url in enumerate(urls)] * 2  # repeated rows
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
+    assert sorted((r.page_id, r.verdict) for r in got) == sorted(2 * list(enumerate(urls.values())))
+    assert {r.path for r in got if r.page_id == 2} == {"/%61ds/x"}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab/*", max_size=30), min_size=1, max_size=6), st.lists(st.text("ab/é", max_size=12), min_size=1))
 def test_globs_match_like_regular_expressions(globs, texts):
