@@ -73,6 +73,32 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ev
     return spread(texts) if even else texts
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether a row has no doc_id, or shares it with another row."""
+    return not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR doc_id IS NULL").isEmpty()
+
+
+def renumbered(docs: DataFrame) -> DataFrame:
+    """doc_id, text and row: the documents numbered by their doc_id, those without one last; ``row`` holds all columns."""
+    from statlake.operators.sequence import number_rows
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").isNull().alias("none"), "doc_id",
+                       F.monotonically_increasing_id().alias("tie"))
+    return number_rows(rows, ["none", "doc_id", "tie"]).select(
+        F.col("row_no").alias("doc_id"), F.col("row.text").alias("text"), "row")
+
+
+def without_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``rejected`` does not name, all columns kept.
+
+    ``rejected`` gets documents that each have a doc_id of their own, and returns those to drop.
+    """
+    if not ids_repeat(docs):
+        return without(docs, rejected(docs))
+    rows = renumbered(docs)
+    return without(rows, rejected(rows)).select("row.*")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among the dropped ones, all columns kept."""
     return join_checked(docs, dropped.select("doc_id").distinct(), ["doc_id"], "left_anti")

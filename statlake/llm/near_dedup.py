@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.llm.batches import slices, texts_of
+from statlake.llm.batches import ids_repeat, renumbered, slices, texts_of
 from statlake.llm.shingles import shingle_set
 from statlake.operators.joins import join_checked
 from statlake.session import checkpoint_root
@@ -257,9 +257,23 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     smallest doc_id reachable over links, and that document is kept.  Words lie
     between ASCII white space, A-Z lower-cased.  A shorter text has its whole
     sequence as its one shingle.  Null, empty and blank texts have none and stay
-    alone.  Rows that repeat a doc_id are judged alike; other columns are ignored.
+    alone.  Rows that repeat a doc_id or have none are compared each on its own; a null
+    component_id means that no row of the group has an id.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    if ids_repeat(docs):
+        rows = renumbered(docs.select("doc_id", "text"))
+        given = rows.select("doc_id", F.col("row.doc_id").alias("given"))
+        # Numbers follow the ids, so the smallest number of a group is that of its smallest id.
+        return (_groups(rows, words).join(given, "doc_id").drop("doc_id").withColumnRenamed("given", "doc_id")
+                .join(given.withColumnRenamed("doc_id", "component_id"), "component_id")
+                .select("doc_id", "n_shingles", F.col("given").alias("component_id"))
+                .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _groups(docs, words).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _groups(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles and component_id of documents that each have a doc_id of their own."""
     rows = sketches(docs, words).checkpoint()
     sets = (rows.filter("set_key IS NOT NULL").groupBy("set_key")
             .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")))
@@ -269,8 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     groups = (sets.join(found, "id", "left").filter("size > 1 OR component IS NOT NULL")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (rows.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def near_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,18 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert got == near_expected(rows, words)
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rng = random.Random(4)
+    texts = [text for _, text in made_up(4)]
+    ids = sorted((rng.choice([None, *range(60)]) for _ in texts), key=lambda i: (i is None, i))
+    expected = near_expected(list(enumerate(texts)), 5)
+    want = [(i, n, ids[root], i == ids[root]) for i, (n, root, _) in zip(ids, expected.values(), strict=True)]
+    rows = [(i, text, "other") for i, text in zip(ids, texts, strict=True)]
+    rng.shuffle(rows)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_near_duplicates_of_documents_and_of_none(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     got = {r.doc_id: tuple(r)[1:] for r in near_dedup.near_document_duplicates(spark, small).collect()}
