@@ -4,8 +4,12 @@ A spaced seed hashes the words at the marked places of a window and ignores the
 others, so a replaced word at an ignored place leaves the hash as it is; the masks
 ignore different places.  The seeds of the benchmark meet those of the texts in a
 join.  Two bitmaps of a fixed ``2 ** SLOT_BITS`` entries, broadcast beforehand, spare
-nearly all seeds of clean texts from entering it.  Around each hit the two word sequences
-are then compared place by place on their full texts.
+nearly all seeds of clean texts from entering it.
+
+A phrase may stand in many texts and many items without being a leak.  Each seed therefore
+carries a byte for each of the words around it, and a text's seed meets the items in
+blocks: only items with enough equal words around the hit become pairs.  Those are then
+compared place by place on their full texts.
 """
 
 from __future__ import annotations
@@ -25,11 +29,17 @@ OVERLAP_WORDS = 13
 #: Windows of words; those at a 0 are ignored. Wherever a fifth of the words in a run of
 #: OVERLAP_WORDS or more are replaced, one mask fits between them.
 MASKS = ("1101111", "11101000011", "1111011")
-#: The same for shorter benchmark items. Items of fewer than five words name no source and are not searched.
+#: The same for shorter benchmark items; those of fewer than five words are searched as exact phrases.
 SHORT_MASKS = ("1111", "11101", "11011", "10111")
-SHORTEST_ITEM = 5
+PHRASE_MASKS = ("", "1", "11", "111", "1111")
 EQUAL_PERCENT = 80
 SLOT_BITS = 20
+#: Words on each side of a seed's first. Every run with enough equal words has a part of
+#: OVERLAP_WORDS to twice as many less one that has enough too, and a seed in it sees all of that part.
+AROUND = 2 * OVERLAP_WORDS - 2
+#: Items with the same seed that one row brings before a text.
+BLOCK_ITEMS = 64
+ROWS_AT_ONCE = 10_000
 
 # ASCII characters that are neither letters nor digits separate words.
 _WORDS_ONLY = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -57,18 +67,51 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def masks_for(words: int) -> tuple[str, ...]:
     """The masks that find a benchmark item of so many words."""
-    if words < SHORTEST_ITEM:
-        return ()
+    if words < len(PHRASE_MASKS):
+        return PHRASE_MASKS[words:words + 1] if words else ()
     return SHORT_MASKS if words < OVERLAP_WORDS else MASKS
 
 
+def surroundings(words: np.ndarray, filler: int) -> np.ndarray:
+    """For each place a row of bytes: the words around it, and ``filler`` beyond the text's ends."""
+    read = (words % np.uint64(254)).astype(np.uint8) + np.uint8(2)
+    return np.lib.stride_tricks.sliding_window_view(
+        np.pad(read, AROUND, constant_values=filler), 2 * AROUND + 1) if len(words) else np.zeros((0, 2 * AROUND + 1), np.uint8)
+
+
+def may_leak(text: np.ndarray, item: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Whether rows of surroundings have an alike run of the needed length across their middle."""
+    gain = np.zeros((len(text), text.shape[1] + 1), np.int32)
+    np.cumsum(np.where(text == item, 100 - EQUAL_PERCENT, -EQUAL_PERCENT), axis=1, out=gain[:, 1:])
+    best = np.maximum.accumulate(gain[:, ::-1], axis=1)[:, ::-1]  # the highest from each end on
+    found, rows = np.zeros(len(text), bool), np.arange(len(text))
+    for start in range(AROUND + 1):
+        found |= best[rows, np.maximum(AROUND + 1, start + needed)] >= gain[:, start]
+    return found
+
+
 def _seed_rows(texts: DataFrame, maps) -> DataFrame:
-    """(seed, id, place, short) of the windows of each item, or of those windows of texts that the bitmaps let through."""
+    """The windows of each item, or those windows of texts that the bitmaps let through.
+
+    Columns: seed, id, place, mask, needed (words of a leak of this item) and around.
+    """
+    filler = 0 if maps is None else 1
+
+    def rows(found):
+        seeds, ids, places, masks, needed, around = zip(*found, strict=True)
+        n = list(map(len, seeds))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(seeds).view(np.int64)), pa.array(np.repeat(ids, n)), pa.array(np.concatenate(places)),
+             pa.array(np.repeat(masks, n).tolist(), pa.string()), pa.array(np.repeat(needed, n)),
+             pa.array(map(bytes, np.concatenate(around)), pa.binary())],
+            ["seed", "id", "place", "mask", "needed", "around"])
+
     def run(batches):
         for batch in slices(batches):
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+            found, held = [], 0
             for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = words_of(text)
+                around = surroundings(words, filler)
                 for mask in masks_for(len(words)) if maps is None else maps.value[2]:
                     seeds = seeds_of(words, mask)
                     at = np.arange(len(seeds))
@@ -77,13 +120,41 @@ def _seed_rows(texts: DataFrame, maps) -> DataFrame:
                         a, b = _slots(seeds)
                         at = np.flatnonzero(low[a])
                         at = at[high[b[at]]]
-                    found.append((seeds[at], np.full(len(at), i), at, np.full(len(at), mask in SHORT_MASKS)))
-            seeds, ids, places, short = map(np.concatenate, zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seeds.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(places), pa.array(short)],
-                ["seed", "id", "place", "short"])
+                    for start in range(0, len(at), ROWS_AT_ONCE):
+                        some = at[start:start + ROWS_AT_ONCE]
+                        found.append((seeds[some], i, some, mask, min(OVERLAP_WORDS, len(words)), around[some]))
+                        held += len(some)
+                        if held >= ROWS_AT_ONCE:
+                            yield rows(found)
+                            found, held = [], 0
+            if found:
+                yield rows(found)
+
+    return texts.filter("doc_id IS NOT NULL").mapInArrow(
+        run, "seed long, id long, place long, mask string, needed long, around binary")
+
+
+def _hits(text_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """(doc_id, item_id, shift) where enough words around a common seed are equal."""
+    counts = item_seeds.groupBy("seed").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).alias("blocks"))
+    blocks = (item_seeds.join(counts, "seed")
+              .groupBy("seed", F.pmod(F.xxhash64("id", "place"), "blocks").alias("block"))
+              .agg(F.collect_list(F.struct("id", "place", "needed", F.col("around"))).alias("items")))
+
+    def compare(batches):
+        def matrix(column):
+            return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * AROUND + 1)
 
-    return texts.filter("doc_id IS NOT NULL").mapInArrow(run, "seed long, id long, place long, short boolean")
+        for batch in slices(batches):
+            items = batch["items"].flatten()
+            rows = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths().to_numpy())
+            ids, places, needed = (items.field(c).to_numpy() for c in ("id", "place", "needed"))
+            kept = may_leak(matrix(batch["around"])[rows], matrix(items.field("around")), needed)
+            found = np.stack([batch["id"].to_numpy()[rows], ids, batch["place"].to_numpy()[rows] - places])[:, kept]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(found, axis=1))), ["doc_id", "item_id", "shift"])
+
+    return (text_seeds.select("seed", "id", "place", "around").join(blocks.drop("block"), "seed")
+            .mapInArrow(compare, "doc_id long, item_id long, shift long").distinct())
 
 
 def overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -107,9 +178,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A leak is a run of at least 13 words (or of a whole shorter item) in which at
     least four fifths of the words equal those of the item, in place; per document and
     item the run with the most equal words is returned.  Words are compared in
-    lower case without punctuation.  Null and empty texts, rows without an id and
-    items of fewer than five words leak nothing; rows that repeat an id are found
-    once; other columns are ignored.
+    lower case without punctuation.  Null and empty texts and rows without an id leak
+    nothing; rows that repeat an id are found once; other columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -120,14 +190,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     low[[r[0] for r in item_seeds.select(F.expr(f"seed & {(1 << SLOT_BITS) - 1}")).distinct().collect()]] = True
     high[[r[0] for r in item_seeds.select(F.expr(f"shiftrightunsigned(seed, {shift})")).distinct().collect()]] = True
     # Texts are searched with the masks that some item needs.
-    kinds = {row.short for row in item_seeds.select("short").distinct().collect()}
-    masks = [mask for short, some in ((False, MASKS), (True, SHORT_MASKS)) if short in kinds for mask in some]
+    masks = [row.mask for row in item_seeds.select("mask").distinct().collect()]
     maps = spark.sparkContext.broadcast((low, high, masks))
-
-    hits = (_seed_rows(texts, maps)
-            .join(item_seeds.select("seed", F.col("id").alias("item_id"), F.col("place").alias("item_place")), "seed")
-            .select(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-            .distinct().checkpoint())
+    hits = _hits(_seed_rows(texts, maps), item_seeds).checkpoint()
     found = join_checked(texts, hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
     pairs = (hits.join(found, "doc_id")
              .join(items.select(F.col("doc_id").alias("item_id"), F.col("text").alias("item")), "item_id"))
