@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
-Every stage takes the documents that the one before it kept, and is written as Parquet
+Documents without a doc_id, or with one that repeats, are told apart by row.  Every stage takes the documents that the one before it kept, and is written as Parquet
 and read again, so that a lost executor costs at most one stage's work.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm import bpe, decontaminate, exact_dedup, near_dedup, toxicity
-from statlake.llm.batches import without
+from statlake.llm.batches import without_rows
 from statlake.session import fresh_dir
 from statlake.sources.tables import read_table
 
@@ -18,22 +18,31 @@ from statlake.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity models, learnt from the labelled ones, do not reject."""
     labels = read_table(spark, tables_dir, "labels").withColumn("junk", 1 - F.col("quality"))
-    return without(docs, toxicity.toxicity(docs, labels, ["junk", "toxic"]).filter("rejected"))
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        known = labels
+        if rows is not docs:  # numbered anew, as ids repeat
+            numbers = rows.select(F.col("row.doc_id").alias("given"), "doc_id")
+            known = labels.withColumnRenamed("doc_id", "given").join(numbers, "given").drop("given")
+        return toxicity.toxicity(rows, known, ["junk", "toxic"]).filter("rejected")
+
+    return without_rows(docs, rejected)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
+    return without_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows).filter("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    return without(docs, near_dedup.near_duplicates(docs).filter("NOT kept"))
+    return without_rows(docs, lambda rows: near_dedup.near_duplicates(rows).filter("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark items in them."""
-    return without(docs, decontaminate.contaminated(docs, read_table(spark, tables_dir, "benchmark")))
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return without_rows(docs, lambda rows: decontaminate.contaminated(rows, benchmark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
