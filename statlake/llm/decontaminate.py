@@ -111,7 +111,7 @@ def _seed_rows(texts: DataFrame, maps) -> DataFrame:
             found, held = [], 0
             for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = words_of(text)
-                around = surroundings(words, filler)
+                around = None  # few texts need it
                 for mask in masks_for(len(words)) if maps is None else maps.value[2]:
                     seeds = seeds_of(words, mask)
                     at = np.arange(len(seeds))
@@ -120,6 +120,8 @@ def _seed_rows(texts: DataFrame, maps) -> DataFrame:
                         a, b = _slots(seeds)
                         at = np.flatnonzero(low[a])
                         at = at[high[b[at]]]
+                    if around is None and len(at):
+                        around = surroundings(words, filler)
                     for start in range(0, len(at), ROWS_AT_ONCE):
                         some = at[start:start + ROWS_AT_ONCE]
                         found.append((seeds[some], i, some, mask, min(OVERLAP_WORDS, len(words)), around[some]))
