@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from statlake.functions.links import extract_links, listing_entries
@@ -44,6 +45,14 @@ def test_links_keep_positions_and_missing_hrefs():
     assert no_href == [7]
 
 
+def test_links_of_many_pages_leave_in_small_batches():
+    pages = pa.RecordBatch.from_pylist([{"page_id": i, "base_url": BASE, "html": PAGE} for i in range(3000)])
+    for read, per_page in ((src._links_of_batches, 9), (src._entries_of_batches, 6)):
+        sizes = [batch.num_rows for batch in read(iter([pages]))]
+        assert sum(sizes) == 3000 * per_page
+        assert max(sizes) <= per_page * (src.CHARS_PARSED // len(PAGE) + 1)
+
+
 def pages_of(spark, htmls):
     return spark.createDataFrame(
         [(i + 1, BASE, T0 + dt.timedelta(days=i), html) for i, html in enumerate(htmls)],
