@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from statlake.functions.links import listing_entries
 from statlake.session import ensure_python_tasks
-from statlake.sources.listing import newest_manifest
+from statlake.sources.listing import newest_manifest, parse_pages
+from statlake.sources.tables import spread
 
 ENTRY_LIST = T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
                                        T.StructField("info", T.StringType())]))
@@ -42,22 +43,20 @@ PLAN_SCHEMA = ("dir_url string, page_id bigint, status string, n_added bigint, "
 STATE_SCHEMA = "fetched_at timestamp, listing string"
 
 
+def _page_row(page: dict) -> list[tuple]:
+    entries = [{"name": name, "info": info}
+               for _, name, _, info in listing_entries(page["html"], page["base_url"])]
+    return [(page["base_url"], page["page_id"], page["fetched_at"], entries)]
+
+
 def _pages_to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = batch.to_pydict()
-        entries = [[{"name": name, "info": info}
-                    for _, name, _, info in listing_entries(html, base_url)]
-                   for base_url, html in zip(cols["base_url"], cols["html"])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols["base_url"], pa.string()), pa.array(cols["page_id"], pa.int64()),
-             pa.array(cols["fetched_at"], pa.timestamp("us", "UTC")),
-             pa.array(entries, _PAGE_ARROW.field("entries").type)], schema=_PAGE_ARROW)
+    return parse_pages(batches, _page_row, _PAGE_ARROW)
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """One row per page: dir_url, page_id, fetched_at and its entries (name, info)."""
     ensure_python_tasks(pages.sparkSession)
-    return (pages.select("base_url", "page_id", "fetched_at", "html")
+    return (spread(pages.select("base_url", "page_id", "fetched_at", "html"))
             .mapInArrow(_pages_to_rows, PAGE_SCHEMA))
 
 

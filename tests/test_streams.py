@@ -174,6 +174,24 @@ def test_listing_plans_mark_stale_pages(spark, scratch):
     assert read_batches(spark, os.path.join(scratch, "missing")) is None
 
 
+def test_pages_of_a_batch_are_parsed_by_all_cores(spark, scratch):
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    schema = "page_id bigint, base_url string, fetched_at timestamp, html string"
+    day = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+    add_file(spark, [(i, "https://files.example.test/d/", day, "<a href='f'>f</a>") for i in range(400)],
+             schema, folder, 0)
+    parsed = listing_stream.parsed_pages(spark.readStream.schema(schema).parquet(folder))
+    tasks = set()
+
+    def note(batch, _):
+        tasks.update(r[0] for r in batch.select(F.spark_partition_id()).distinct().collect())
+
+    parsed.writeStream.foreachBatch(note).option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(
+        availableNow=True).start().awaitTermination()
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_compacted_table_reads_like_the_full_history(spark, scratch):
     from statlake.streaming.tables import append_batch, maybe_compact, read_current
 
