@@ -61,10 +61,12 @@ def read_last_batch(spark: SparkSession, table_dir: str, schema: str, before: in
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the greatest batch (keys may be null)."""
+    """Per key, the row written by the greatest batch (keys may be null).
+
+    A batch writes a key once, so columns can be picked one by one; numbers then need no sort.
+    """
     others = [c for c in rows.columns if c not in keys and c != "batch"]
-    pick = F.max_by(F.struct(*others), F.col("batch"))
-    return rows.groupBy(*keys).agg(pick.alias("_w")).select(*keys, "_w.*")
+    return rows.groupBy(*keys).agg(*(F.max_by(c, "batch").alias(c) for c in others))
 
 
 def _committed(table_dir: str, prefix: str) -> list[int]:

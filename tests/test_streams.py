@@ -207,6 +207,16 @@ def test_compacted_table_reads_like_the_full_history(spark, scratch):
     assert got == sorted([("a", 2), ("b", 3), ("c", 1), (None, 6)], key=repr)
 
 
+def test_latest_numbers_per_key_need_no_sort(spark):
+    from statlake.streaming.tables import latest_per_key
+
+    rows = spark.createDataFrame([("a", 1, 1.0, 0), ("a", None, 2.0, 1), ("b", 3, None, 0)],
+                                 "k string, n bigint, x double, batch bigint")
+    latest = latest_per_key(rows, ["k"])
+    assert sorted(map(tuple, latest.collect())) == [("a", None, 2.0), ("b", 3, None)]
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
     from statlake.plans.mirror import store_snapshots
 
