@@ -217,6 +217,21 @@ def test_latest_numbers_per_key_need_no_sort(spark):
     assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_running_sums_are_held_in_memory_once(spark, scratch):
+    from statlake.streaming.series import VERSIONS_HELD, start_yearly_sums
+
+    lines = spark.range(2000).selectExpr("concat('S', id) AS series_id", "2015L AS year", "'Q01' AS period", "'1' AS value")
+    landed, before = os.path.join(scratch, "lines"), spark.conf.get(VERSIONS_HELD)
+    for _ in range(3):
+        lines.coalesce(1).write.mode("append").parquet(landed)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+    query = start_yearly_sums(stream, os.path.join(scratch, "sums"), os.path.join(scratch, "sums-checkpoint"))
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["memoryUsedBytes"] < 1.3 * state["customMetrics"]["stateOnCurrentVersionSizeBytes"]
+    assert spark.conf.get(VERSIONS_HELD) == before
+
+
 def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
     from statlake.plans.mirror import store_snapshots
 
