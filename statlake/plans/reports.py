@@ -101,7 +101,8 @@ def stage_report_sets(series: DataFrame, snapshots: DataFrame, same: dict[int, i
 
     ``snapshots`` has one row for each snapshot: ``shown`` (the first publication that shows it), report_1's
     columns and ``data``.  ``same`` leads from each publication to that first one, whose rows it shares;
-    all of them share the best years, as they show the same ``series``.
+    all of them share the best years, as they show the same ``series``.  The lines of the one chosen series
+    often lie together in one split; they are spread before they are repeated for each snapshot.
     """
     spark = series.sparkSession
     ranges = ["Nation", "Average_Population", "Standard_Deviation"]
@@ -109,7 +110,8 @@ def stage_report_sets(series: DataFrame, snapshots: DataFrame, same: dict[int, i
     lookup = records(snapshots, ["shown"]).select("shown", F.col("ID_Year").alias("year"), "Population")
     shown = F.explode(F.array(*(F.lit(n) for n in sorted(set(same.values())))))
     chosen = (series.filter((F.col("series_id") == series_id) & (F.col("period") == period))
-              .select("series_id", "year", "period", "value", shown.alias("shown"))
+              .select("series_id", "year", "period", "value").repartition(spark.sparkContext.defaultParallelism)
+              .select("*", shown.alias("shown"))
               .join(lookup, ["shown", "year"], "left"))
     columns = {REPORT_1: ranges, REPORT_2: best.columns, REPORT_3: ["series_id", "year", "period", "value", "Population"]}
     rows = (page_rows(snapshots, F.concat("shown", F.lit(f"/{REPORT_1}")), ranges)

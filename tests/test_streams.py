@@ -232,6 +232,27 @@ def test_running_sums_are_held_in_memory_once(spark, scratch):
     assert spark.conf.get(VERSIONS_HELD) == before
 
 
+def test_lines_shown_with_every_snapshot_are_spread_over_tasks(spark, scratch, monkeypatch):
+    from statlake.plans import reports
+
+    series = spark.range(400, numPartitions=1).selectExpr(
+        "'PRS30006032' AS series_id", "2015L AS year", "'Q01' AS period", "CAST(id AS double) AS value",
+        "CAST(id AS decimal(28,6)) AS value_exact")
+    snapshots = spark.createDataFrame(
+        [(1, "N", 1.0, 0.0, [{"ID Year": 2015, "Population": 5}])],
+        "shown int, Nation string, Average_Population double, Standard_Deviation double, "
+        "data array<struct<`ID Nation`: string, Nation: string, `ID Year`: bigint, Year: string, "
+        "Population: bigint, `Slug Nation`: string>>")
+    snapshots.write.parquet(os.path.join(scratch, "snapshots"))
+    snapshots = spark.read.parquet(os.path.join(scratch, "snapshots"))
+    staged = []
+    monkeypatch.setattr(reports, "stage_pages", lambda pages, rows, folder: staged.append(rows))
+    reports.stage_report_sets(series, snapshots, {1: 1, 2: 1}, "unused")
+    shown = staged[0].filter(F.col("page") == "1/report_3.html")
+    assert shown.count() == 400
+    assert shown.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
     from statlake.plans.mirror import store_snapshots
 
