@@ -20,7 +20,7 @@ from statlake.session import fresh_dir
 from statlake.sinks.pages import (
     publish, read_csv, read_html_rows, stage_html_page, write_csv,
 )
-from statlake.sinks.page_sets import page_header, page_rows, stage_pages
+from statlake.sinks.page_sets import page_header, page_rows, row_cells, stage_pages
 from statlake.sources.population import (
     NATION_ENDPOINT, nation_snapshot, range_summary, records,
 )
@@ -102,21 +102,24 @@ def stage_report_sets(series: DataFrame, snapshots: DataFrame, same: dict[int, i
     ``snapshots`` has one row for each snapshot: ``shown`` (the first publication that shows it), report_1's
     columns and ``data``.  ``same`` leads from each publication to that first one, whose rows it shares;
     all of them share the best years, as they show the same ``series``.  The lines of the one chosen series
-    often lie together in one split; they are spread before they are repeated for each snapshot.
+    often lie together in one split; they are spread before they are repeated for each snapshot, and their
+    cells are written before that.  The best years are kept, as sorting the pages by ranges reads all rows twice.
     """
     spark = series.sparkSession
     ranges = ["Nation", "Average_Population", "Standard_Deviation"]
-    best = series_ops.best_year_of_exact(series)
+    best = series_ops.best_year_of_exact(series).checkpoint()
     lookup = records(snapshots, ["shown"]).select("shown", F.col("ID_Year").alias("year"), "Population")
     shown = F.explode(F.array(*(F.lit(n) for n in sorted(set(same.values())))))
+    of_line = ["series_id", "year", "period", "value"]
     chosen = (series.filter((F.col("series_id") == series_id) & (F.col("period") == period))
-              .select("series_id", "year", "period", "value").repartition(spark.sparkContext.defaultParallelism)
+              .select("year", "value", row_cells(series, of_line).alias("cells"))
+              .repartition(spark.sparkContext.defaultParallelism)
               .select("*", shown.alias("shown"))
               .join(lookup, ["shown", "year"], "left"))
-    columns = {REPORT_1: ranges, REPORT_2: best.columns, REPORT_3: ["series_id", "year", "period", "value", "Population"]}
+    columns = {REPORT_1: ranges, REPORT_2: best.columns, REPORT_3: [*of_line, "Population"]}
     rows = (page_rows(snapshots, F.concat("shown", F.lit(f"/{REPORT_1}")), ranges)
             .unionByName(page_rows(best, F.lit(REPORT_2), best.columns, "series_id", "year"))
-            .unionByName(page_rows(chosen, F.concat("shown", F.lit(f"/{REPORT_3}")), columns[REPORT_3], None, "year", "value")))
+            .unionByName(page_rows(chosen, F.concat("shown", F.lit(f"/{REPORT_3}")), ["Population"], None, "year", "value", "cells")))
     pages = [(f"{n}/{report}", page_header(names), report if report == REPORT_2 else f"{first}/{report}")
              for n, first in same.items() for report, names in columns.items()]
     stage_pages(spark.createDataFrame(pages, "page string, header string, rows_of string"), rows, folder)

@@ -8,11 +8,14 @@ A page may therefore be larger than a task's memory, and thousands of small page
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statlake.functions.text import html_escape
 from statlake.session import ensure_python_tasks
@@ -30,35 +33,54 @@ def page_header(columns: list[str]) -> str:
     return f"<table>\n<thead><tr>{cells}</tr></thead>\n<tbody>\n"
 
 
+def row_cells(report: DataFrame, columns: list[str]) -> Column:
+    """These columns as the cells of a table row; null becomes an empty cell."""
+    def text(c: str) -> Column:
+        if isinstance(report.schema[c].dataType, T.NumericType):  # has nothing to escape
+            return F.coalesce(F.col(c).cast("string"), F.lit(""))
+        return html_escape(F.col(c))
+
+    return F.concat(*(part for c in columns for part in (F.lit("<td>"), text(c), F.lit("</td>"))))
+
+
 def page_rows(report: DataFrame, page: Column, columns: list[str], by_text: str | None = None,
-              by_whole: str | None = None, by_number: str | None = None) -> DataFrame:
-    """The rows of ``report`` as table rows of the page that the column ``page`` names."""
+              by_whole: str | None = None, by_number: str | None = None, first_cells: str | None = None) -> DataFrame:
+    """The rows of ``report`` as table rows of the page that the column ``page`` names.
+
+    ``first_cells`` names a column of :func:`row_cells` that stand before the others.  Rows that many pages
+    repeat can so be written once.
+    """
     keys = [(F.col(c) if c else F.lit(None)).cast(kind).alias(name)
             for name, c, kind in zip(ORDER, (by_text, by_whole, by_number), ("string", "long", "double"), strict=True)]
-    cells = [F.concat(F.lit("<td>"), html_escape(F.col(c)), F.lit("</td>")) for c in columns]
-    return report.select(page.alias("page"), *keys, F.concat(F.lit("<tr>"), *cells, F.lit("</tr>\n")).alias("html"))
+    cells = [F.col(first_cells)] if first_cells else []
+    return report.select(page.alias("page"), *keys, F.concat(
+        F.lit("<tr>"), *cells, row_cells(report, columns), F.lit("</tr>\n")).alias("html"))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """The successive rows of one page in each batch: the page, their number and their HTML."""
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch["page"]), 0
+        for page, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            yield page, end - start, "".join(batch["html"].slice(start, end - start).to_pylist()).encode()
+            start = end
 
 
 def _write_parts(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(folder)
         part = TaskContext.get().partitionId()
-        rows = ((page, html) for batch in batches
-                for page, html in zip(batch["page"].to_pylist(), batch["html"].to_pylist(), strict=True))
-        row = next(rows, None)
-        while row:
-            page, count = row[0], 0
-
-            def stretch() -> Iterator[bytes]:
-                nonlocal row, count
-                while row and row[0] == page:
-                    yield row[1].encode()
-                    count += 1
-                    row = next(rows, None)
+        for page, stretches in groupby(_stretches(batches), key=lambda stretch: stretch[0]):
+            counts = []
+
+            def blocks() -> Iterator[bytes]:
+                for _, n_rows, html in stretches:
+                    counts.append(n_rows)
+                    yield html
 
             key = f"parts/{page}/{part:09d}"
-            put_stream(filesystem, object_path(base, key), stretch())
-            yield pa.RecordBatch.from_pylist([{"page": page, "part": key, "n_rows": count}])
+            put_stream(filesystem, object_path(base, key), blocks())
+            yield pa.RecordBatch.from_pylist([{"page": page, "part": key, "n_rows": sum(counts)}])
     return write
 
 
@@ -93,7 +115,7 @@ def stage_pages(pages: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     Returns page, staged (its place below ``folder``), md5 and n_rows, in a reliable checkpoint.
     """
     ensure_python_tasks(pages.sparkSession)
-    parts = (rows.repartitionByRange("page", *ORDER).sortWithinPartitions("page", *ORDER)
+    parts = (rows.repartitionByRange("page", *ORDER).sortWithinPartitions("page", *ORDER).select("page", "html")
              .mapInArrow(_write_parts(located(folder)), "page string, part string, n_rows long").checkpoint())
     of_page = parts.groupBy("page").agg(F.array_sort(F.collect_list("part")).alias("parts"), F.sum("n_rows").alias("n_rows"))
     if "rows_of" not in pages.columns:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from statlake.__main__ import jobs, main
 from statlake.sinks.pages import publish, read_csv, read_html_rows, stage_html_page, write_csv
@@ -133,3 +137,37 @@ def test_reports_publish_nothing_on_bad_input(spark, scratch):
     assert sorted(os.listdir(pages)) == ["report_1.html", "report_2.html", "report_3.html"]
     assert {r.report: r.n_rows for r in published.collect()} == {
         "report_1.html": 1, "report_2.html": 1, "report_3.html": 1}
+
+
+def test_cells_of_repeated_rows_are_written_once(spark, scratch):
+    from statlake.sinks.page_sets import page_header, page_rows, row_cells, stage_pages
+
+    lines = spark.createDataFrame([("a & b", 2015, 1.5), (None, None, None), ("<c>", 2014, 1e10)],
+                                  "series_id string, year bigint, value double")
+    names = ["series_id", "year", "value"]
+    whole = page_rows(lines, F.lit("whole"), names, None, "year", "value")
+    repeated = (lines.select("year", "value", row_cells(lines, ["series_id", "year"]).alias("cells"))
+                .withColumn("page", F.explode(F.array(F.lit("one"), F.lit("two")))))
+    rows = whole.unionByName(page_rows(repeated, F.col("page"), ["value"], None, "year", "value", "cells"))
+    pages = spark.createDataFrame([(page, page_header(names)) for page in ("whole", "one", "two")], "page string, header string")
+    staged = {r.page: (r.n_rows, r.md5) for r in stage_pages(pages, rows, scratch).collect()}
+    assert staged["whole"] == staged["one"] == staged["two"]
+    with open(os.path.join(scratch, "pages", "one"), encoding="utf-8") as page:
+        assert page.read() == page_header(names) + (
+            "<tr><td></td><td></td><td></td></tr>\n<tr><td>&lt;c&gt;</td><td>2014</td><td>1.0E10</td></tr>\n"
+            "<tr><td>a &amp; b</td><td>2015</td><td>1.5</td></tr>\n</tbody>\n</table>\n")
+
+
+def test_rows_of_a_page_are_written_in_stretches(monkeypatch):
+    from statlake.sinks import page_sets
+
+    batches = [pa.RecordBatch.from_pydict({"page": list(pages), "html": [f"{n}{i}é" for i in range(len(pages))]})
+               for n, pages in enumerate(("aab", "bb", "", "bc"))]
+    monkeypatch.setattr(page_sets, "filesystem_of", lambda folder: (None, folder))
+    monkeypatch.setattr(page_sets, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    written = {}
+    monkeypatch.setattr(page_sets, "put_stream", lambda _, key, blocks: written.update({key[-11]: list(blocks)}))
+    counts = {row["page"]: row["n_rows"] for part in page_sets._write_parts("unused")(batches) for row in part.to_pylist()}
+    assert counts == {"a": 2, "b": 4, "c": 1}
+    assert {page: [block.decode() for block in blocks] for page, blocks in written.items()} == {
+        "a": ["00é01é"], "b": ["02é", "10é11é", "30é"], "c": ["31é"]}

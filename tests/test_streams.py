@@ -251,6 +251,8 @@ def test_lines_shown_with_every_snapshot_are_spread_over_tasks(spark, scratch, m
     shown = staged[0].filter(F.col("page") == "1/report_3.html")
     assert shown.count() == 400
     assert shown.select(F.spark_partition_id()).distinct().count() > 1
+    # Sorting by ranges reads the rows twice, so the best years must not be worked out in them.
+    assert "Window" not in staged[0]._jdf.queryExecution().executedPlan().toString()
 
 
 def test_refresh_watches_the_snapshot_history_the_sync_writes(spark, scratch):
