Shuffle the lines of merge_series_revisions twice instead of three times

Symptom: merge_series_revisions wrote 394 MB of shuffle data and read 526 MB for 0.04 GB of input.
Evidence: The current lines came with one row per key, but merge_latest grouped them by the same keys again, with a shuffle of its own. The range partitioning before the write then read that shuffle twice, once to sample the ranges.
Fix: Tell merge_latest that the rows are unique by key, and rebalance them by bucket for the write. Adaptive execution splits a large bucket over several tasks.
Effect: at 1 GB of input CPU 1064 -> 735 s, shuffle 4.22 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4495 -> 3215 s, shuffle 25.70 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.91 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 974 -> 580 s, shuffle 3.52 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -102,7 +102,7 @@ def merge_series_revisions(spark: SparkSession, tables_dir: str,
     """Upsert all series lines into a curated table and return its current version."""
     target = table_dir or fresh_dir(spark, "series-curated")
     merge_latest(spark, ops.current_lines(_lines(spark, tables_dir)), target,
-                 keys=["series_id", "year", "period"], order="line_no")
+                 keys=["series_id", "year", "period"], order="line_no", unique=True)
     return read_newest_version(spark, target)
 
 

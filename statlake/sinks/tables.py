@@ -118,12 +118,13 @@ def read_newest_version(spark: SparkSession, path: str, schema=None) -> DataFram
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 order: str, buckets: int = 64) -> str:
+                 order: str, buckets: int = 64, unique: bool = False) -> str:
     """Upsert ``updates`` into the table at ``path``: per key the row with the greatest ``order``.
 
     Only the buckets that hold a key of ``updates`` are read and written again.  ``buckets`` counts
-    when the table is made; a bucket may be larger than a task's memory, as its rows are spread by
-    ranges of keys.  Merging the same rows again gives an equal table, and applying batches
+    when the table is made; a bucket may be larger than a task's memory, as adaptive execution
+    splits large ones over several tasks.  With ``unique``, ``updates`` have one row per key already, which saves
+    grouping them again.  Merging the same rows again gives an equal table, and applying batches
     in ``order`` gives the same table as one merge.  Returns the new version's folder.
     """
     versions = complete_versions(path)
@@ -137,7 +138,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         return rows.groupBy(*keys).agg(best.alias("_w")).select(*keys, "_w.*")
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
-    merged = winners(updates)
+    merged = updates if unique else winners(updates)
     if versions:
         merged = merged.checkpoint()
         if earlier:
@@ -149,7 +150,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
             merged = winners(spark.read.schema(updates.schema).parquet(*current).unionByName(merged))
     name = new_version_name()
     target = f"{path.rstrip('/')}/{name}"
-    (merged.withColumn("bucket", bucket).repartitionByRange("bucket", *keys).sortWithinPartitions("bucket", *keys)
+    (merged.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", *keys)
      .write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .partitionBy("bucket").parquet(target))
 

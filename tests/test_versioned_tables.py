@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
+
+from statlake.plans.series import merge_series_revisions
 from statlake.sinks.tables import complete_versions, merge_latest, read_newest_version, write_version
 from statlake.sources.listing import MANIFEST_SCHEMA, newest_manifest, read_manifest_store, save_manifest
 
@@ -34,6 +37,41 @@ def test_one_key_rewrites_one_bucket(spark, scratch):
     assert rows_of(read_newest_version(spark, table)) == sorted(expected, key=repr)
 
 
+def test_current_lines_are_shuffled_once_to_group_and_once_to_write(spark, scratch, monkeypatch):
+    rows = [("A ", 2013, "Q01", "1", None, 1), ("A", 2013, "Q01", None, "R", 4), ("A", 2013, "Q01", "3", None, 2),
+            (None, 2013, "Q01", "1", None, 5), ("B", None, "Q01", "1", None, 6), ("B", 2013, " ", "1", None, 7),
+            ("B", 2013, "Q02", "6", None, 8), ("B", 2013, "Q02", "6", None, 8)]
+    schema = "series_id string, year bigint, period string, value string, footnote_codes string, line_no bigint"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "series_rows.parquet"))
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *options, **named):
+        written.append(self._df)
+        write(self, path, *options, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    table = os.path.join(scratch, "curated")
+    expected = [("A", 2013, "Q01", None, "R", 4), ("B", 2013, "Q02", 6.0, None, 8)]
+    assert rows_of(merge_series_revisions(spark, scratch, table)) == expected
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "rangepartitioning" not in plan
+    assert rows_of(merge_series_revisions(spark, scratch, table)) == expected
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 40000, numPartitions=8).selectExpr("uuid() AS k", "id AS n", "'v' AS v")
+        version = merge_latest(spark, rows, os.path.join(scratch, "one"), ["k"], "n", buckets=1, unique=True)
+    finally:
+        spark.conf.set(size, before)
+    assert bucket_folders(version) == ["bucket=0"]
+    assert len([name for name in os.listdir(os.path.join(version, "bucket=0")) if name.startswith("part-")]) > 4
+    assert spark.read.parquet(version).count() == 40000
+
+
 def test_tables_written_whole_or_empty_can_be_merged_into(spark, scratch):
     whole, empty = os.path.join(scratch, "whole"), os.path.join(scratch, "empty")
     write_version(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], SCHEMA), whole)
